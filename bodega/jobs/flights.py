@@ -39,14 +39,24 @@ def stage_cleaning(spark: SparkSession, cleaned: fc.CleanedFlights, path: str) -
     return fc.CleanedFlights(raw=cleaned.raw, after_null_drop=cleaned.after_null_drop, before_airport_drop=before, clean=clean)
 
 
+def staged_cleaning(spark: SparkSession, root: str) -> fc.CleanedFlights:
+    """Cleaned rows as stored by the normalized load (run first when missing
+    or stale), so queries over cleaned records do not repeat the cleaning."""
+    normalized_model(spark, root)
+    before = spark.read.parquet(f"{_normalized_target(spark, root)}/_staging/before_airport_drop")
+    clean = before.dropna(subset=list(fc.REQUIRED_AIRPORTS))
+    raw = fc.read_raw_flights(spark, table_path(root, RAW_TABLE))
+    return fc.CleanedFlights(raw=raw, after_null_drop=fc.drop_missing(raw, fc.REQUIRED_FIRST), before_airport_drop=before, clean=clean)
+
+
 def clean_flight_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed, cleaned flight records."""
-    return fc.clean_records(_cleaned(spark, root))
+    return fc.clean_records(staged_cleaning(spark, root))
 
 
 def cleaning_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows before cleaning, after the null drops, after the airport drop."""
-    return fc.cleaning_row_counts(_cleaned(spark, root))
+    return fc.cleaning_row_counts(staged_cleaning(spark, root))
 
 
 def gender_value_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +76,12 @@ MAX_LENGTHS = {
 
 def flight_column_checks(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the normalized model's required columns and lengths."""
-    return column_checks(_cleaned(spark, root).clean, REQUIRED_COLUMNS, MAX_LENGTHS)
+    return column_checks(staged_cleaning(spark, root).clean, REQUIRED_COLUMNS, MAX_LENGTHS)
 
 
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Record ids and passenger ids that repeat among cleaned records."""
-    clean = _cleaned(spark, root).clean
+    clean = staged_cleaning(spark, root).clean
     return duplicate_keys(clean, "record_id", "record_id").unionByName(
         duplicate_keys(clean, "passenger_id", "record_id")
     )
@@ -79,7 +89,7 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def airline_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Airline codes with several name spellings and the name the catalog keeps."""
-    rows = _cleaned(spark, root).before_airport_drop.where(F.col("airline_code").isNotNull())
+    rows = staged_cleaning(spark, root).before_airport_drop.where(F.col("airline_code").isNotNull())
     variants = (
         rows.where(F.col("airline_name").isNotNull())
         .groupBy("airline_code")
@@ -113,7 +123,12 @@ def _normalized_target(spark: SparkSession, root: str) -> str:
 
 def _write_normalized(spark: SparkSession, root: str, target: str) -> None:
     staged = stage_cleaning(spark, _cleaned(spark, root), f"{target}/_staging")
-    model = fm.build_model(staged)
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{target}/_staging/{name}")
+        return spark.read.parquet(f"{target}/_staging/{name}")
+
+    model = fm.build_model(staged, stage)
     full_refresh(
         spark,
         [

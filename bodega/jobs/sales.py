@@ -36,15 +36,20 @@ def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:
-    return _feeds(spark, root)[0]
+    """Typed sale rows of the feed files, as staged by the sales load."""
+    return merge_sales_sources(spark, root).where(F.col("source") != "database")
 
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _feeds(spark, root)[1]
+    """Feed lines that could not be read, as quarantined by the sales load."""
+    sales_star(spark, root)
+    return spark.read.parquet(f"{_target(spark, root)}/FeedRejects")
 
 
 def merge_sales_sources(spark: SparkSession, root: str) -> DataFrame:
-    return src.merge_sources(extract_sales_database(spark, root), parse_maker_feeds(spark, root))
+    """Database and feed rows in one table, as staged by the sales load."""
+    sales_star(spark, root)
+    return spark.read.parquet(f"{_target(spark, root)}/_staging/merged")
 
 
 # The star load.

@@ -111,7 +111,14 @@ def _first_flags(rows: DataFrame, key: str, eligible: str) -> DataFrame:
     )
 
 
-def build_model(cleaned: CleanedFlights) -> NormalizedModel:
+def build_model(cleaned: CleanedFlights, stage=None) -> NormalizedModel:
+    """Build every table of the model from the cleaned rows.
+
+    ``stage(df, name)`` may store an intermediate frame and return it read
+    back: the per-passenger and per-record frames each feed several tables,
+    and storing them once keeps their joins from being recomputed per table.
+    """
+    stage = stage or (lambda df, name: df)
     clean = with_row_id(cleaned.clean)
     airlines, airline_rejects = airline_catalog(cleaned.before_airport_drop)
     airports, airport_rejects = airport_catalog(cleaned.clean)
@@ -144,6 +151,7 @@ def build_model(cleaned: CleanedFlights) -> NormalizedModel:
         "reasons",
         F.when(F.col("__fits") & ~F.col("__is_first") & (F.size("reasons") == 0), F.array(F.lit("duplicate_passenger"))).otherwise(F.col("reasons")),
     )
+    p = stage(p, "passenger_candidates")
     passengers = p.where(F.col("__is_first")).select(
         "passenger_id",
         F.col("passenger_gender").alias("gender"),
@@ -207,6 +215,7 @@ def build_model(cleaned: CleanedFlights) -> NormalizedModel:
         ),
     ).withColumn("__baggage_reasons", reason_list([(~booking_ok, "parent_rejected")]))
 
+    f = stage(f, "record_candidates")
     flights = f.where(flight_ok).select(
         F.col(ROW_ID).alias("flight_id"), "record_id", "airline_id", "flight_number",
         "origin_airport_id", "destination_airport_id", "departure_datetime", "arrival_datetime",

@@ -3,7 +3,8 @@
 Jobs that materialize tables (loads, snapshots, stream sinks and their
 checkpoints) write under the cluster's shared checkpoint folder, read from
 the session's ``spark.checkpoint.dir``; a deployment may instead name a
-warehouse folder with ``bodega.warehouse.dir``. Each input root gets its own
+warehouse folder with ``spark.bodega.warehouse.dir``, and without either the SQL
+warehouse folder (``spark.sql.warehouse.dir``) is used. Each input root gets its own
 sub-folder, so the same job over the same input always finds its earlier
 output (which is what makes reruns and restarts safe).
 """
@@ -16,7 +17,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "bodega.warehouse.dir"
+WAREHOUSE_CONF = "spark.bodega.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,9 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if value:
         return value.rstrip("/")
-    raise RuntimeError(
-        "no shared folder: set spark.checkpoint.dir (or bodega.warehouse.dir) on the session"
-    )
+    # Last resort: the SQL warehouse, which a cluster points at shared storage.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def work_dir(spark: SparkSession, root: str, *parts: str) -> str:
