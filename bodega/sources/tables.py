@@ -24,3 +24,18 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 def read_text_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a Parquet file whose fields are all text, with an explicit schema."""
     return spark.read.schema(text_schema(columns)).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet table as a file stream. A stream source must be a folder, so a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name; new files of a folder table arrive as new micro-batches."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
