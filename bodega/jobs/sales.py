@@ -259,3 +259,14 @@ def materialize_sales_summary(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, root, "sales_summary")
     write_table(olap.sales_summary(sales_star(spark, root)), path, ["Anio"])
     return spark.read.parquet(path).select(*olap.SUMMARY_GRAIN, *olap.measure_columns().keys())
+
+
+def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the database rows (by year of ``created_at``) and feed files (by
+    year in their name) batch by batch, then return the summary."""
+    from bodega.plans import incremental
+
+    base = work_dir(spark, root, "sales_incremental")
+    return incremental.refresh(
+        spark, base, read_table(spark, root, DB_TABLE), read_table(spark, root, FEED_TABLE), grain="year"
+    )
