@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.aggregate import table_counts
+from bodega.operators.spread import spread
 from bodega.operators.validate import orphans
 from bodega.plans import olap
 from bodega.plans import sales_reports as sr
@@ -32,7 +33,7 @@ def extract_sales_database(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return src.parse_feed_lines(read_table(spark, root, FEED_TABLE))
+    return src.parse_feed_lines(spread(read_table(spark, root, FEED_TABLE)))
 
 
 def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:

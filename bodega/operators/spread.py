@@ -1,0 +1,21 @@
+"""Spreading small inputs over all cores before expensive per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan yields
+    fewer partitions than that (a single small file gives one or two splits
+    whatever the core count). Large inputs already have more splits than
+    cores and pass through unchanged, so they pay no extra shuffle.
+
+    Counting partitions plans the scan from file metadata only; no data is
+    read. Rows keep their source-position columns, so the new placement has
+    no effect on results.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

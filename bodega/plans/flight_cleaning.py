@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from bodega.functions.parse import NUMERAL, parse_int_text, parse_number, parse_price, parse_timestamps
 from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, normalize_code, null_tokens, recode, strip_text
 from bodega.operators.rowid import SRC_FILE, SRC_ROW, with_source_position
+from bodega.operators.spread import spread
 from bodega.sources.tables import text_schema
 
 RAW_COLUMNS: tuple[str, ...] = (
@@ -51,7 +52,7 @@ def read_raw_flights(spark: SparkSession, path: str) -> DataFrame:
     """Raw flight rows with every field as text, NA tokens as NULL, plus the
     source position of each row (see :mod:`bodega.operators.rowid`)."""
     df = spark.read.schema(text_schema(RAW_COLUMNS)).parquet(path)
-    df = with_source_position(df)
+    df = spread(with_source_position(df))
     return df.select(
         *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS], SRC_FILE, SRC_ROW
     )

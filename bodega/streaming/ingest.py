@@ -23,8 +23,11 @@ FEED_STREAM_COLUMNS = (
 
 
 def flight_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw flight rows as a stream: every field text, NA tokens NULL."""
-    raw = stream_parquet(spark, path, text_schema(fc.RAW_COLUMNS), files_per_batch)
+    """Raw flight rows as a stream, every field as text, exactly as stored."""
+    return stream_parquet(spark, path, text_schema(fc.RAW_COLUMNS), files_per_batch)
+
+
+def null_na_tokens(raw: DataFrame) -> DataFrame:
     return raw.select(*[null_tokens(F.col(c)).alias(c) for c in fc.RAW_COLUMNS])
 
 
@@ -44,7 +47,7 @@ def start_flight_landing(raw: DataFrame, table: str, checkpoint: str):
     the checkpoint, so a restart neither loses nor repeats rows.
     """
     distinct = raw.dropDuplicates(list(fc.RAW_COLUMNS))
-    out = type_rows(distinct).select(*LANDING_COLUMNS)
+    out = type_rows(null_na_tokens(distinct)).select(*LANDING_COLUMNS)
     return (
         out.writeStream.format("parquet")
         .option("path", table)
@@ -79,7 +82,7 @@ def start_feed_ingest(lines: DataFrame, rows_table: str, rejects_table: str, che
 def on_time_counts(raw: DataFrame) -> DataFrame:
     """Running flights and on-time flights per departure date and airline over
     the row-level cleaning (null drops, codes, timestamps); repeats count."""
-    rows = fc.drop_missing(raw, fc.REQUIRED_FIRST)
+    rows = fc.drop_missing(null_na_tokens(raw), fc.REQUIRED_FIRST)
     typed = fc.type_row(rows)
     rows = fc.drop_missing(typed, fc.REQUIRED_AIRPORTS)
     dated = rows.withColumn("departure_date", F.to_date("departure_datetime")).where(F.col("departure_date").isNotNull())
