@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.functions.parse import NUMERAL, parse_int_text, parse_number, parse_price, parse_timestamps
-from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, normalize_code, null_tokens, recode, strip_text
+from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, NA_TOKENS, normalize_code, null_tokens, recode, strip_text
 from bodega.operators.rowid import SRC_FILE, SRC_ROW, with_source_position
 from bodega.operators.spread import spread
 from bodega.sources.tables import text_schema
@@ -165,3 +165,45 @@ def gender_value_counts(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         .orderBy(F.desc("n"), F.asc("passenger_gender"))
     )
+
+
+def _sql_na(col: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+    return f"CASE WHEN {col} IN ({tokens}) THEN NULL ELSE {col} END"
+
+
+def _sql_recode(col: str, mapping) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {col} {whens} ELSE {col} END"
+
+
+# Reference SQL (DuckDB, over the raw table registered as flight_records_raw)
+# for the recoded gender frequencies after the star cleaning's null drops.
+GENDER_VALUE_COUNTS_SQL = f"""
+WITH raw AS (
+    SELECT {_sql_na('passenger_nationality')} AS nat, {_sql_na('seat')} AS seat,
+           {_sql_na('passenger_id')} AS pid, {_sql_na('passenger_gender')} AS g
+    FROM flight_records_raw
+)
+SELECT {_sql_recode('g', GENDER_MAP_STAR)} AS passenger_gender, count(*) AS n
+FROM raw
+WHERE nat IS NOT NULL AND seat IS NOT NULL AND pid IS NOT NULL AND g IS NOT NULL
+GROUP BY 1
+ORDER BY n DESC, passenger_gender
+"""
+
+# Reference SQL for the row counts of the cleaning stages.
+CLEANING_ROW_COUNTS_SQL = f"""
+WITH raw AS (
+    SELECT {_sql_na('passenger_nationality')} AS nat, {_sql_na('seat')} AS seat,
+           {_sql_na('passenger_id')} AS pid, {_sql_na('origin_airport')} AS org,
+           {_sql_na('destination_airport')} AS dst
+    FROM flight_records_raw
+)
+SELECT 'loaded' AS stage, count(*) AS row_count FROM raw
+UNION ALL
+SELECT 'after_null_drop', count(*) FROM raw WHERE nat IS NOT NULL AND seat IS NOT NULL AND pid IS NOT NULL
+UNION ALL
+SELECT 'after_airport_drop', count(*) FROM raw
+WHERE nat IS NOT NULL AND seat IS NOT NULL AND pid IS NOT NULL AND org IS NOT NULL AND dst IS NOT NULL
+"""

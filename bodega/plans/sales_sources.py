@@ -132,3 +132,11 @@ def merge_sources(*sources: DataFrame) -> DataFrame:
         s = to_sale_layout(s)
         out = s if out is None else out.unionByName(s)
     return out
+
+
+# Reference SQL (DuckDB, over retail_txns) for the database extract: text
+# trimmed of outer spaces with empty text as NULL, other columns copied.
+EXTRACT_DATABASE_SQL = "SELECT 'database' AS source, CAST(txn_id AS VARCHAR) AS source_ref, sale_date, " + ", ".join(
+    f"NULLIF(trim({c}), '') AS {c}" if c in TEXT_COLUMNS else c
+    for c, _ in SALE_COLUMNS[3:]
+) + " FROM retail_txns"
