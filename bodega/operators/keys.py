@@ -17,8 +17,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 8
 _BUCKET = "__key_bucket"
+
+
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    """Bucket count: as many as the session's shuffle partitions, so the
+    numbering runs in as many tasks as any other shuffle of the same data."""
+    if buckets:
+        return buckets
+    return max(MIN_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 _ROW = "__key_row"
 
 
@@ -47,7 +55,7 @@ def assign_keys(
     name: str,
     by: Sequence[str],
     start: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a dense key ``start, start+1, ...`` to rows that are distinct on ``by``.
 
@@ -56,7 +64,7 @@ def assign_keys(
     when key order must follow a column.
     """
     cols = [F.col(c) for c in by]
-    bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(_buckets(df, buckets))))
     return _with_offsets(bucketed, [c.asc_nulls_first() for c in cols], name, start)
 
 
@@ -65,7 +73,7 @@ def assign_ordered_keys(
     name: str,
     order: Sequence[str],
     start: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a dense key that increases with ``order`` (ascending, nulls first).
 
@@ -75,7 +83,8 @@ def assign_ordered_keys(
     ``order`` must identify rows uniquely for keys to be repeatable.
     """
     first = F.col(order[0])
-    probs = [i / buckets for i in range(1, buckets)]
+    n = _buckets(df, buckets)
+    probs = [i / n for i in range(1, n)]
     bounds = df.agg(
         F.percentile_approx(first, probs, 10000).alias("__bounds")
     )
