@@ -32,3 +32,11 @@ def approx_delay_percentiles_by_airline(spark: SparkSession, root: str) -> DataF
 
 def approx_age_median(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_median_age(staged_cleaning(spark, root).after_null_drop)
+
+
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rebuilt by rule over the span of the stored calendar table;
+    it must reproduce that table exactly (ISO week, Monday = 0)."""
+    from bodega.plans.calendar import calendar_like
+
+    return calendar_like(read_table(spark, root, "calendar_days"))

@@ -3,7 +3,7 @@
 State kept under one folder:
 
 * ``staged/batch=<id>``  merged sale rows of each applied batch;
-* ``dims/<id>/<Dim*>``  the dimensions as of each batch (a new folder per
+* ``dims/<id>/<Dim*>``  the keyed dimensions as of each batch (a new folder per
   batch, so a batch never overwrites the tables it reads);
 * ``summary/Anio=<y>``  the stored summary, rewritten only for changed years;
 * ``done/batch=<id>``   the log of finished batches.
@@ -111,19 +111,19 @@ def apply_batch(spark: SparkSession, base: str, batch: str, rows: DataFrame, pre
 
     prev = (lambda name: _read(spark, f"{base}/dims/{previous_batch}/{name}")) if previous_batch else (lambda name: None)
     fresh = ss.build_dimensions(staged)
-    dims = {
-        "DimFecha": fresh.dates,
-        "DimCliente": fresh.customers,
+    # Dimensions with generated keys are stored per batch (their keys are
+    # state); date and customer members use natural keys and are derived.
+    keyed = {
         "DimProducto": keep_keys(fresh.products, prev("DimProducto"), ["ProductoSKU"], "ProductoId"),
         "DimLocalizacion": keep_keys(fresh.locations, prev("DimLocalizacion"), ["Departamento", "Municipio"], "LocalizacionId"),
         "DimCanal": keep_keys(fresh.channels, prev("DimCanal"), ["CanalVenta"], "CanalId"),
     }
     stored = {}
-    for name, df in dims.items():
+    for name, df in keyed.items():
         path = f"{base}/dims/{batch}/{name}"
         write_table(df, path)
         stored[name] = spark.read.parquet(path)
-    sd = ss.SalesDimensions(stored["DimFecha"], stored["DimCliente"], stored["DimProducto"],
+    sd = ss.SalesDimensions(fresh.dates, fresh.customers, stored["DimProducto"],
                             stored["DimLocalizacion"], stored["DimCanal"], fresh.customer_rejects)
     fact, _ = ss.build_fact(staged, sd)
     star = ss.SalesStar(sd.dates, sd.customers, sd.products, sd.locations, sd.channels, fact)

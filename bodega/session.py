@@ -11,6 +11,7 @@ output (which is what makes reruns and restarts safe).
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -40,6 +41,7 @@ def work_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+@functools.lru_cache(maxsize=1)
 def _source_digest() -> str:
     """Digest of the library's own source, so stored loads made by a different
     version of the code are never reused."""

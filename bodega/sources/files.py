@@ -41,10 +41,10 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     needs every earlier line of its file; feed files are per-manufacturer and
     per-month, so a single file stays small while the number of files grows.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
     )
     split = files.select("file_name", F.split("value", "\n", -1).alias("__lines"))

@@ -50,3 +50,15 @@ def add_column(spark: SparkSession, table: str, path: str, name: str, data_type:
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({name} {data_type})")
     return spark.table(table)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the table at ``path`` (the parallel writers commit together)."""
+    df.write.mode("append").parquet(path)
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict, replace: bool = True) -> None:
+    """Create each named table empty and typed (``replace`` drops old rows)."""
+    for name, schema in schemas.items():
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("overwrite" if replace else "ignore").parquet(f"{root}/{name}")

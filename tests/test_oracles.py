@@ -37,3 +37,11 @@ def test_extract_sales_database(spark, root):
     expected = sorted(map(str, duck(root, sales_sources.EXTRACT_DATABASE_SQL, ["retail_txns"])))
     got = sorted(str(tuple(r)) for r in sales.extract_sales_database(spark, root).collect())
     assert got == expected
+
+
+def test_calendar_rebuild_equals_stored_calendar(spark, root):
+    from bodega.jobs.extras import calendar_dimension
+
+    built = calendar_dimension(spark, root)
+    stored = spark.read.parquet(f"{root}/calendar_days.parquet").select(*built.columns)
+    assert built.exceptAll(stored).count() == 0 and stored.exceptAll(built).count() == 0
