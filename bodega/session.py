@@ -86,6 +86,10 @@ def _write_marker(spark: SparkSession, marker: str, value: str) -> None:
     spark.createDataFrame([(value,)], "signature string").coalesce(1).write.mode("overwrite").parquet(marker)
 
 
+# Loads this process has verified or finished: target -> signature.
+_VERIFIED: dict[str, str] = {}
+
+
 def ensure_loaded(spark: SparkSession, target: str, signature: str, load, force: bool = False) -> bool:
     """Run ``load()`` unless ``target`` already holds a completed load made
     from the same inputs and code (or ``force``). Returns True when it ran.
@@ -95,14 +99,19 @@ def ensure_loaded(spark: SparkSession, target: str, signature: str, load, force:
     that stopped midway; running it again overwrites every table.
     """
     marker = f"{target}/_load_signature"
+    if not force and _VERIFIED.get(target) == signature:
+        return False
     if not force:
         try:
             row = spark.read.parquet(marker).head()
         except AnalysisException:
             row = None  # no marker yet: nothing was loaded here
         if row is not None and row[0] == signature:
+            _VERIFIED[target] = signature
             return False
+    _VERIFIED.pop(target, None)
     _write_marker(spark, marker, "loading")
     load()
     _write_marker(spark, marker, signature)
+    _VERIFIED[target] = signature
     return True

@@ -72,3 +72,24 @@ def test_duplicate_key_check_fails_the_plan(spark):
     assert raised
     ok = fail_on_duplicate_keys(members, [(dim.distinct(), ["k"], "DimX")])
     assert ok.count() == 1
+
+
+def test_approx_distinct_exact_when_small_and_close_when_large(spark):
+    from bodega.plans.approx import approx_distinct, approx_percentiles
+
+    sizes = {"a": 1, "b": 7, "c": 50, "d": 100, "e": 30000}
+    frames = [
+        spark.range(0, n * 3).select(F.lit(g).alias("g"), (F.col("id") % n).cast("string").alias("v"))
+        for g, n in sizes.items()
+    ]
+    df = frames[0]
+    for f in frames[1:]:
+        df = df.unionByName(f)
+    est = {r.g: r.n for r in approx_distinct(df, "g", "v", "n").collect()}
+    for g, n in sizes.items():
+        if n <= 100:
+            assert est[g] == n, g
+        else:
+            assert abs(est[g] - n) <= 0.05 * n, g
+    q = approx_percentiles(spark.range(0, 1000).select(F.lit(1).alias("g"), F.col("id").cast("int").alias("v")), "g", "v", {"p50": 0.5, "p99": 0.99}).head()
+    assert abs(q.p50 - 500) <= 10 and abs(q.p99 - 990) <= 10
