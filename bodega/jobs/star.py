@@ -25,11 +25,20 @@ def _target(spark: SparkSession, root: str) -> str:
 
 
 def _write_star(spark: SparkSession, root: str, target: str) -> None:
-    """Stage the star cleaning, write the dimensions, then build the fact from
-    the stored dimensions (so fact keys are exactly the stored members)."""
-    staged = stage_cleaning(spark, _cleaned(spark, root, star=True), f"{target}/_staging")
+    """Build every table first, then publish.
+
+    The star cleaning is staged; dimensions are built and stored in the
+    staging area, and the fact is built against those stored dimensions (so
+    fact keys are exactly the stored members). Only when every table and
+    its quarantine exists in staging are the published tables overwritten,
+    one by one, each from its staged copy: a stop while building leaves the
+    published star as it was, and a stop while publishing is repaired by
+    running the load again.
+    """
+    staging = f"{target}/_staging"
+    staged = stage_cleaning(spark, _cleaned(spark, root, star=True), staging)
     dims = bs.build_dimensions(staged.clean)
-    written = full_refresh(
+    built = full_refresh(
         spark,
         [
             ("Dim_Passenger", dims.passengers),
@@ -39,14 +48,18 @@ def _write_star(spark: SparkSession, root: str, target: str) -> None:
             ("Dim_Date", dims.dates),
             ("Dim_rechazos", dims.member_rejects),
         ],
-        target,
+        f"{staging}/tables",
     )
     stored = bs.StarDimensions(
-        written["Dim_Passenger"], written["Dim_Flight"], written["Dim_Route"],
-        written["Dim_Payment"], written["Dim_Date"], written["Dim_rechazos"],
+        built["Dim_Passenger"], built["Dim_Flight"], built["Dim_Route"],
+        built["Dim_Payment"], built["Dim_Date"], built["Dim_rechazos"],
     )
     fact, rejects = bs.build_fact(staged.clean, stored)
-    full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], target)
+    built.update(full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], f"{staging}/tables"))
+    # Publish: dimensions before the fact.
+    order = ["Dim_Passenger", "Dim_Flight", "Dim_Route", "Dim_Payment", "Dim_Date", "Dim_rechazos",
+             "Fact_Reservas", "Fact_Reservas_rechazos"]
+    full_refresh(spark, [(name, built[name]) for name in order], target)
 
 
 def stored_star(spark: SparkSession, target: str) -> bs.BookingStar:
