@@ -2,9 +2,9 @@
 
 State kept under one folder:
 
-* ``staged/batch=<id>``  merged sale rows of each applied batch;
-* ``dims/<id>/<Dim*>``  the keyed dimensions as of each batch (a new folder per
-  batch, so a batch never overwrites the tables it reads);
+* ``staged/batch=<id>/sale_year=<y>``  merged sale rows of each batch;
+* ``dims/<id>/...``  dimensions and first-row state as of each batch (a new
+  folder per batch, so a batch never overwrites the tables it reads);
 * ``summary/Anio=<y>``  the stored summary, rewritten only for changed years;
 * ``done/batch=<id>``   the log of finished batches.
 
@@ -104,51 +104,121 @@ def done_batches(spark: SparkSession, base: str) -> list[str]:
         return []  # no batch finished yet
 
 
+def _first_rows(rows: DataFrame, key: str, attrs: Sequence[str], named_only: bool = False) -> DataFrame:
+    """Per natural key, the first row's order tuple and attributes. Taking
+    the first row is associative, so merging the stored first rows with a
+    batch's first rows gives the first rows over all data seen so far."""
+    r = rows.where(F.col(key).isNotNull())
+    if named_only:
+        r = r.where(F.col(attrs[0]).isNotNull())
+    order = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(ss.first_row_order())])
+    return r.groupBy(key).agg(F.min(F.struct(order.alias("ord"), *[F.col(a) for a in attrs])).alias("__f")).select(
+        key, F.col("__f.ord").alias("ord"), *[F.col(f"__f.{a}").alias(a) for a in attrs]
+    )
+
+
+def _merge_first(previous: DataFrame | None, batch: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    if previous is None:
+        return batch
+    both = previous.select(key, "ord", *attrs).unionByName(batch.select(key, "ord", *attrs))
+    return both.groupBy(key).agg(F.min(F.struct("ord", *attrs)).alias("__f")).select(
+        key, F.col("__f.ord").alias("ord"), *[F.col(f"__f.{a}").alias(a) for a in attrs]
+    )
+
+
+def _changed_keys(previous: DataFrame | None, current: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Natural keys that are new or whose attributes changed."""
+    cur = current.select(key, F.struct(*attrs).alias("__a"))
+    if previous is None:
+        return cur.select(key)
+    prev = previous.select(key, F.struct(*attrs).alias("__p"))
+    return cur.join(prev, key, "left").where(~F.col("__a").eqNullSafe(F.col("__p"))).select(key)
+
+
+PRODUCT_ATTRS = ("product_name", "brand", "category", "subcategory", "manufacturer")
+CUSTOMER_ATTRS = ("customer_name", "segment")
+SALE_YEAR = "sale_year"
+
+
 def apply_batch(spark: SparkSession, base: str, batch: str, rows: DataFrame, previous_batch: str | None) -> None:
-    """Apply one batch of merged sale rows (see the module docstring)."""
-    overwrite_partitions(rows.withColumn("batch", F.lit(batch)), f"{base}/staged", ["batch"])
-    staged = spark.read.parquet(f"{base}/staged").where(F.col("batch") <= batch).drop("batch")
-
-    prev = (lambda name: _read(spark, f"{base}/dims/{previous_batch}/{name}")) if previous_batch else (lambda name: None)
-    fresh = ss.build_dimensions(staged)
-    # Dimensions with generated keys are stored per batch (their keys are
-    # state); date and customer members use natural keys and are derived.
-    keyed = {
-        "DimProducto": keep_keys(fresh.products, prev("DimProducto"), ["ProductoSKU"], "ProductoId"),
-        "DimLocalizacion": keep_keys(fresh.locations, prev("DimLocalizacion"), ["Departamento", "Municipio"], "LocalizacionId"),
-        "DimCanal": keep_keys(fresh.channels, prev("DimCanal"), ["CanalVenta"], "CanalId"),
-    }
-    stored = {}
-    for name, df in keyed.items():
+    """Apply one batch of merged sale rows (see the module docstring).
+
+    Work per batch is proportional to the batch, the dimensions and the
+    years it touches: first rows are merged, not recomputed; history is read
+    only for the changed members' keys (to find their years) and for the
+    affected years (to rebuild their summary).
+    """
+    staged_path = f"{base}/staged"
+    rows = rows.withColumn(SALE_YEAR, F.year("sale_date"))
+    overwrite_partitions(rows.withColumn("batch", F.lit(batch)), staged_path, ["batch", SALE_YEAR])
+    history = spark.read.schema(_staged_schema()).parquet(staged_path).where(F.col("batch") <= batch)
+    batch_rows = history.where(F.col("batch") == batch)
+
+    def prev(name: str) -> DataFrame | None:
+        return _read(spark, f"{base}/dims/{previous_batch}/{name}") if previous_batch else None
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{base}/dims/{batch}/{name}"
         write_table(df, path)
-        stored[name] = spark.read.parquet(path)
-    sd = ss.SalesDimensions(fresh.dates, fresh.customers, stored["DimProducto"],
-                            stored["DimLocalizacion"], stored["DimCanal"], fresh.customer_rejects)
-    fact, _ = ss.build_fact(staged, sd)
+        return spark.read.parquet(path)
+
+    first_products = store("FirstProduct", _merge_first(prev("FirstProduct"), _first_rows(batch_rows, "sku", PRODUCT_ATTRS), "sku", PRODUCT_ATTRS))
+    first_customers = store("FirstCustomer", _merge_first(prev("FirstCustomer"), _first_rows(batch_rows, "customer_id", CUSTOMER_ATTRS, named_only=True), "customer_id", CUSTOMER_ATTRS))
+    batch_dims = ss.build_dimensions(batch_rows.drop("batch", SALE_YEAR))
+
+    def union_members(name: str, fresh: DataFrame, cols: Sequence[str]) -> DataFrame:
+        p = prev(name)
+        return fresh.select(*cols) if p is None else p.select(*cols).unionByName(fresh.select(*cols)).distinct()
+
+    products = first_products.select(
+        F.col("sku").alias("ProductoSKU"), F.col("product_name").alias("ProductoNombre"), F.col("brand").alias("Marca"),
+        F.col("category").alias("Categoria"), F.col("subcategory").alias("Subcategoria"), F.col("manufacturer").alias("Fabricante"),
+    )
+    dims = {
+        "DimFecha": store("DimFecha", union_members("DimFecha", batch_dims.dates, batch_dims.dates.columns)),
+        "DimProducto": store("DimProducto", keep_keys(products, prev("DimProducto"), ["ProductoSKU"], "ProductoId")),
+        "DimLocalizacion": store("DimLocalizacion", keep_keys(
+            union_members("DimLocalizacion", batch_dims.locations, ["Departamento", "Municipio"]),
+            prev("DimLocalizacion"), ["Departamento", "Municipio"], "LocalizacionId")),
+        "DimCanal": store("DimCanal", keep_keys(
+            union_members("DimCanal", batch_dims.channels, ["CanalVenta"]), prev("DimCanal"), ["CanalVenta"], "CanalId")),
+    }
+    customers = first_customers.where(F.length("customer_id") <= 20).select(
+        F.col("customer_id").alias("ClienteId"), F.col("customer_name").alias("ClienteNombre"),
+        F.col("segment").alias("SegmentoCliente"),
+    )
+
+    # Years to rebuild: those of the batch, and those of earlier rows whose
+    # product or customer gained a member or changed attributes.
+    changed_skus = _changed_keys(prev("FirstProduct"), first_products, "sku", PRODUCT_ATTRS)
+    changed_customers = _changed_keys(prev("FirstCustomer"), first_customers, "customer_id", CUSTOMER_ATTRS)
+    touched = (
+        batch_rows.select(SALE_YEAR)
+        .unionByName(history.join(changed_skus, "sku", "left_semi").select(SALE_YEAR))
+        .unionByName(history.join(changed_customers, "customer_id", "left_semi").select(SALE_YEAR))
+        .distinct()
+    )
+    years = [r[0] for r in touched.collect()]  # one row per year: a small list
+    cond = F.lit(False)
+    if any(y is not None for y in years):
+        cond = F.col(SALE_YEAR).isin(*[y for y in years if y is not None])
+    if None in years:
+        cond = cond | F.col(SALE_YEAR).isNull()
+    affected = history.where(cond).drop("batch", SALE_YEAR)
+
+    sd = ss.SalesDimensions(dims["DimFecha"], customers, dims["DimProducto"], dims["DimLocalizacion"], dims["DimCanal"], customers.limit(0))
+    fact, _ = ss.build_fact(affected, sd)
     star = ss.SalesStar(sd.dates, sd.customers, sd.products, sd.locations, sd.channels, fact)
-    summary = olap.sales_summary(star)
-
-    # Years whose summary rows differ from the stored ones (a per-year
-    # checksum; one row per year, so the list of years is small).
-    def checksums(df: DataFrame) -> dict:
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        return {r[0]: (r[1], r[2]) for r in df.groupBy("Anio").agg(F.sum(row_hash.cast("decimal(38,0)")), F.count(F.lit(1))).collect()}
-
-    old_summary = _read(spark, f"{base}/summary")
-    new_sums = checksums(summary.select(*olap.SUMMARY_GRAIN, *olap.measure_columns().keys()))
-    old_sums = {} if old_summary is None else checksums(old_summary.select(*olap.SUMMARY_GRAIN, *olap.measure_columns().keys()))
-    changed = [y for y in new_sums if old_sums.get(y) != new_sums[y]]
-    if changed:
-        years = [y for y in changed if y is not None]
-        cond = F.col("Anio").isin(*years) if years else F.lit(False)
-        if None in changed:
-            cond = cond | F.col("Anio").isNull()
-        overwrite_partitions(summary.where(cond), f"{base}/summary", ["Anio"])
+    overwrite_partitions(olap.sales_summary(star), f"{base}/summary", ["Anio"])
     log = spark.createDataFrame([(batch, batch)], "finished string, batch string")
     overwrite_partitions(log, f"{base}/done", ["batch"])
 
 
+def _staged_schema() -> str:
+    cols = ", ".join(f"{c} {t}" for c, t in src.SALE_COLUMNS)
+    return f"{cols}, batch string, {SALE_YEAR} int"
+
+
 def refresh(
     spark: SparkSession, base: str, txns: DataFrame, lines: DataFrame,
     grain: str = "year", only: Sequence[str] | None = None,
