@@ -206,7 +206,7 @@ def apply_batch(spark: SparkSession, base: str, batch: str, rows: DataFrame, pre
         cond = cond | F.col(SALE_YEAR).isNull()
     affected = history.where(cond).drop("batch", SALE_YEAR)
 
-    sd = ss.SalesDimensions(dims["DimFecha"], customers, dims["DimProducto"], dims["DimLocalizacion"], dims["DimCanal"], customers.limit(0))
+    sd = ss.SalesDimensions(dims["DimFecha"], customers, dims["DimProducto"], dims["DimLocalizacion"], dims["DimCanal"], customers.where(F.lit(False)))
     fact, _ = ss.build_fact(affected, sd)
     star = ss.SalesStar(sd.dates, sd.customers, sd.products, sd.locations, sd.channels, fact)
     overwrite_partitions(olap.sales_summary(star), f"{base}/summary", ["Anio"])
