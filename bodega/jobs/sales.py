@@ -15,7 +15,7 @@ from bodega.plans import olap
 from bodega.plans import sales_reports as sr
 from bodega.plans import sales_sources as src
 from bodega.plans import sales_star as ss
-from bodega.session import ensure_loaded, input_signature, work_dir
+from bodega.session import ensure_loaded, input_signature, state_dir, work_dir
 from bodega.sources.sinks import full_refresh, write_table
 from bodega.sources.tables import read_table, table_path
 
@@ -267,7 +267,7 @@ def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
     year in their name) batch by batch, then return the summary."""
     from bodega.plans import incremental
 
-    base = work_dir(spark, root, "sales_incremental")
+    base = state_dir(spark, root, "sales_incremental")
     return incremental.refresh(
         spark, base, read_table(spark, root, DB_TABLE), read_table(spark, root, FEED_TABLE), grain="year"
     )

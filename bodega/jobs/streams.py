@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bodega.jobs.flights import RAW_TABLE
-from bodega.session import work_dir
+from bodega.session import state_dir
 from bodega.sources.tables import stream_parquet, table_path
 from bodega.streaming import ingest
 
 
 def stream_flight_landing(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, root, "stream_flight_landing")
+    base = state_dir(spark, root, "stream_flight_landing")
     raw = ingest.flight_stream(spark, table_path(root, RAW_TABLE))
     q = ingest.start_flight_landing(raw, f"{base}/table", f"{base}/_checkpoint")
     q.awaitTermination()
@@ -20,7 +20,7 @@ def stream_flight_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, root, "stream_feed_ingest")
+    base = state_dir(spark, root, "stream_feed_ingest")
     lines = stream_parquet(spark, table_path(root, "maker_feed_lines"), "file_name string, line_no int, line string")
     q = ingest.start_feed_ingest(lines, f"{base}/rows", f"{base}/rejects", f"{base}/_checkpoint")
     q.awaitTermination()
@@ -30,12 +30,12 @@ def stream_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine table of the feed stream (runs the stream if needed)."""
     stream_feed_ingest(spark, root)
-    base = work_dir(spark, root, "stream_feed_ingest")
+    base = state_dir(spark, root, "stream_feed_ingest")
     return spark.read.parquet(f"{base}/rejects").drop("batch_id")
 
 
 def stream_on_time_by_day(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, root, "stream_on_time_by_day")
+    base = state_dir(spark, root, "stream_on_time_by_day")
     raw = ingest.flight_stream(spark, table_path(root, RAW_TABLE))
     q = ingest.start_on_time_counts(raw, f"{base}/table", f"{base}/_checkpoint")
     q.awaitTermination()

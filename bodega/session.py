@@ -41,6 +41,14 @@ def work_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+def state_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Folder for state that a job resumes (stream checkpoints, incremental
+    batches): keyed by the input root and by the library code, so a new
+    version of the code starts its own state instead of resuming state whose
+    layout or meaning may differ."""
+    return work_dir(spark, root, f"{name}-{_source_digest()[:12]}")
+
+
 @functools.lru_cache(maxsize=1)
 def _source_digest() -> str:
     """Digest of the library's own source, so stored loads made by a different
