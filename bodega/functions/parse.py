@@ -54,56 +54,49 @@ _DAY_OR_MONTH_FIRST = (
 )
 
 
-def _timestamp_stages(col: Column, tmp: str) -> list[dict[str, Column]]:
-    """Projections that parse ``col``; intermediate columns are prefixed ``tmp``.
-
-    Each stage reads only columns produced by earlier stages, so the parsed
-    parts are computed once per row instead of being re-derived inside every
-    candidate layout (which would also overflow generated-code size limits).
-    """
-    s = F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
-    stage1 = {f"{tmp}s": s}
-    t = F.col(f"{tmp}s")
-    stage2 = {
-        f"{tmp}shape": F.when(t.rlike(_YEAR_FIRST), F.lit(1)).when(t.rlike(_DAY_OR_MONTH_FIRST), F.lit(2)),
-        f"{tmp}pm": F.regexp_extract(t, r"([AP])M$", 1),
-        f"{tmp}parts": F.split(F.regexp_replace(t, r" *[AP]M$", ""), r"[-/: ]+", -1),
-    }
-    parts = F.col(f"{tmp}parts")
+# Intermediate values of the timestamp parser, grouped by the projection that
+# computes them; each group reads only values of earlier groups.
+_TS_STAGES = (("s",), ("shape", "pm", "parts"), ("a", "b", "c", "h", "mi", "sec"), ("result",))
+
+
+def _timestamp_exprs(col: Column, ref) -> dict[str, Column]:
+    """Expressions of the parser. ``ref(exprs, name)`` returns how a later
+    expression refers to an earlier value: a column of an earlier projection
+    (staged form) or the expression itself (inline form)."""
+    e: dict[str, Column] = {}
+    e["s"] = F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    t = ref(e, "s")
+    e["shape"] = F.when(t.rlike(_YEAR_FIRST), F.lit(1)).when(t.rlike(_DAY_OR_MONTH_FIRST), F.lit(2))
+    e["pm"] = F.regexp_extract(t, r"([AP])M$", 1)
+    e["parts"] = F.split(F.regexp_replace(t, r" *[AP]M$", ""), r"[-/: ]+", -1)
+    parts, ampm = ref(e, "parts"), ref(e, "pm")
     n = F.size(parts)
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
-    ampm = F.col(f"{tmp}pm")
-    stage3 = {
-        f"{tmp}a": part(1),
-        f"{tmp}b": part(2),
-        f"{tmp}c": part(3),
-        # 12-hour clock: 1..12 only; 12 AM is midnight and 12 PM is noon.
-        f"{tmp}h": F.when(ampm == "", hour).when(
-            (hour >= 1) & (hour <= 12) & (n >= 5),
-            (hour % 12) + F.when(ampm == "P", 12).otherwise(0),
-        ),
-        f"{tmp}mi": F.when(n >= 5, part(5)).otherwise(F.lit(0)),
-        f"{tmp}sec": F.when(n >= 6, F.try_element_at(parts, F.lit(6)).try_cast("decimal(8,6)")).otherwise(
-            F.lit(0).cast("decimal(8,6)")
-        ),
-    }
-    a, b, c = F.col(f"{tmp}a"), F.col(f"{tmp}b"), F.col(f"{tmp}c")
-    h, mi, sec = F.col(f"{tmp}h"), F.col(f"{tmp}mi"), F.col(f"{tmp}sec")
+    e["a"], e["b"], e["c"] = part(1), part(2), part(3)
+    # 12-hour clock: 1..12 only; 12 AM is midnight and 12 PM is noon.
+    e["h"] = F.when(ampm == "", hour).when(
+        (hour >= 1) & (hour <= 12) & (n >= 5), (hour % 12) + F.when(ampm == "P", 12).otherwise(0)
+    )
+    e["mi"] = F.when(n >= 5, part(5)).otherwise(F.lit(0))
+    e["sec"] = F.when(n >= 6, F.try_element_at(parts, F.lit(6)).try_cast("decimal(8,6)")).otherwise(
+        F.lit(0).cast("decimal(8,6)")
+    )
+    a, b, c = ref(e, "a"), ref(e, "b"), ref(e, "c")
+    h, mi, sec, shape = ref(e, "h"), ref(e, "mi"), ref(e, "sec"), ref(e, "shape")
 
     def build(y: Column, m: Column, d: Column) -> Column:
         return F.try_make_timestamp_ntz(y, m, d, h, mi, sec)
 
-    shape = F.col(f"{tmp}shape")
-    result = (
+    e["result"] = (
         F.when(shape == 1, build(a, b, c))
         .when(shape == 2, F.coalesce(build(c, b, a), build(c, a, b)))
         .cast("timestamp_ntz")
     )
-    return [stage1, stage2, stage3, {"__result": result}]
+    return e
 
 
 def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -115,53 +108,24 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     Values are assembled with ``try_make_timestamp_ntz``, so the session time
     zone never shifts a wall-clock time (no daylight-saving gaps), and only
     two shape tests run per value instead of one parse per candidate layout.
+    The parse runs as a few projections, each computing its values once per
+    row (inlining them would repeat work and overflow generated-code limits).
     """
-    staged = [_timestamp_stages(F.col(c), f"__ts{i}_") for i, c in enumerate(cols)]
+    prefixes = {c: f"__ts{i}_" for i, c in enumerate(cols)}
+    exprs = {c: _timestamp_exprs(F.col(c), lambda e, name, p=prefixes[c]: F.col(p + name)) for c in cols}
     out = df
-    for level in range(4):
-        exprs = {}
-        for i, c in enumerate(cols):
-            stage = staged[i][level]
-            if level == 3:
-                exprs[c] = stage["__result"]
-            else:
-                exprs.update(stage)
-        out = out.withColumns(exprs)
-    tmp_cols = [x for x in out.columns if x.startswith("__ts")]
-    return out.drop(*tmp_cols)
+    for stage in _TS_STAGES:
+        if stage == ("result",):
+            out = out.withColumns({c: exprs[c]["result"] for c in cols})
+        else:
+            out = out.withColumns({prefixes[c] + name: exprs[c][name] for c in cols for name in stage})
+    return out.drop(*[x for x in out.columns if x.startswith("__ts")])
 
 
 def parse_timestamp(col: Column) -> Column:
     """Single-column form of :func:`parse_timestamps`, for narrow projections
     and tests; wide tables should use :func:`parse_timestamps`."""
-    return _inline(col).cast("timestamp_ntz")
-
-
-def _inline(col: Column) -> Column:
-    s = F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
-    ampm = F.regexp_extract(s, r"([AP])M$", 1)
-    parts = F.split(F.regexp_replace(s, r" *[AP]M$", ""), r"[-/: ]+", -1)
-    n = F.size(parts)
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    hour = F.when(n >= 5, part(4)).otherwise(F.lit(0))
-    h = F.when(ampm == "", hour).when(
-        (hour >= 1) & (hour <= 12) & (n >= 5), (hour % 12) + F.when(ampm == "P", 12).otherwise(0)
-    )
-    mi = F.when(n >= 5, part(5)).otherwise(F.lit(0))
-    sec = F.when(n >= 6, F.try_element_at(parts, F.lit(6)).try_cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
-    return (
-        F.when(s.rlike(_YEAR_FIRST), F.try_make_timestamp_ntz(part(1), part(2), part(3), h, mi, sec))
-        .when(
-            s.rlike(_DAY_OR_MONTH_FIRST),
-            F.coalesce(
-                F.try_make_timestamp_ntz(part(3), part(2), part(1), h, mi, sec),
-                F.try_make_timestamp_ntz(part(3), part(1), part(2), h, mi, sec),
-            ),
-        )
-    )
+    return _timestamp_exprs(col, lambda e, name: e[name])["result"]
 
 
 def parse_strict_int(col: Column) -> Column:
