@@ -46,6 +46,60 @@ def cube_rows(s: SalesStar, dims: Sequence[str] = ("date", "customer", "product"
     return f
 
 
+# Which dimension provides each browsable attribute.
+ATTRIBUTE_DIMENSION = {
+    **{a: "date" for a in DATE_ATTRS},
+    **{a: "customer" for a in (*CUSTOMER_ATTRS, "ClienteKey")},
+    **{a: "product" for a in PRODUCT_ATTRS},
+    **{a: "location" for a in LOCATION_ATTRS},
+    **{a: "channel" for a in CHANNEL_ATTRS},
+}
+
+# Hierarchies as the cube model declares them, and as the project's
+# documentation lists them (the default).
+DATE_LEVELS = ("Anio", "Trimestre", "Mes", "Dia")
+DATE_LEVELS_MODEL = ("Anio", "Trimestre", "Mes", "NombreMes", "Dia", "Fecha")
+PRODUCT_LEVELS = ("Categoria", "Subcategoria", "ProductoSKU")
+PRODUCT_LEVELS_MODEL = ("ProductoId", "ProductoNombre", "ProductoSKU", "Marca", "Fabricante", "Categoria", "Subcategoria")
+
+
+def rows_for(s: SalesStar, attributes: Sequence[str]) -> DataFrame:
+    """Facts joined to exactly the dimensions that the attributes need."""
+    dims = {ATTRIBUTE_DIMENSION[a] for a in attributes if a in ATTRIBUTE_DIMENSION}
+    return cube_rows(s, [d for d in ("date", "customer", "product", "location", "channel") if d in dims])
+
+
+def hierarchy_rollup(s: SalesStar, levels: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Subtotals along any ordered list of attributes, with a level column."""
+    return rollup_levels(rows_for(s, levels), list(levels), measures)
+
+
+def cube_query(
+    s: SalesStar,
+    axes: Sequence[str],
+    measures: dict[str, Column],
+    where: Column | None = None,
+    where_attributes: Sequence[str] = (),
+) -> DataFrame:
+    """Slice and dice: every subset of ``axes`` with 'All' in place of a
+    rolled-up attribute (values as text). ``where`` filters facts first and
+    may use ``where_attributes``. An attribute used alone merges across its
+    parents (every January together)."""
+    rows = rows_for(s, [*axes, *where_attributes])
+    if where is not None:
+        rows = rows.where(where)
+    return _cube(rows, axes, measures)
+
+
+def _cube(rows: DataFrame, axes: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    rows = rows.withColumns({a: F.col(a).cast("string") for a in axes})
+    g = rows.cube(*axes).agg(*[c.alias(n) for n, c in measures.items()], *[F.grouping(a).alias(f"__g_{a}") for a in axes])
+    return g.select(
+        *[F.when(F.col(f"__g_{a}") == 1, F.lit("All")).otherwise(F.col(a)).alias(a) for a in axes],
+        *measures.keys(),
+    )
+
+
 def measure_columns() -> dict[str, Column]:
     """The nine modelled measures: eight sums and the row count."""
     out = {}
@@ -66,18 +120,16 @@ def average_unit_price_by_category(s: SalesStar) -> DataFrame:
     )
 
 
-def sales_date_rollup(s: SalesStar) -> DataFrame:
-    return rollup_levels(
-        cube_rows(s, ["date"]),
-        ["Anio", "Trimestre", "Mes", "Dia"],
+def sales_date_rollup(s: SalesStar, levels: Sequence[str] = DATE_LEVELS) -> DataFrame:
+    return hierarchy_rollup(
+        s, levels,
         {"ImporteNeto": F.sum("ImporteNeto").cast(MONEY), "CantidadVendida": F.sum("CantidadVendida").cast("bigint")},
     )
 
 
-def sales_product_rollup(s: SalesStar) -> DataFrame:
-    return rollup_levels(
-        cube_rows(s, ["product"]),
-        ["Categoria", "Subcategoria", "ProductoSKU"],
+def sales_product_rollup(s: SalesStar, levels: Sequence[str] = PRODUCT_LEVELS) -> DataFrame:
+    return hierarchy_rollup(
+        s, levels,
         {"ImporteNeto": F.sum("ImporteNeto").cast(MONEY), "MargenEstimado": F.sum("MargenEstimado").cast(MONEY)},
     )
 
@@ -92,9 +144,8 @@ def sales_customer_rollup(s: SalesStar) -> DataFrame:
 
 
 def sales_location_rollup(s: SalesStar) -> DataFrame:
-    return rollup_levels(
-        cube_rows(s, ["location"]),
-        ["Departamento", "Municipio"],
+    return hierarchy_rollup(
+        s, LOCATION_ATTRS,
         {"ImporteNeto": F.sum("ImporteNeto").cast(MONEY), "NumTransacciones": F.count(F.lit(1)).cast("bigint")},
     )
 
@@ -113,25 +164,19 @@ def top_department(rows: DataFrame) -> DataFrame:
 
 def sales_cube_slice(s: SalesStar, department: str | None = None) -> DataFrame:
     """Every subset of {Anio, Categoria, CanalVenta} over the facts of one
-    department, with 'All' in place of a rolled-up attribute."""
-    rows = cube_rows(s, ["date", "product", "location", "channel"])
-    if department is None:
-        chosen = top_department(rows)
-        rows = rows.join(F.broadcast(chosen), rows["Departamento"] == chosen["__slice"], "left_semi")
-    else:
-        rows = rows.where(F.col("Departamento") == department)
-    rows = rows.withColumn("Anio", F.col("Anio").cast("string"))
+    department (default: the department with the largest net sales)."""
+    measures = {
+        "ImporteNeto": F.sum("ImporteNeto").cast(MONEY),
+        "NumTransacciones": F.count(F.lit(1)).cast("bigint"),
+    }
     axes = ["Anio", "Categoria", "CanalVenta"]
-    g = rows.cube(*axes).agg(
-        F.sum("ImporteNeto").cast(MONEY).alias("ImporteNeto"),
-        F.count(F.lit(1)).cast("bigint").alias("NumTransacciones"),
-        *[F.grouping(a).alias(f"__g_{a}") for a in axes],
-    )
-    return g.select(
-        *[F.when(F.col(f"__g_{a}") == 1, F.lit("All")).otherwise(F.col(a)).alias(a) for a in axes],
-        "ImporteNeto",
-        "NumTransacciones",
-    )
+    if department is not None:
+        return cube_query(s, axes, measures, F.col("Departamento") == department, ["Departamento"])
+    # The chosen department is a one-row frame, joined by broadcast.
+    chosen = top_department(rows_for(s, ["Departamento"]))
+    rows = rows_for(s, [*axes, "Departamento"])
+    rows = rows.join(F.broadcast(chosen), rows["Departamento"] == chosen["__slice"], "left_semi")
+    return _cube(rows, axes, measures)
 
 
 # Browsable attributes: (attribute, dimension).

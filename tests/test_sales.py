@@ -105,3 +105,26 @@ def test_date_dimension_and_monthly_order(spark):
     for r in olap.sales_date_rollup(star).collect():
         levels[r.level] = levels.get(r.level, 0) + r.ImporteNeto
     assert set(levels.values()) == {Decimal("30.00")}
+
+
+def test_cube_query_and_model_hierarchies(spark):
+    from pyspark.sql import functions as F
+
+    rows = [
+        sale("1", date=dt.date(2024, 1, 5), sku="K1", cat="A", channel="Tienda", dep="D1"),
+        sale("2", date=dt.date(2025, 1, 7), sku="K1", cat="A", channel="Web", dep="D1"),
+        sale("3", date=dt.date(2025, 2, 1), sku="K2", cat="B", channel="Tienda", dep="D2"),
+    ]
+    m = merged(spark, rows)
+    dims = ss.build_dimensions(m)
+    fact, _ = ss.build_fact(m, dims)
+    star = ss.SalesStar(dims.dates, dims.customers, dims.products, dims.locations, dims.channels, fact)
+    measures = {"n": F.count(F.lit(1))}
+    out = {(r.Mes, r.Categoria): r.n for r in olap.cube_query(star, ["Mes", "Categoria"], measures).collect()}
+    # A month used alone merges across years: both Januaries together.
+    assert out[("1", "All")] == 2 and out[("All", "All")] == 3 and out[("2", "B")] == 1
+    d1 = {(r.Mes, r.Categoria): r.n for r in olap.cube_query(
+        star, ["Mes", "Categoria"], measures, F.col("Departamento") == "D1", ["Departamento"]).collect()}
+    assert d1[("All", "All")] == 2
+    model = olap.sales_date_rollup(star, olap.DATE_LEVELS_MODEL).collect()
+    assert {r.level for r in model} == {0, 1, 2, 3, 4, 5, 6}
