@@ -67,6 +67,31 @@ def revenue_per_flight() -> Column:
     return F.coalesce(F.try_divide(F.sum("price_usd"), F.count(F.lit(1)).cast("double")), F.lit(0.0))
 
 
+# Named measures of the dashboard (each a fresh aggregate column).
+MEASURES = {
+    "total_flights": total_flights,
+    "total_revenue": total_revenue,
+    "average_delay": average_delay,
+    "on_time_pct": on_time_pct,
+    "revenue_per_flight": revenue_per_flight,
+}
+
+
+def evaluate(
+    f: DataFrame,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = tuple(MEASURES),
+    year: int | None = None,
+    airlines: Sequence[str] | None = None,
+) -> DataFrame:
+    """Evaluate named measures grouped by any columns of the dashboard model,
+    after the slicers (departure year, airline names) select the rows; with
+    no grouping the result is one row, as a card shows it."""
+    rows = slice_rows(f, year, airlines)
+    aggs = [MEASURES[m]().alias(m) for m in measures]
+    return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+
+
 def slice_rows(f: DataFrame, year: int | None = None, airlines: Sequence[str] | None = None) -> DataFrame:
     """Apply the slicers: a departure year and a set of airline names."""
     if year is not None:

@@ -154,3 +154,16 @@ def test_punctuality_example(spark):
     assert round(t.gap_points, 6) == -7.62
     assert round(t.gap_relative_pct, 6) == -9.525
     assert t.state == "red" and out[False].year == 2024
+
+
+def test_measures_by_any_grouping_under_slicers(spark):
+    f = spark.createDataFrame(
+        [("X", 2024, "ON_TIME", 10.0, 0, "ECONOMY"), ("X", 2024, "DELAYED", None, 20, "FIRST"),
+         ("Y", 2023, "ON_TIME", 30.0, 5, "ECONOMY")],
+        "airline_name string, year int, status string, price_usd double, delay_min int, cabin_class string",
+    )
+    out = {r.cabin_class: r for r in d.evaluate(f, ["cabin_class"], ["total_flights", "on_time_pct"], year=2024).collect()}
+    assert (out["ECONOMY"].total_flights, out["ECONOMY"].on_time_pct) == (1, 100.0)
+    assert (out["FIRST"].total_flights, out["FIRST"].on_time_pct) == (1, 0.0)
+    card = d.evaluate(f, measures=["total_revenue", "revenue_per_flight"], airlines=["X"]).head()
+    assert (card.total_revenue, card.revenue_per_flight) == (10.0, 5.0)
