@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bodega.functions.text import NA_TOKENS, null_tokens
@@ -35,28 +35,41 @@ def read_csv(
 
 def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Physical lines of text files as (file_name, line_no, line), line numbers
-    1-based within each file.
+    1-based within each file; lines split on ``\\n`` only, so a carriage
+    return stays part of its line.
 
-    Each file is read whole by one task (``wholetext``) because a line number
-    needs every earlier line of its file; feed files are per-manufacturer and
-    per-month, so a single file stays small while the number of files grows.
+    Files are read in splits like any text input, so one very large file is
+    still spread over many tasks. Each line is numbered within its split
+    (rows of a split arrive in file order), and each split is shifted by the
+    number of lines in the earlier splits of its file; that count table has
+    one row per split, a size fixed by the file listing.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("__path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__seq"),
+        F.col("value").alias("line"),
     )
-    split = files.select("file_name", F.split("value", "\n", -1).alias("__lines"))
-    lines = split.select(
-        "file_name",
-        F.size("__lines").alias("__n"),
-        F.posexplode("__lines").alias("pos", "line"),
+    split_key = ["__path", "__block"]
+    numbered = raw.withColumn(
+        "__in_split", F.row_number().over(Window.partitionBy(*split_key).orderBy("__seq"))
     )
-    # A final newline leaves one empty trailing element that is not a line.
-    trailing = (F.col("pos") == F.col("__n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    counts = raw.groupBy(*split_key).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        *split_key,
+        F.coalesce(
+            F.sum("__n").over(
+                Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("__offset"),
+    )
+    return numbered.join(F.broadcast(offsets), split_key).select(
+        "file_name", (F.col("__offset") + F.col("__in_split")).cast("int").alias("line_no"), "line"
     )
 
 

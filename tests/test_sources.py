@@ -63,3 +63,20 @@ def test_calendar_rule(spark):
     assert rows["2023-01-01"] == (52, 6)
     assert rows["2024-02-29"] == (9, 3)
     assert rows["2024-12-30"] == (1, 0)
+
+
+def test_line_numbers_survive_many_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "big.comp")
+    with open(path, "w") as fh:
+        for i in range(1, 20001):
+            fh.write(f"line {i}\r\n" if i % 2 else f"line {i}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_lines(spark, scratch_dir, "*.comp")
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 20000
+    assert got[1] == "line 1\r" and got[2] == "line 2" and got[20000] == "line 20000"
+    assert all(got[i].rstrip("\r") == f"line {i}" for i in range(1, 20001))
