@@ -39,15 +39,26 @@ def type_rows(raw: DataFrame) -> DataFrame:
     return typed.withColumn("passenger_age", parse_int_text(F.col("passenger_age")))
 
 
+def _drop_local_repeats(batches):
+    """Drop repeats inside each Arrow batch of a task (vectorized pandas)."""
+    for pdf in batches:
+        yield pdf.drop_duplicates()
+
+
 def start_flight_landing(raw: DataFrame, table: str, checkpoint: str):
     """Drop exact repeats of raw rows (state keyed by all raw fields, kept
     for the whole stream because late rows are accepted whatever their
     times), type each row and append to a Parquet landing table.
 
+    Repeats are first dropped inside each task's batches, before rows are
+    shuffled by content, so even a huge group of identical copies reaches
+    the deduplicating task as at most one row per batch.
+
     The file sink commits each micro-batch in its metadata log together with
     the checkpoint, so a restart neither loses nor repeats rows.
     """
-    distinct = raw.dropDuplicates(list(fc.RAW_COLUMNS))
+    local = raw.mapInPandas(_drop_local_repeats, raw.schema)
+    distinct = local.dropDuplicates(list(fc.RAW_COLUMNS))
     out = type_rows(null_na_tokens(distinct)).select(*LANDING_COLUMNS)
     return (
         out.writeStream.format("parquet")
