@@ -354,10 +354,13 @@ def top_nationalities(m: NormalizedModel, k: int = 10) -> DataFrame:
 
 def revenue_by_airline(m: NormalizedModel) -> DataFrame:
     usd = F.col("ticket_price_usd_est")
-    joined = (
-        m.payments.join(m.bookings.select("booking_id", "flight_id"), "booking_id")
-        .join(m.flights.select("flight_id", "airline_id"), "flight_id")
-        .join(m.airlines.select("airline_id", "airline_name"), "airline_id")
+    # Payment -> booking -> flight: a payment loads only with its booking, and
+    # a booking only with its flight, and all three carry the record's id, so
+    # the path is one join of payments to flights on that id (one fact-sized
+    # join instead of two).
+    flights = m.flights.select(F.col("flight_id").alias("booking_id"), "airline_id")
+    joined = m.payments.join(flights, "booking_id").join(
+        m.airlines.select("airline_id", "airline_name"), "airline_id"
     )
     dec = "decimal(38,2)"
     return (
