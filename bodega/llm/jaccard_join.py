@@ -17,11 +17,11 @@ all pairs.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bodega.llm.common import cut_lineage, id_schema
@@ -32,6 +32,8 @@ from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 BLOCK_BYTES = 8_000_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
+#: Bits of the filter that keeps texts without candidates out of a shuffle.
+FILTER_BITS = 1 << 23
 
 
 def _set_key(members: np.ndarray) -> int:
@@ -40,31 +42,33 @@ def _set_key(members: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-@functools.lru_cache(maxsize=64)
+@functools.lru_cache(maxsize=8)
 def _size_classes(percent: int) -> np.ndarray:
     """Largest set size of each class; linked sets are in the same class or in neighbours."""
     sizes = [8]
     while sizes[-1] < 1 << 40:
-        sizes.append(-(-sizes[-1] * 3 // 2))
+        sizes.append(sizes[-1] * 102 // percent + 1)
     return np.array(sizes)
 
 
-@functools.lru_cache(maxsize=256)
+@functools.lru_cache(maxsize=512)
 def _cuts(size_class: int, percent: int) -> tuple[int, np.ndarray]:
     """(most members in which linked sets differ, starts of the parts of the hash
     range) for pairs whose smaller set is in ``size_class``."""
     largest = int(_size_classes(percent)[size_class])
     differ = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
-    parts = differ + 1 + max(3, differ // 10)
+    parts = (differ + 1) * 112 // 100 + 3
     return differ, np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64)
 
 
 def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
     """Hashes such that linked, unequal sets have at least one in common.
 
-    ``members`` are the sorted hashes of a set. Of equal parts, one at least
-    holds members unless both sets leave more parts empty than are spare; such
-    sets, which are very rare, send their empty parts too.
+    ``members`` are the sorted hashes of a set. Only parts with at least two
+    members are sent, because texts that merely share a passage easily agree in
+    a part with one. That loses nothing: if more of a set's parts qualify than
+    can differ, one of those is equal in the other set. Where too few qualify,
+    smaller parts are sent too.
     """
     classes = _size_classes(percent)
     own = int(np.searchsorted(classes, len(members)))
@@ -77,9 +81,10 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets link
         ends = np.append(np.searchsorted(members, starts), len(members))
         total = np.append(np.uint64(0), np.cumsum(mix(members + np.uint64(size_class + 1))))
-        parts = mix(total[ends[1:]] - total[ends[:-1]] + mix(np.arange(len(starts), dtype=np.uint64) + (np.uint64(size_class) << np.uint64(40))))
-        full = ends[1:] > ends[:-1]
-        result.append(parts[full] if full.sum() > differ else parts)
+        place = np.arange(len(starts), dtype=np.uint64) + (np.uint64(size_class) << np.uint64(40))
+        parts, sizes = mix(total[ends[1:]] - total[ends[:-1]] + mix(place)), np.diff(ends)
+        least = next(k for k in (2, 1, 0) if (sizes >= k).sum() > differ)
+        result.append(parts[sizes >= least])
     return np.concatenate(result) if result else np.zeros(0, np.uint64)
 
 
@@ -149,6 +154,26 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     return result
 
 
+def _may_contain(keys: DataFrame, column: str) -> Callable[[str], Column]:
+    """Test for a long column that is true for all ``keys`` and few other values.
+
+    The filter has a fixed size, whatever the number of keys.
+    """
+    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # buckets of bits count from 1
+    pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    packed = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, piece in pieces.collect():
+        packed[(bucket - 1) * len(piece) : bucket * len(piece)] = np.frombuffer(piece, np.uint8)
+
+    def test(values: pa.Array) -> pa.Array:
+        place = values.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+
+    return F.arrow_udf(test, "boolean")
+
+
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text).
 
@@ -195,8 +220,10 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # One text for each candidate set, dealt to the blocks of its cluster.
     one_text = sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size"))
     chosen = one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
+    chosen = cut_lineage(chosen.select("text_key", "set_key", "component"))
     texts = (
-        keyed.join(chosen.select("text_key", "set_key", "component"), "text_key")
+        keyed.filter(_may_contain(chosen, "text_key")("text_key"))
+        .join(chosen, "text_key")
         .groupBy("set_key", "component")
         .agg(F.first("text").alias("text"))
     )
@@ -210,6 +237,8 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_key", "text")
+        # Dealt by block pair, so that the pairs of one cluster go to many tasks.
+        .repartition("component", "i", "j")
     )
 
     def link(group: pa.Table) -> pa.Table:
