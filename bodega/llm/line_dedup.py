@@ -109,7 +109,11 @@ def drop_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     """
     text = ["t1", "t2"]
     lines = _lines(docs)
-    places = docs.select(*_hashes(docs["text"], text), F.size(lines).alias("n"), F.posexplode(lines).alias("at", "line"))
+    # The hashes are taken before the lines are laid out, once for each text.
+    hashed = docs.select(*_hashes(docs["text"], text), lines.alias("lines"))
+    places = hashed.select(*text, "lines", F.size("lines").alias("n")).select(
+        *text, "n", F.posexplode("lines").alias("at", "line")
+    )
     dropped = (
         places.select(*text, "n", "at", *_hashes(line_key(F.col("line")), HASHES))
         .join(frequent, HASHES)
