@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +16,18 @@ def round_half_even(col: Column, scale: int = 2) -> Column:
     return F.rint(col * F.lit(factor)) / F.lit(factor)
 
 
-def round_half_up(col: Column, scale: int = 2) -> Column:
-    """Half away from zero, as report SQL rounds (``F.round``)."""
-    return F.round(col, scale)
+def rounded_quotient(num: Column, den: Column, scale: int = 2) -> Column:
+    """``num / den`` of exact numbers, rounded once, half away from zero, as
+    decimal(38, scale); NULL when either is NULL or ``den`` is 0.
+
+    Spark rounds a decimal quotient before a report could round it, which turns
+    0.0049995 into 0.005 and then 0.01. Here the quotient is never formed: the
+    rounded value is the whole part of (2 * 10^scale * |num| + |den|) / (2 * |den|).
+    """
+    above = F.abs(num).cast("decimal(38,4)") * F.lit(2 * 10**scale) + F.abs(den)
+    units = F.call_function("div", above, F.nullif(F.abs(den) * F.lit(2), F.lit(0)))
+    sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
+    return ((units * sign).cast("decimal(30,0)") * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(38,{scale})")
 
 
 def safe_divide(num: Column, den: Column, default: object = None) -> Column:

@@ -12,6 +12,11 @@ def build_flight_dashboard_model(spark: SparkSession, root: str) -> DataFrame:
     return d.dashboard_model(star_cleaned_rows(spark, root))
 
 
+def flight_status_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Drill-down of the dashboard to routes and months."""
+    return d.status_by_route(star_cleaned_rows(spark, root))
+
+
 def _f(spark: SparkSession, root: str) -> DataFrame:
     return build_flight_dashboard_model(spark, root)
 

@@ -7,7 +7,7 @@ first when no current load exists for the same input files and code.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,7 +146,7 @@ def _write_normalized(spark: SparkSession, root: str, target: str) -> None:
     )
     # The passenger UUID column is added after the first load; rows written
     # before the change read NULL in it.
-    table = "bodega_pasajeros_" + re.sub(r"[^0-9a-z]", "", target.lower())[-12:]
+    table = "bodega_pasajeros_" + hashlib.sha1(target.encode()).hexdigest()
     add_column(spark, table, f"{target}/pasajeros", "passenger_uuid", "string")
 
 

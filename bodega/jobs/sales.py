@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.aggregate import table_counts
-from bodega.operators.spread import spread
 from bodega.operators.validate import orphans
 from bodega.plans import olap
 from bodega.plans import sales_reports as sr
@@ -33,7 +32,7 @@ def extract_sales_database(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return src.parse_feed_lines(spread(read_table(spark, root, FEED_TABLE)))
+    return src.parse_feed_lines(read_table(spark, root, FEED_TABLE))
 
 
 def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -219,6 +218,11 @@ def margin_by_category(spark: SparkSession, root: str) -> DataFrame:
     return sr.margin_by_category(sales_star(spark, root))
 
 
+def sales_margin_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """How each manufacturer's feed compares with the database in sales and margin."""
+    return sr.margin_by_manufacturer(sales_star(spark, root))
+
+
 def sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return sr.sales_by_channel(sales_star(spark, root))
 
@@ -263,11 +267,9 @@ def materialize_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the database rows (by year of ``created_at``) and feed files (by
-    year in their name) batch by batch, then return the summary."""
+    """Load the database rows and feed lines that no earlier run has loaded,
+    whatever period they belong to, then return the summary."""
     from bodega.plans import incremental
 
     base = state_dir(spark, root, "sales_incremental")
-    return incremental.refresh(
-        spark, base, read_table(spark, root, DB_TABLE), read_table(spark, root, FEED_TABLE), grain="year"
-    )
+    return incremental.refresh(spark, base, read_table(spark, root, DB_TABLE), read_table(spark, root, FEED_TABLE))

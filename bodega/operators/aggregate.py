@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bodega.functions.math import rounded_quotient
+
 
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Frequency of each non-null value, largest first, ties by value."""
@@ -27,10 +29,7 @@ def share_of_total(counts: DataFrame, count_col: str, out: str, scale: int | Non
     total = counts.agg(F.sum(count_col).alias("__total"))
     ratio = F.col(count_col) * (F.lit(100) if percent else F.lit(1)) / F.col("__total")
     if scale is not None:
-        ratio = F.round(
-            (F.col(count_col).cast("decimal(38,0)") * (100 if percent else 1)) / F.col("__total").cast("decimal(38,0)"),
-            scale,
-        )
+        ratio = rounded_quotient(F.col(count_col) * (100 if percent else 1), F.col("__total"), scale)
     return counts.crossJoin(F.broadcast(total)).withColumn(out, ratio).drop("__total")
 
 

@@ -26,7 +26,10 @@ def lookup_key(
     alias = alias or key
     dim_cols = list(on.values())
     tmp = {c: f"__lk_{i}" for i, c in enumerate(dim_cols)}
-    reduced = dim.groupBy(*[F.col(c).alias(tmp[c]) for c in dim_cols]).agg(F.max(key).alias(alias))
+    # The extra grouping key makes the join shuffle this side anew, which lets
+    # adaptive execution split a natural key that very many rows share.
+    natural = [F.col(c).alias(tmp[c]) for c in dim_cols]
+    reduced = dim.groupBy(*natural, F.hash(*dim_cols).alias("__h")).agg(F.max(key).alias(alias)).drop("__h")
     cond = None
     for fact_col, dim_col in on.items():
         e = df[fact_col] == reduced[tmp[dim_col]]

@@ -30,12 +30,12 @@ def with_source_position(df: DataFrame) -> DataFrame:
 def with_row_id(df: DataFrame) -> DataFrame:
     """Add ``row_id``: a distinct positive bigint per source row.
 
-    Files are numbered densely (one row per input file, so the numbering
-    table is bounded by the file listing and is broadcast), then
+    Files are numbered densely (one row per input file; Spark broadcasts that
+    table while it is small), then
     ``row_id = file_number * 2^40 + row_index + 1``.
     """
     files = assign_keys(df.select(SRC_FILE).distinct(), "__file_no", [SRC_FILE], start=0)
-    return df.join(F.broadcast(files), SRC_FILE, "left").withColumn(
+    return df.join(files, SRC_FILE, "left").withColumn(
         ROW_ID,
         (F.shiftleft(F.col("__file_no").cast("bigint"), _ROW_BITS) + F.col(SRC_ROW) + F.lit(1)).cast("bigint"),
     ).drop("__file_no")

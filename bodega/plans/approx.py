@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.functions.parse import parse_number
+from bodega.plans.flight_cleaning import age_in_years
 
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error; small
 # groups stay in the sketch's exact list mode.
@@ -32,7 +32,7 @@ def approx_percentiles(df: DataFrame, by: str, col: str, qs: dict[str, float]) -
 
 
 def approx_median_age(after_null_drop: DataFrame) -> DataFrame:
-    ages = after_null_drop.select(parse_number(F.col("passenger_age")).cast("int").alias("age")).where(
+    ages = after_null_drop.select(age_in_years().cast("int").alias("age")).where(
         F.col("age").isNotNull()
     )
     return ages.agg(

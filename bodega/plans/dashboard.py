@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bodega.functions.text import route_label
 from bodega.operators.aggregate import conditional_rate, rollup_levels, share_of_total
 from bodega.plans.flight_cleaning import CleanedFlights
 
@@ -43,6 +44,20 @@ def dashboard_model(cleaned: CleanedFlights) -> DataFrame:
     )
 
 
+def status_by_route(cleaned: CleanedFlights) -> DataFrame:
+    """Flights by status and on-time share per directed route and departure
+    month, over the rows of the dashboard model."""
+    status = lambda s: F.count_if(F.coalesce(F.col("status") == s, F.lit(False))).alias(s.lower())
+    day = F.to_date("departure_datetime")
+    counts = cleaned.clean.groupBy(
+        "origin_airport", "destination_airport", F.year(day).alias("year"), F.month(day).alias("month")
+    ).agg(F.count(F.lit(1)).alias("flights"), *(status(s) for s in STATUSES))
+    return counts.select(
+        "origin_airport", "destination_airport", route_label(F.col("origin_airport"), F.col("destination_airport")).alias("ruta"),
+        "year", "month", "flights", *(s.lower() for s in STATUSES), (F.col("on_time") * 100 / F.col("flights")).alias("on_time_pct"),
+    )
+
+
 # Measures.
 
 

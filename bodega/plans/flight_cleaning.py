@@ -21,13 +21,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.functions.parse import NUMERAL, parse_int_text, parse_number, parse_price, parse_timestamps
 from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, NA_TOKENS, normalize_code, null_tokens, recode, strip_text
 from bodega.operators.rowid import SRC_FILE, SRC_ROW, with_source_position
-from bodega.operators.spread import spread
 from bodega.sources.tables import text_schema
 
 RAW_COLUMNS: tuple[str, ...] = (
@@ -52,7 +51,7 @@ def read_raw_flights(spark: SparkSession, path: str) -> DataFrame:
     """Raw flight rows with every field as text, NA tokens as NULL, plus the
     source position of each row (see :mod:`bodega.operators.rowid`)."""
     df = spark.read.schema(text_schema(RAW_COLUMNS)).parquet(path)
-    df = spread(with_source_position(df))
+    df = with_source_position(df)
     return df.select(
         *[null_tokens(F.col(c)).alias(c) for c in RAW_COLUMNS], SRC_FILE, SRC_ROW
     )
@@ -62,6 +61,12 @@ def drop_missing(df: DataFrame, cols) -> DataFrame:
     return df.dropna(subset=list(cols))
 
 
+def age_in_years() -> Column:
+    """Age as a number; one that no integer column can hold counts as missing."""
+    age = parse_number(F.col("passenger_age"))
+    return F.when(F.abs(age) < 2**31, age)
+
+
 def imputation_values(df: DataFrame) -> DataFrame:
     """One row: exact median age and most frequent sales channel.
 
@@ -69,7 +74,7 @@ def imputation_values(df: DataFrame) -> DataFrame:
     (ages and channels have small domains), combined map-side.
     """
     return df.agg(
-        F.median(parse_number(F.col("passenger_age"))).alias("__age_median"),
+        F.median(age_in_years()).alias("__age_median"),
         F.mode(F.col("sales_channel"), deterministic=True).alias("__channel_mode"),
     )
 
@@ -119,7 +124,7 @@ def clean_flights(raw: DataFrame, gender_map: Mapping[str, str] = GENDER_MAP) ->
         step2.crossJoin(F.broadcast(fill))
         .withColumn(
             "passenger_age",
-            F.coalesce(parse_number(F.col("passenger_age")), F.col("__age_median")).cast("int"),
+            F.coalesce(age_in_years(), F.col("__age_median")).cast("int"),
         )
         .withColumn("sales_channel", F.coalesce(F.col("sales_channel"), F.col("__channel_mode")))
         .drop("__age_median", "__channel_mode")

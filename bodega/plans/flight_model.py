@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.functions.math import bucketize
+from bodega.functions.math import bucketize, rounded_quotient
 from bodega.functions.text import route_label
 from bodega.operators.aggregate import share_of_total, top_k
 from bodega.operators.dedupe import keep_first
@@ -72,6 +72,14 @@ def airline_catalog(before_airport_drop: DataFrame) -> tuple[DataFrame, DataFram
             ]
         ),
     )
+    # Rows without a code would all be one member that has none.
+    nameless = (
+        before_airport_drop.where(F.col("airline_code").isNull())
+        .groupBy("airline_code")
+        .agg(F.min("airline_name").alias("airline_name"))
+        .withColumn("reasons", F.array(F.lit("missing:codigo_aerolinea")))
+    )
+    checked = checked.unionByName(nameless)
     ok = F.size("reasons") == 0
     members = assign_keys(checked.where(ok).drop("reasons"), "airline_id", ["airline_code"])
     return members.select("airline_id", "airline_code", "airline_name"), checked.where(~ok)
@@ -94,14 +102,16 @@ def _first_flags(rows: DataFrame, key: str, eligible: str) -> DataFrame:
     (record_id, source position), and whether an earlier eligible row exists.
 
     The winner per key is an aggregate (combined map-side), joined back on the
-    key; adaptive execution splits a hot key in that join, which a window
-    partitioned by the key could not do.
+    key. It is also grouped by a hash of the key, so it has to be shuffled anew
+    for the join: adaptive execution splits a hot key only in a join whose two
+    sides both come from such a shuffle.
     """
     order = F.struct(*_order_key())
     winners = (
         rows.where(F.col(eligible))
-        .groupBy(key)
+        .groupBy(key, F.hash(key).alias("__h"))
         .agg(F.min(order).alias("__win"))
+        .drop("__h")
     )
     return (
         rows.join(winners, key, "left")
@@ -368,7 +378,7 @@ def revenue_by_airline(m: NormalizedModel) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("total_boletos"),
             F.round(F.sum(usd), 2).cast(dec).alias("ingreso_total_usd"),
-            F.round(F.avg(usd), 2).cast(dec).alias("precio_promedio_usd"),
+            rounded_quotient(F.sum(usd), F.count(usd)).alias("precio_promedio_usd"),
             F.round(F.min(usd), 2).cast(dec).alias("precio_minimo_usd"),
             F.round(F.max(usd), 2).cast(dec).alias("precio_maximo_usd"),
         )

@@ -1,4 +1,4 @@
-"""Incremental sales loading: batches of new database rows and feed files.
+"""Incremental sales loading: whatever database rows and feed lines are new.
 
 State kept under one folder:
 
@@ -8,12 +8,12 @@ State kept under one folder:
 * ``summary/Anio=<y>``  the stored summary, rewritten only for changed years;
 * ``done/batch=<id>``   the log of finished batches.
 
-Every step of a batch is idempotent (partition overwrites with content fixed
-by the inputs), and a batch is logged as done only after its summary years
-are written, so re-applying a batch or restarting after a stop changes
-nothing. Existing member keys never change; new members get keys above the
-current maximum; member attributes follow the first-row rule over all rows
-seen so far.
+A run loads the sales whose source reference no finished batch holds, however
+old their dates are, as one batch with the next number. It is logged as done
+only after its summary years are written from all finished batches and itself,
+so loading the same input twice, or again after a stop, changes nothing.
+Existing member keys never change; new members get keys above the current
+maximum; member attributes follow the first-row rule over all rows seen so far.
 """
 
 from __future__ import annotations
@@ -28,39 +28,7 @@ from bodega.operators.keys import assign_keys
 from bodega.plans import olap
 from bodega.plans import sales_sources as src
 from bodega.plans import sales_star as ss
-from bodega.sources.sinks import overwrite_partitions, write_table
-
-
-def _period(year, month, grain: str):
-    """Batch id text such as ``p2024``, ``p2024Q3`` or ``p2024-07``. The
-    prefix keeps ids textual when read back from partition folder names."""
-    y = F.concat(F.lit("p"), year.cast("string"))
-    if grain == "year":
-        return y
-    if grain == "quarter":
-        return F.concat(y, F.lit("Q"), ((month - 1) / 3 + 1).cast("int").cast("string"))
-    return F.concat(y, F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
-
-
-def period_of_rows(txns: DataFrame, grain: str = "year") -> DataFrame:
-    """Batch id of database rows: the period (year, quarter or month) of
-    ``created_at``, the day the row was recorded."""
-    return txns.withColumn("batch", _period(F.year("created_at"), F.month("created_at"), grain))
-
-
-def period_of_files(lines: DataFrame, grain: str = "year") -> DataFrame:
-    """Batch id of feed lines: the period in the file name
-    (``fab1_YYYYMM_NNN.comp``); files without one form the last batch."""
-    y = F.regexp_extract("file_name", r"_(\d{4})(\d{2})_", 1)
-    m = F.regexp_extract("file_name", r"_(\d{4})(\d{2})_", 2)
-    period = _period(y.cast("int"), m.cast("int"), grain)
-    return lines.withColumn("batch", F.when(y != "", period).otherwise(F.lit("~unknown")))
-
-
-def batch_ids(txns: DataFrame, lines: DataFrame, grain: str = "year") -> list[str]:
-    """Distinct batch ids in increasing order (one per period: a bounded list)."""
-    ids = period_of_rows(txns, grain).select("batch").union(period_of_files(lines, grain).select("batch")).distinct()
-    return sorted(r[0] for r in ids.collect() if r[0] is not None)
+from bodega.sources.sinks import overwrite_partitions, read_stored, write_table
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -140,18 +108,16 @@ CUSTOMER_ATTRS = ("customer_name", "segment")
 SALE_YEAR = "sale_year"
 
 
-def apply_batch(spark: SparkSession, base: str, batch: str, rows: DataFrame, previous_batch: str | None) -> None:
-    """Apply one batch of merged sale rows (see the module docstring).
+def apply_batch(spark: SparkSession, base: str, batch: str, done: Sequence[str]) -> None:
+    """Apply the staged batch ``batch`` on top of the finished ones.
 
     Work per batch is proportional to the batch, the dimensions and the
     years it touches: first rows are merged, not recomputed; history is read
     only for the changed members' keys (to find their years) and for the
     affected years (to rebuild their summary).
     """
-    staged_path = f"{base}/staged"
-    rows = rows.withColumn(SALE_YEAR, F.year("sale_date"))
-    overwrite_partitions(rows.withColumn("batch", F.lit(batch)), staged_path, ["batch", SALE_YEAR])
-    history = spark.read.schema(_staged_schema()).parquet(staged_path).where(F.col("batch") <= batch)
+    previous_batch = done[-1] if done else None
+    history = _staged(spark, base).where(F.col("batch").isin(*done, batch))
     batch_rows = history.where(F.col("batch") == batch)
 
     def prev(name: str) -> DataFrame | None:
@@ -214,33 +180,29 @@ def apply_batch(spark: SparkSession, base: str, batch: str, rows: DataFrame, pre
     overwrite_partitions(log, f"{base}/done", ["batch"])
 
 
-def _staged_schema() -> str:
+def _staged(spark: SparkSession, base: str) -> DataFrame:
     cols = ", ".join(f"{c} {t}" for c, t in src.SALE_COLUMNS)
-    return f"{cols}, batch string, {SALE_YEAR} int"
-
-
-def refresh(
-    spark: SparkSession, base: str, txns: DataFrame, lines: DataFrame,
-    grain: str = "year", only: Sequence[str] | None = None,
-) -> DataFrame:
-    """Apply every batch not yet done, in increasing order, and return the
-    stored summary. ``grain`` (year, quarter or month) sets the split and
-    must stay the same for one state folder; ``only`` limits the run to some
-    batch ids (for example to load data as it arrives)."""
-    done = set(done_batches(spark, base))
-    ids = batch_ids(txns, lines, grain)
-    previous = None
-    for b in ids:
-        if only is not None and b not in only:
-            if b in done:
-                previous = b
-            continue
-        if b not in done:
-            rows = src.merge_sources(
-                src.extract_database(period_of_rows(txns, grain).where(F.col("batch") == b).drop("batch")),
-                src.parse_feed_lines(period_of_files(lines, grain).where(F.col("batch") == b).drop("batch"))[0],
-            )
-            apply_batch(spark, base, b, rows, previous)
-        previous = b
-    out = _read(spark, f"{base}/summary")
-    return out.select(*olap.SUMMARY_GRAIN, *olap.measure_columns().keys())
+    return read_stored(spark, f"{base}/staged", f"{cols}, batch string, {SALE_YEAR} int")
+
+
+def refresh(spark: SparkSession, base: str, txns: DataFrame, lines: DataFrame) -> DataFrame:
+    """Load the rows of ``txns`` and ``lines`` that are new and return the
+    stored summary. A caller that passes only part of the input gets the same
+    summary once all parts have been passed, in any order."""
+    done = done_batches(spark, base)
+    staged = _staged(spark, base)
+    # An unfinished batch keeps its number, so that its rows are never mixed up with later ones.
+    last = staged.agg(F.max("batch")).head()[0]
+    batch = f"b{int(last[1:]) + 1 if last else 1:08d}"
+    loaded = staged.where(F.col("batch").isin(*done)).select("source", "source_ref")
+    new = src.merge_sources(src.extract_database(txns), src.parse_feed_lines(lines)[0]).join(
+        loaded, ["source", "source_ref"], "left_anti"
+    )
+    new = new.select(*(c for c, _ in src.SALE_COLUMNS), F.lit(batch).alias("batch"), F.year("sale_date").alias(SALE_YEAR))
+    overwrite_partitions(new, f"{base}/staged", ["batch", SALE_YEAR])
+    if not _staged(spark, base).where(F.col("batch") == batch).isEmpty():
+        apply_batch(spark, base, batch, done)
+    whole = (*olap.INT_MEASURES, "NumTransacciones")
+    measures = ", ".join(f"{n} {'bigint' if n in whole else olap.MONEY}" for n in olap.measure_columns())
+    schema = f"Anio int, Mes int, Categoria string, Departamento string, CanalVenta string, {measures}"
+    return read_stored(spark, f"{base}/summary", schema)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bodega.functions.math import rounded_quotient
 from bodega.operators.aggregate import top_k
 from bodega.plans.sales_star import SalesStar
 
@@ -49,10 +50,24 @@ def margin_by_category(s: SalesStar) -> DataFrame:
             F.sum("MargenEstimado").cast(MONEY).alias("TotalMargen"),
         )
     )
-    pct = F.round(F.try_divide(F.col("TotalMargen") * 100, F.col("TotalVentas")), 2).cast("decimal(10,2)")
-    return sums.withColumn(
-        "PctMargen", F.when(F.col("TotalVentas") != 0, pct)
-    ).orderBy(F.desc_nulls_last("TotalMargen"), F.asc("Categoria"))
+    pct = rounded_quotient(F.col("TotalMargen") * 100, F.col("TotalVentas")).cast("decimal(10,2)")
+    return sums.withColumn("PctMargen", pct).orderBy(F.desc_nulls_last("TotalMargen"), F.asc("Categoria"))
+
+
+def margin_by_manufacturer(s: SalesStar) -> DataFrame:
+    """Net sales and margin by manufacturer, year and source of the sale
+    (database, comp or vent, as the sale's reference tells)."""
+    feed = F.regexp_extract("source_ref", r"\.(comp|vent):\d+$", 1)
+    return (
+        s.fact.join(s.products.select("ProductoId", "Fabricante"), "ProductoId")
+        .join(s.dates.select("FechaId", "Anio"), "FechaId")
+        .groupBy("Fabricante", "Anio", F.when(feed != "", feed).otherwise("database").alias("source"))
+        .agg(
+            F.sum("ImporteNeto").cast(MONEY).alias("TotalVentas"),
+            F.sum("MargenEstimado").cast(MONEY).alias("TotalMargen"),
+        )
+        .withColumn("PctMargen", rounded_quotient(F.col("TotalMargen") * 100, F.col("TotalVentas")))
+    )
 
 
 def sales_by_channel(s: SalesStar) -> DataFrame:

@@ -67,14 +67,14 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     empty lines are skipped. A line must split on ``|`` into exactly 20
     fields; fields are stripped and empty means NULL. Integers must be plain
     digits, amounts may carry at most two decimals with the file's separator,
-    and the date must be valid in the file's layout. Lines are independent,
+    and the date must be valid in the file's layout. Lines of a file whose name
+    ends in neither .comp nor .vent are rejected as ``unknown_format``. Lines are independent,
     so a file may arrive across many batches.
     """
     kind = _feed_kind(F.col("file_name"))
     body = F.regexp_replace(F.col("line"), "\r$", "")
     base = (
         lines.withColumn("__kind", kind)
-        .where(F.col("__kind") != "")
         .withColumn("__body", body)
         .where((F.col("line_no") != 1) & (F.col("__body") != ""))
         .withColumn("__f", F.split(F.col("__body"), r"\|", -1))
@@ -102,7 +102,8 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     field_reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(code)) for c, code in checks])))
     staged = staged.withColumn(
         "__reasons",
-        F.when(F.col("__n") != len(FEED_FIELDS), F.array(F.lit("field_count"))).otherwise(field_reasons),
+        F.when(F.coalesce(F.col("__kind"), F.lit("")) == "", F.array(F.lit("unknown_format")))
+        .when(F.col("__n") != len(FEED_FIELDS), F.array(F.lit("field_count"))).otherwise(field_reasons),
     )
     ok = F.size("__reasons") == 0
     out_cols = {

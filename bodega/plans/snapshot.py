@@ -27,12 +27,15 @@ SNAPSHOT_SCHEMA = T.StructType(
 def stamp_rows(df: DataFrame, key: str, at: str) -> DataFrame:
     """Attach the stripped key and the ISO-8601 UTC creation time of ``at``
     (a UTC wall-clock timestamp) with microseconds, plus its run label."""
-    ts = F.col(at)
+    # Written from the text of the wall-clock time: formatting functions would
+    # first place it in the session's time zone.
+    text = F.col(at).cast("timestamp_ntz").cast("string")
+    day, time, fraction = F.substring(text, 1, 10), F.substring(text, 12, 8), F.rpad(F.substring(text, 21, 6), 6, "0")
     return df.withColumns(
         {
             "carnet": strip_text(F.col(key)),
-            "created_at_utc": F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00")),
-            "run": F.date_format(ts, "yyyyMMdd'T'HHmmss'Z'"),
+            "created_at_utc": F.concat(day, F.lit("T"), time, F.lit("."), fraction, F.lit("+00:00")),
+            "run": F.concat(F.replace(day, F.lit("-")), F.lit("T"), F.replace(time, F.lit(":")), F.lit("Z")),
         }
     )
 

@@ -3,8 +3,8 @@
 Jobs that materialize tables (loads, snapshots, stream sinks and their
 checkpoints) write under the cluster's shared checkpoint folder, read from
 the session's ``spark.checkpoint.dir``; a deployment may instead name a
-warehouse folder with ``spark.bodega.warehouse.dir``, and without either the SQL
-warehouse folder (``spark.sql.warehouse.dir``) is used. Each input root gets its own
+warehouse folder with ``spark.bodega.warehouse.dir``, and without either a
+session on a single machine uses its SQL warehouse folder. Each input root gets its own
 sub-folder, so the same job over the same input always finds its earlier
 output (which is what makes reruns and restarts safe).
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -30,7 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if value:
         return value.rstrip("/")
-    # Last resort: the SQL warehouse, which a cluster points at shared storage.
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

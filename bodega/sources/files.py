@@ -68,7 +68,7 @@ def read_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataF
             F.lit(0),
         ).alias("__offset"),
     )
-    return numbered.join(F.broadcast(offsets), split_key).select(
+    return numbered.join(offsets, split_key).select(
         "file_name", (F.col("__offset") + F.col("__in_split")).cast("int").alias("line_no"), "line"
     )
 

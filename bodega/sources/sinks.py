@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,7 +30,8 @@ def full_refresh(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], r
     for name, df in tables:
         path = f"{root}/{name}"
         write_table(df, path, partition_by.get(name, ()))
-        out[name] = spark.read.parquet(path)
+        # With its schema, because a partitioned table without rows has no file to tell it.
+        out[name] = spark.read.schema(df.schema).parquet(path)
     return out
 
 
@@ -43,6 +45,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; an empty one if nothing has been written there."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException:
+        return empty
+
+
 def add_column(spark: SparkSession, table: str, path: str, name: str, data_type: str) -> DataFrame:
     """Register the Parquet table at ``path`` under ``table`` and add a nullable
     column; rows written before the change read NULL in it."""

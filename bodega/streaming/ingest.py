@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bodega.functions.text import GENDER_MAP, null_tokens, recode
 from bodega.functions.parse import parse_int_text
-from bodega.operators.spread import spread
 from bodega.plans import flight_cleaning as fc
 from bodega.plans.sales_sources import parse_feed_lines
 from bodega.sources.sinks import overwrite_partitions
@@ -46,7 +45,7 @@ def _drop_local_repeats(batches):
 
 
 def start_flight_landing(raw: DataFrame, table: str, checkpoint: str):
-    """Drop exact repeats of raw rows (state keyed by all raw fields, kept
+    """Drop exact repeats of raw rows (state keyed by a digest of the raw fields, kept
     for the whole stream because late rows are accepted whatever their
     times), type each row and append to a Parquet landing table.
 
@@ -58,7 +57,11 @@ def start_flight_landing(raw: DataFrame, table: str, checkpoint: str):
     the checkpoint, so a restart neither loses nor repeats rows.
     """
     local = raw.mapInPandas(_drop_local_repeats, raw.schema)
-    distinct = local.dropDuplicates(list(fc.RAW_COLUMNS))
+    # State holds a digest of each distinct row, not its fields; a null is
+    # written unlike any text.
+    fields = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in fc.RAW_COLUMNS]
+    digest = F.unhex(F.sha2(F.concat(*fields), 256))
+    distinct = local.withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
     out = type_rows(null_na_tokens(distinct)).select(*LANDING_COLUMNS)
     return (
         out.writeStream.format("parquet")
@@ -81,7 +84,7 @@ def start_feed_ingest(lines: DataFrame, rows_table: str, rejects_table: str, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one parse of the micro-batch, kept for the
         # two writes and released afterwards.
-        parsed = spread(batch).persist()
+        parsed = batch.persist()
         try:
             rows, rejects = parse_feed_lines(parsed)
             overwrite_partitions(rows.select(*FEED_STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id)), rows_table, ["batch_id"])
