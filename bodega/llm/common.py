@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bodega.session import shared_dir
 
+#: Bits of the filter that keeps rows without a partner out of a shuffle.
+FILTER_BITS = 1 << 23
+
 
 def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased, every other character kept."""
@@ -32,3 +38,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def id_schema(docs: DataFrame, columns: str) -> StructType:
     """doc_id as it is in ``docs``, whatever its type, followed by ``columns``."""
     return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
+
+
+def may_contain(keys: DataFrame, column: str) -> Callable[[str], Column]:
+    """Test for a long column that is true for all ``keys`` and few other values.
+
+    The filter has a fixed size, whatever the number of keys.
+    """
+    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # buckets of bits count from 1
+    pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+    )
+    packed = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, piece in pieces.collect():
+        packed[(bucket - 1) * len(piece) : bucket * len(piece)] = np.frombuffer(piece, np.uint8)
+
+    def test(values: pa.Array) -> pa.Array:
+        place = values.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+
+    return F.arrow_udf(test, "boolean")

@@ -17,14 +17,14 @@ all pairs.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.common import cut_lineage, id_schema
+from bodega.llm.common import cut_lineage, id_schema, may_contain
 from bodega.llm.components import components
 from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 
@@ -32,8 +32,6 @@ from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 BLOCK_BYTES = 8_000_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
-#: Bits of the filter that keeps texts without candidates out of a shuffle.
-FILTER_BITS = 1 << 23
 
 
 def _set_key(members: np.ndarray) -> int:
@@ -154,26 +152,6 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     return result
 
 
-def _may_contain(keys: DataFrame, column: str) -> Callable[[str], Column]:
-    """Test for a long column that is true for all ``keys`` and few other values.
-
-    The filter has a fixed size, whatever the number of keys.
-    """
-    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # buckets of bits count from 1
-    pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    packed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for bucket, piece in pieces.collect():
-        packed[(bucket - 1) * len(piece) : bucket * len(piece)] = np.frombuffer(piece, np.uint8)
-
-    def test(values: pa.Array) -> pa.Array:
-        place = values.to_numpy(zero_copy_only=False) % FILTER_BITS
-        return pa.array((packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
-
-    return F.arrow_udf(test, "boolean")
-
-
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text).
 
@@ -189,32 +167,38 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(_set_key(s) if len(s) else None, len(s)) for s in _document_sets(batch.column(2), n)]
+            columns = [pa.array(c, pa.int64()) for c in zip(*sets, strict=True)] if sets else [pa.array([], pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "set_key", "n_shingles"]
+            )
+
+    def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
-            keys, sizes, parts = [], [], []
-            for members in _document_sets(batch.column(2), n):
+            keys, parts = [], []
+            for members in _document_sets(batch.column(0), n):
                 key = _set_key(members)
-                keys.append(key if len(members) else None)
-                sizes.append(len(members))
-                parts.append(np.zeros(0, np.int64) if key in sent else part_hashes(members, percent).view(np.int64))
-                sent.add(key)
+                if key not in sent and len(members):
+                    sent.add(key)
+                    parts.append(part_hashes(members, percent).view(np.int64))
+                    keys.append(np.full(len(parts[-1]), key))
+                if len(keys) >= 500:
+                    yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "part"])
+                    keys, parts = [], []
+            if keys:
+                yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "part"])
             if len(sent) > SENT_SETS:
                 sent.clear()
-            offsets = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
-            flat = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
-                ["doc_id", "text_key", "set_key", "n_shingles", "parts"],
-            )
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sets = cut_lineage(
-        keyed.mapInArrow(to_sets, id_schema(docs, "text_key long, set_key long, n_shingles long, parts array<long>"))
-    )
+    sets = cut_lineage(keyed.mapInArrow(to_sets, id_schema(docs, "text_key long, set_key long, n_shingles long")))
 
     # Candidates: sets that share a part, each linked to the first set that has it.
     first = F.expr("first(set_key) OVER (PARTITION BY part ORDER BY set_key)")
-    shared = sets.select("set_key", F.explode("parts").alias("part")).select("set_key", first.alias("first"))
+    parts = docs.select("text").mapInArrow(to_parts, "set_key long, part long")
+    shared = parts.select("set_key", first.alias("first"))
     clusters = components(shared.filter("set_key <> first").select(F.col("set_key").alias("node"), F.col("first").alias("other")))
 
     # One text for each candidate set, dealt to the blocks of its cluster.
@@ -222,7 +206,7 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     chosen = one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
     chosen = cut_lineage(chosen.select("text_key", "set_key", "component"))
     texts = (
-        keyed.filter(_may_contain(chosen, "text_key")("text_key"))
+        keyed.filter(may_contain(chosen, "text_key")("text_key"))
         .join(chosen, "text_key")
         .groupBy("set_key", "component")
         .agg(F.first("text").alias("text"))

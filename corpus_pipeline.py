@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.llm import decontaminate, jaccard_join, line_dedup, quality, trie_bpe
-from bodega.llm.common import read_table
+from bodega.llm.common import cut_lineage, may_contain, read_table
 from bodega.llm.tables import tokenizer_file
 from bodega.session import shared_dir
 
@@ -42,15 +42,27 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> Data
     Of rows that repeat an id one stays; documents without an id all stay.
     """
     groups = jaccard_join.join_documents(docs, n=5, percent=80)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    one = (
-        rows.join(kept, "doc_id", "left_semi")
+    # Most documents are alone in their group: only ids that go, or that repeat,
+    # are looked at, and the other documents are not shuffled.
+    doubtful = cut_lineage(
+        groups.filter("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n"), F.min("component_id").alias("component_id"))
+        .filter("n > 1 OR doc_id <> component_id")
+        .select("doc_id", F.xxhash64("doc_id").alias("key"), (F.col("doc_id") != F.col("component_id")).alias("goes"))
+    )
+    maybe = may_contain(doubtful, "key")("key")
+    rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), F.struct("*").alias("row")).withColumn(
+        "maybe", F.col("doc_id").isNotNull() & maybe
+    )
+    looked_at = (
+        rows.filter("maybe")
+        .join(doubtful.select("doc_id", "goes"), "doc_id", "left")
+        .filter("goes IS NOT TRUE")
         .withColumn("copy", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text))"))
         .filter("copy = 1")
-        .select("row")
     )
-    return one.union(rows.filter("doc_id IS NULL").select("row")).select("row.*")
+    return rows.filter("NOT maybe").select("row").union(looked_at.select("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
