@@ -28,8 +28,8 @@ from bodega.llm.common import cut_lineage, id_schema, may_contain
 from bodega.llm.components import components
 from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 
-#: Text of one block of a candidate cluster.
-BLOCK_BYTES = 8_000_000
+#: N-grams of all sets in one block of a candidate cluster.
+BLOCK_SHINGLES = 1_000_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
 
@@ -201,38 +201,38 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     shared = parts.select("set_key", first.alias("first"))
     clusters = components(shared.filter("set_key <> first").select(F.col("set_key").alias("node"), F.col("first").alias("other")))
 
-    # One text for each candidate set, dealt to the blocks of its cluster.
+    # One text for each candidate set. Block b of a cluster meets every block:
+    # the pair (i, j) with i <= j holds both.
     one_text = sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size"))
-    chosen = one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
-    chosen = cut_lineage(chosen.select("text_key", "set_key", "component"))
-    texts = (
-        keyed.filter(may_contain(chosen, "text_key")("text_key"))
-        .join(chosen, "text_key")
-        .groupBy("set_key", "component")
-        .agg(F.first("text").alias("text"))
+    chosen = cut_lineage(
+        one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key").select("text_key", "component", "size")
     )
-    texts = cut_lineage(texts)
-    blocks = texts.groupBy("component").agg(
-        F.ceil(F.sum(F.octet_length("text") + 100) / BLOCK_BYTES).cast("int").alias("blocks")
+    blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    pairs = (
+        chosen.join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("text_key", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block")
     )
-    # Block b meets every block: the pair (i, j) with i <= j holds both.
     dealt = (
-        texts.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_key", "text")
+        keyed.filter(may_contain(chosen, "text_key")("text_key"))
+        .join(pairs, "text_key")
+        # Copies go here; the grouping keeps the join's partitioning.
+        .groupBy("text_key", "component", "i", "j", "block")
+        .agg(F.first("text").alias("text"))
         # Dealt by block pair, so that the pairs of one cluster go to many tasks.
         .repartition("component", "i", "j")
     )
 
     def link(group: pa.Table) -> pa.Table:
-        keys = group.column("set_key").to_numpy()
         text = group.column("text").combine_chunks()
         text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
         side = None
         if group.column("i")[0] != group.column("j")[0]:
             side = (group.column("block").to_numpy() == group.column("j")[0].as_py()).astype(np.int64)
-        component, links = link_sets(list(_document_sets(text, n)), percent, side)
+        sets = list(_document_sets(text, n))
+        keys = np.array([_set_key(s) for s in sets])
+        component, links = link_sets(sets, percent, side)
         return pa.table({"node": keys, "other": keys[component], "n_links": links})
 
     linked = cut_lineage(dealt.groupBy("component", "i", "j").applyInArrow(link, "node long, other long, n_links long"))

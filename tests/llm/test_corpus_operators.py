@@ -105,10 +105,10 @@ def plain_groups(rows, n, percent):
         yield i, len(sets[a]), min(ids, default=None), len(links.get(sets[a], ()))
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 8_000_000), (5, 80, 3_000)])
+@pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 1_000_000), (5, 80, 400)])
 def test_jaccard_join(spark, monkeypatch, n, percent, block):
     """Also with blocks that hold only a few texts of a cluster."""
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     got = jaccard_join.join_documents(frame(spark), n, percent)
     assert rows_of(got, "doc_id", "n_shingles", "component_id", "n_links") == Counter(plain_groups(texts(), n, percent))
 
