@@ -17,6 +17,7 @@ all pairs.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from bodega.llm.components import components
 from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 
 #: N-grams of all sets in one block of a candidate cluster.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 1_500_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
 
@@ -201,18 +202,31 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     shared = parts.select("set_key", first.alias("first"))
     clusters = components(shared.filter("set_key <> first").select(F.col("set_key").alias("node"), F.col("first").alias("other")))
 
-    # One text for each candidate set. Block b of a cluster meets every block:
-    # the pair (i, j) with i <= j holds both.
+    # One text for each candidate set. A cluster beyond one block is cut by size,
+    # so that linked sets are in the same or in neighbouring levels, and each
+    # level into blocks; a block meets only those its sets can link with. The
+    # pair (i, j) with i <= j holds both.
     one_text = sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size"))
+    members = one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
+    totals = members.groupBy("component").agg(F.sum("size").alias("total"))
+    level = F.floor(F.log("size") / math.log(100.5 / percent)).cast("int")
     chosen = cut_lineage(
-        one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key").select("text_key", "component", "size")
+        members.join(totals, "component").select(
+            "text_key", "component", "size", F.when(F.col("total") > BLOCK_SHINGLES, level).otherwise(0).alias("level")
+        )
+    )
+    blocks = chosen.groupBy("component", "level").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
     )
-    blocks = chosen.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = blocks.withColumnRenamed("blocks", "own_blocks")
+    block, other = F.struct("level", "block"), F.struct(F.col("other_level").alias("level"), F.col("other").alias("block"))
     pairs = (
-        chosen.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
+        chosen.join(own, ["component", "level"])
+        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("own_blocks")).cast("int"))
+        .withColumn("other_level", F.explode(F.array(F.col("level") - 1, F.col("level"), F.col("level") + 1)))
+        .join(blocks.withColumnRenamed("level", "other_level"), ["component", "other_level"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("text_key", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block")
+        .select("text_key", "component", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"), block.alias("block"))
     )
     dealt = (
         keyed.filter(may_contain(chosen, "text_key")("text_key"))
@@ -227,9 +241,9 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def link(group: pa.Table) -> pa.Table:
         text = group.column("text").combine_chunks()
         text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
-        side = None
-        if group.column("i")[0] != group.column("j")[0]:
-            side = (group.column("block").to_numpy() == group.column("j")[0].as_py()).astype(np.int64)
+        side, i, j = None, group.column("i")[0].as_py(), group.column("j")[0].as_py()
+        if i != j:
+            side = np.array([b == j for b in group.column("block").to_pylist()]).astype(np.int64)
         sets = list(_document_sets(text, n))
         keys = np.array([_set_key(s) for s in sets])
         component, links = link_sets(sets, percent, side)

@@ -162,7 +162,7 @@ class TrieEncoder:
         return result
 
 
-def in_groups(column: pa.Array, chars: int = 4_000_000) -> Iterator[list[str]]:
+def in_groups(column: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of a column (null: empty) in groups of about ``chars`` characters."""
     group, size = [], 0
     for value in column:
