@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -212,7 +213,7 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
                     rows[1].append(hashlib.sha256(all_ids.encode()).hexdigest())
                     rows[2].append(hashlib.sha256(decoded.encode()).hexdigest())
                     if with_ids:
-                        rows[3].append(list(map(int, all_ids.split())))
+                        rows[3].append(np.array(all_ids.split(), np.int32))
                 if chars > MEMO_CHARS:
                     ids, tokens, chars = dict(fixed_ids), {s: s for s in fixed_ids}, 0
                     encoder.forget()
