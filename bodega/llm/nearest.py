@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Vectors and queries that one task compares at a time.
@@ -72,7 +72,10 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFram
     Rows that repeat a vec_id count once (with the smallest vector). Only
     vectors of equal dimension are compared. Other columns are ignored.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+
     usable = (
         vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
         .filter("vec_id IS NOT NULL")
