@@ -47,7 +47,10 @@ def dashboard_model(cleaned: CleanedFlights) -> DataFrame:
 def status_by_route(cleaned: CleanedFlights) -> DataFrame:
     """Flights by status and on-time share per directed route and departure
     month, over the rows of the dashboard model."""
-    status = lambda s: F.count_if(F.coalesce(F.col("status") == s, F.lit(False))).alias(s.lower())
+
+    def status(s: str) -> Column:
+        return F.count_if(F.coalesce(F.col("status") == s, F.lit(False))).alias(s.lower())
+
     day = F.to_date("departure_datetime")
     counts = cleaned.clean.groupBy(
         "origin_airport", "destination_airport", F.year(day).alias("year"), F.month(day).alias("month")
