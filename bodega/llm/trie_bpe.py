@@ -23,8 +23,10 @@ from tokenizers import Tokenizer
 
 from bodega.llm.common import id_schema
 
-#: Characters of words that a task remembers before it starts its memo anew.
-MEMO_CHARS = 3_000_000
+#: Characters of words whose encodings a task remembers before it starts that memo anew.
+MEMO_CHARS = 2_000_000
+#: Findings about tokens that an encoder remembers before it starts anew.
+MEMO_FINDINGS = 500_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -136,6 +138,8 @@ class TrieEncoder:
 
     def encode(self, words: list[str]) -> dict[str, list[int]]:
         """Token ids of distinct words, found in one walk of their trie."""
+        if len(self.apart) + len(self.steps) > MEMO_FINDINGS:
+            self.forget()
         written = sorted((w.encode().decode("latin-1").translate(self.alphabet), w) for w in words)
         result, path, steps = {}, "", self.steps
         # Of path[:i], as the start of a longer word: the last token, and the end
@@ -197,9 +201,11 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
         encoder = TrieEncoder(definition)
         fixed_ids = {s: str(i) for s, i in encoder.special.items()}
         ids, tokens, chars = dict(fixed_ids), {s: s for s in fixed_ids}, 0
+        types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
         for batch in batches:
-            rows: list[list] = [[] for _ in range(4)]
-            for texts in in_groups(batch.column(1)):
+            done = 0
+            for texts in in_groups(batch.column(1), chars=1_000_000):
+                rows: list[list] = [[] for _ in types]
                 pieces = [encoder.pieces(text) for text in texts]
                 new = set().union(*pieces).difference(ids)
                 for word, found in encoder.encode(list(new)).items():
@@ -216,9 +222,9 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
                         rows[3].append(np.array(all_ids.split(), np.int32))
                 if chars > MEMO_CHARS:
                     ids, tokens, chars = dict(fixed_ids), {s: s for s in fixed_ids}, 0
-                    encoder.forget()
-            types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
-            columns = [pa.array(r, t) for r, t in zip(rows, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns[: len(names) - 1]], names)
+                columns = [pa.array(r, t) for r, t in zip(rows, types, strict=True)]
+                keys = batch.column(0).slice(done, len(texts))
+                yield pa.RecordBatch.from_arrays([keys, *columns[: len(names) - 1]], names)
+                done += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
