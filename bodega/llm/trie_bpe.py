@@ -10,6 +10,7 @@ share is worked out once.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import re
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 
 from bodega.llm.common import id_schema
 
-#: Characters of words whose encodings a task remembers before it starts that memo anew.
+#: Characters of words whose encodings an encoder remembers before it starts that memo anew.
 MEMO_CHARS = 2_000_000
 #: Findings about tokens that an encoder remembers before it starts anew.
 MEMO_FINDINGS = 500_000
@@ -65,6 +66,23 @@ class TrieEncoder:
         )
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.forget()
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        """Keep only the special tokens' written ids and decoded texts."""
+        self.ids = {s: str(i) for s, i in self.special.items()}
+        self.decoded = {s: s for s in self.special}
+        self.chars = 0
+
+    def learn(self, words: set[str]) -> None:
+        """Give each of ``words`` its entry in ``ids`` and ``decoded``."""
+        if self.chars > MEMO_CHARS:
+            self.forget_words()
+        new = words.difference(self.ids)
+        for word, found in self.encode(list(new)).items():
+            self.ids[word] = " ".join(map(str, found))
+            self.decoded[word] = " ".join(map(self.strings.__getitem__, found))
+        self.chars += sum(map(len, new))
 
     def forget(self) -> None:
         """Drop what was worked out so far, to free memory."""
@@ -167,6 +185,12 @@ class TrieEncoder:
         return result
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> TrieEncoder:
+    """One encoder for all tasks that a Python worker runs, with what it has learned."""
+    return TrieEncoder(definition)
+
+
 def in_groups(column: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of a column (null: empty) in groups of about ``chars`` characters."""
     group, size = [], 0
@@ -198,30 +222,22 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
     names = schema.names
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TrieEncoder(definition)
-        fixed_ids = {s: str(i) for s, i in encoder.special.items()}
-        ids, tokens, chars = dict(fixed_ids), {s: s for s in fixed_ids}, 0
+        encoder = shared_encoder(definition)
         types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
         for batch in batches:
             done = 0
             for texts in in_groups(batch.column(1), chars=1_000_000):
                 rows: list[list] = [[] for _ in types]
                 pieces = [encoder.pieces(text) for text in texts]
-                new = set().union(*pieces).difference(ids)
-                for word, found in encoder.encode(list(new)).items():
-                    ids[word] = " ".join(map(str, found))
-                    tokens[word] = " ".join(map(encoder.strings.__getitem__, found))
-                chars += sum(map(len, new))
+                encoder.learn(set().union(*pieces))
                 for words in pieces:
-                    all_ids = " ".join(map(ids.__getitem__, words))
-                    decoded = " ".join(map(tokens.__getitem__, words))
+                    all_ids = " ".join(map(encoder.ids.__getitem__, words))
+                    decoded = " ".join(map(encoder.decoded.__getitem__, words))
                     rows[0].append(all_ids.count(" ") + 1 if all_ids else 0)
                     rows[1].append(hashlib.sha256(all_ids.encode()).hexdigest())
                     rows[2].append(hashlib.sha256(decoded.encode()).hexdigest())
                     if with_ids:
                         rows[3].append(np.array(all_ids.split(), np.int32))
-                if chars > MEMO_CHARS:
-                    ids, tokens, chars = dict(fixed_ids), {s: s for s in fixed_ids}, 0
                 columns = [pa.array(r, t) for r, t in zip(rows, types, strict=True)]
                 keys = batch.column(0).slice(done, len(texts))
                 yield pa.RecordBatch.from_arrays([keys, *columns[: len(names) - 1]], names)
