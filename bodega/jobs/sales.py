@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.aggregate import table_counts
+from bodega.operators.rowid import with_row_id, with_source_position
 from bodega.operators.validate import orphans
 from bodega.plans import olap
 from bodega.plans import sales_reports as sr
@@ -64,8 +65,10 @@ def _signature(spark: SparkSession, root: str) -> str:
 
 
 def _write_sales(spark: SparkSession, root: str, target: str) -> None:
-    """Extract and merge (staged once), write the five dimensions in order,
-    then the fact from the stored dimensions, partitioned by sale year."""
+    """Extract and merge (staged once), write the five dimensions in order, look
+    up every sale's keys in the stored dimensions (staged once), then write the
+    fact, partitioned by sale year, and its rejects from that table. A sale's
+    position in it gives the fact's key, so numbering needs no sort."""
     rows, rejects = _feeds(spark, root)
     merged = src.merge_sources(extract_sales_database(spark, root), rows)
     write_table(merged, f"{target}/_staging/merged")
@@ -88,7 +91,8 @@ def _write_sales(spark: SparkSession, root: str, target: str) -> None:
         written["DimFecha"], written["DimCliente"], written["DimProducto"],
         written["DimLocalizacion"], written["DimCanal"], written["DimCliente_rechazos"],
     )
-    fact, fact_rejects = ss.build_fact(merged, stored)
+    looked_up = full_refresh(spark, [("looked_up", ss.look_up_keys(merged, stored))], f"{target}/_staging")["looked_up"]
+    fact, fact_rejects = ss.split_fact(with_row_id(with_source_position(looked_up)))
     fact = fact.withColumn(FACT_PARTITION, (F.col("FechaId") / 10000).cast("int"))
     full_refresh(
         spark,

@@ -28,8 +28,9 @@ def _write_star(spark: SparkSession, root: str, target: str) -> None:
     """Build every table first, then publish.
 
     The star cleaning is staged; dimensions are built and stored in the
-    staging area, and the fact is built against those stored dimensions (so
-    fact keys are exactly the stored members). Only when every table and
+    staging area, every row's keys are looked up once in those stored dimensions
+    (so fact keys are exactly the stored members), and the fact and its
+    quarantine are both written from the stored result. Only when every table and
     its quarantine exists in staging are the published tables overwritten,
     one by one, each from its staged copy: a stop while building leaves the
     published star as it was, and a stop while publishing is repaired by
@@ -54,7 +55,8 @@ def _write_star(spark: SparkSession, root: str, target: str) -> None:
         built["Dim_Passenger"], built["Dim_Flight"], built["Dim_Route"],
         built["Dim_Payment"], built["Dim_Date"], built["Dim_rechazos"],
     )
-    fact, rejects = bs.build_fact(staged.clean, stored)
+    looked_up = full_refresh(spark, [("looked_up", bs.look_up_keys(staged.clean, stored))], staging)["looked_up"]
+    fact, rejects = bs.split_fact(looked_up)
     built.update(full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], f"{staging}/tables"))
     # Publish: dimensions before the fact.
     order = ["Dim_Passenger", "Dim_Flight", "Dim_Route", "Dim_Payment", "Dim_Date", "Dim_rechazos",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bodega.functions.dates import date_key, month_name
 from bodega.operators.dedupe import keep_first
 from bodega.operators.keys import assign_keys
+from bodega.operators.rowid import ROW_ID
 from bodega.operators.validate import reason_list
 
 TABLES = ("DimFecha", "DimCliente", "DimProducto", "DimLocalizacion", "DimCanal", "FactVentas")
@@ -130,9 +131,10 @@ def build_dimensions(merged: DataFrame) -> SalesDimensions:
     )
 
 
-def build_fact(merged: DataFrame, dims: SalesDimensions) -> tuple[DataFrame, DataFrame]:
-    """(fact, rejects). Dimension natural keys are unique, so each left join
-    adds at most one member per sale and never multiplies rows."""
+def look_up_keys(merged: DataFrame, dims: SalesDimensions) -> DataFrame:
+    """Each merged sale with its dimension keys, its measures and the reasons
+    that keep it out of the fact. Dimension natural keys are unique, so each left
+    join adds at most one member per sale and never multiplies rows."""
     d = dims.dates.select(F.col("FechaId").alias("__fecha"))
     c = dims.customers.select(F.col("ClienteId").alias("__cliente"))
     p = dims.products.select("ProductoId", F.col("ProductoSKU").alias("__sku"))
@@ -152,8 +154,14 @@ def build_fact(merged: DataFrame, dims: SalesDimensions) -> tuple[DataFrame, Dat
         )
         .join(ch, m["channel"] == ch["__canal"], "left")
     )
-    f = f.withColumn(
-        "__reasons",
+    return f.select(
+        "source_ref",
+        F.col("__fecha").alias("FechaId"),
+        F.col("__cliente").alias("ClienteId"),
+        "ProductoId",
+        "LocalizacionId",
+        "CanalId",
+        *[F.col(src).alias(dst) for src, dst in MEASURES],
         reason_list(
             [
                 (F.col("customer_id").isNotNull() & F.col("__cliente").isNull(), "no_customer"),
@@ -162,19 +170,20 @@ def build_fact(merged: DataFrame, dims: SalesDimensions) -> tuple[DataFrame, Dat
                 (F.col("channel").isNotNull() & F.col("CanalId").isNull(), "no_channel"),
                 (F.col("sale_date").isNotNull() & F.col("__fecha").isNull(), "no_date"),
             ]
-        ),
+        ).alias("reasons"),
     )
-    ok = F.size("__reasons") == 0
-    loaded = f.where(ok)
-    fact = assign_keys(loaded, "TransaccionId", ["source_ref"]).select(
-        "TransaccionId",
-        "source_ref",
-        F.col("__fecha").alias("FechaId"),
-        F.col("__cliente").alias("ClienteId"),
-        "ProductoId",
-        "LocalizacionId",
-        "CanalId",
-        *[F.col(src).alias(dst) for src, dst in MEASURES],
+
+
+def split_fact(looked_up: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fact, rejects) of looked-up sales, whose ``row_id`` becomes the fact's key."""
+    ok = F.size("reasons") == 0
+    fact = looked_up.where(ok).withColumnRenamed(ROW_ID, "TransaccionId").select(
+        "TransaccionId", "source_ref", "FechaId", "ClienteId", "ProductoId", "LocalizacionId", "CanalId",
+        *[measure for _, measure in MEASURES],
     )
-    rejects = f.where(~ok).select("source_ref", F.col("__reasons").alias("reasons"))
-    return fact, rejects
+    return fact, looked_up.where(~ok).select("source_ref", "reasons")
+
+
+def build_fact(merged: DataFrame, dims: SalesDimensions) -> tuple[DataFrame, DataFrame]:
+    """(fact, rejects) in one plan, for sales that are not stored in between."""
+    return split_fact(assign_keys(look_up_keys(merged, dims), ROW_ID, ["source_ref"]))

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from bodega.jobs import sales
 from bodega.plans import olap
 from bodega.plans import sales_reports as sr
 from bodega.plans import sales_sources as src
@@ -128,3 +129,10 @@ def test_cube_query_and_model_hierarchies(spark):
     assert d1[("All", "All")] == 2
     model = olap.sales_date_rollup(star, olap.DATE_LEVELS_MODEL).collect()
     assert {r.level for r in model} == {0, 1, 2, 3, 4, 5, 6}
+
+
+def test_stored_fact_has_one_key_for_each_sale(spark, data_root):
+    fact = sales.sales_star(spark, data_root).fact
+    keys = [row.TransaccionId for row in fact.select("TransaccionId").collect()]
+    assert min(keys) > 0 and len(set(keys)) == len(keys)
+    assert len(keys) + sales.sales_fact_rejects(spark, data_root).count() == sales.merge_sales_sources(spark, data_root).count()
