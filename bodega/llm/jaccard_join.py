@@ -30,7 +30,9 @@ from bodega.llm.components import components
 from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 
 #: N-grams of all sets in one block of a candidate cluster.
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 1_000_000
+#: Entries of the inverted index that are read at a time.
+INDEX_ROWS = 1_000_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
 
@@ -109,10 +111,21 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     by_size = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in by_size])
     sides = None if side is None else side[by_size]
-    members, tokens = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)
     begins = np.append(0, np.cumsum(sizes))
-    # The inverted index: for every member, the sets that hold it by size.
-    index = np.sort(tokens * n + np.repeat(np.arange(n), sizes))
+    hashes = np.concatenate([sets[i] for i in by_size])
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    rank = np.zeros(len(hashes), np.int32)
+    np.cumsum(hashes[1:] != hashes[:-1], out=rank[1:])
+    del hashes
+    tokens = np.empty_like(rank)
+    tokens[order] = rank
+    # The inverted index: for every member, the sets that hold it by size. A set
+    # comes before the larger ones in ``order``, so this is sorted.
+    index = np.repeat(np.arange(n, dtype=np.int32), sizes)[order].astype(np.int64)
+    del order
+    index += rank.astype(np.int64) * n
+    del rank
     own = [tokens[begins[i] : begins[i + 1]] for i in range(n)]
 
     component, links = np.arange(n), np.zeros(n, np.int64)
@@ -122,8 +135,14 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
 
     def count(which: np.ndarray) -> np.ndarray:
         """How many of the members each set from low to high holds; other blocks are skipped."""
-        rows = _index_rows(np.searchsorted(index, which * n + low), np.searchsorted(index, which * n + high))
-        return np.bincount(index[rows] % n, minlength=n)
+        total = np.zeros(n, np.int64)
+        first = which.astype(np.int64) * n
+        step = 1 + INDEX_ROWS // (high - low)  # high - low sets at most hold a member
+        for begin in range(0, len(first), step):
+            part = first[begin : begin + step]
+            rows = _index_rows(np.searchsorted(index, part + low), np.searchsorted(index, part + high))
+            total += np.bincount(index[rows] % n, minlength=n)
+        return total
 
     # Sets that share their first hashes are likely similar: visit them in a row.
     for i in sorted(range(n), key=lambda i: own[i][:8].tolist()):
@@ -239,12 +258,10 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     )
 
     def link(group: pa.Table) -> pa.Table:
-        text = group.column("text").combine_chunks()
-        text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
         side, i, j = None, group.column("i")[0].as_py(), group.column("j")[0].as_py()
         if i != j:
             side = np.array([b == j for b in group.column("block").to_pylist()]).astype(np.int64)
-        sets = list(_document_sets(text, n))
+        sets = [s for text in group.column("text").chunks for s in _document_sets(text, n)]
         keys = np.array([_set_key(s) for s in sets])
         component, links = link_sets(sets, percent, side)
         return pa.table({"node": keys, "other": keys[component], "n_links": links})
