@@ -10,7 +10,6 @@ share is worked out once.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import re
@@ -50,6 +49,10 @@ class TrieEncoder:
         self.strings = {i: s for s, i in self.vocab.items()}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.ranks = {(self.vocab[a], self.vocab[b]): (r, self.vocab[a + b]) for r, (a, b) in enumerate(pairs)}
+        formed = {token: r for r, token in self.ranks.values()}
+        if len(formed) < len(self.ranks) or any(r < formed.get(t, -1) for pair, (r, _) in self.ranks.items() for t in pair):
+            raise ValueError("merges must be listed in the order in which their parts arise")
+        self.edges: dict[int, tuple[list[tuple[int, float]], list[tuple[int, float]]] | None] = {}
         bodies = {i: s.removesuffix(self.end) or s for s, i in self.vocab.items()}
         self.lengths = {i: len(s) for i, s in bodies.items()}
         self.beginnings = {s[:n] for s in bodies.values() for n in range(1, len(s) + 1)}
@@ -107,18 +110,6 @@ class TrieEncoder:
             return self.words.findall(self.normalizer.normalize_str(text))
         return self.words.findall(text.lower())  # Latin-1 text is composed already
 
-    def _merged(self, symbols: list[int]) -> list[int]:
-        """Apply merges, lowest rank first, leftmost first."""
-        while len(symbols) > 1:
-            best = min(
-                (found + (i,) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := self.ranks.get(pair))),
-                default=None,
-            )
-            if best is None:
-                break
-            symbols[best[2] : best[2] + 2] = [best[1]]
-        return symbols
-
     def _symbols(self, token: int) -> list[int]:
         text = self.strings[token]
         body = text.removesuffix(self.end) if len(text) > len(self.end) else text
@@ -127,10 +118,57 @@ class TrieEncoder:
             symbols[-1] = self.vocab[body[-1] + self.end]
         return symbols
 
+    def _edges(self, token: int) -> tuple[list[tuple[int, float]], list[tuple[int, float]]] | None:
+        """The symbols that are first, and last, while a token is merged from its
+        characters, each with the rank of the merge that ends its time there.
+
+        None if merging its characters gives something else.
+        """
+        symbols, first, last = self._symbols(token), [], []
+        while len(symbols) > 1:
+            # The lowest rank merges first, leftmost first.
+            best = min(
+                (found + (i,) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := self.ranks.get(pair))),
+                default=None,
+            )
+            if best is None:
+                return None
+            rank, merged, i = best
+            if i == 0:
+                first.append((symbols[0], rank))
+            if i == len(symbols) - 2:
+                last.append((symbols[-1], rank))
+            symbols[i : i + 2] = [merged]
+        never = float("inf")
+        return ([*first, (token, never)], [*last, (token, never)]) if symbols == [token] else None
+
     def _stay_apart(self, before: int, token: int) -> bool:
-        """Whether merging leaves ``before`` and ``token`` as they are (before -1: the word's start)."""
-        first = [] if before < 0 else self._symbols(before)
-        return self._merged(first + self._symbols(token)) == ([token] if before < 0 else [before, token])
+        """Whether merging leaves ``before`` and ``token`` as they are (before -1: the word's start).
+
+        Merges happen in the order of their ranks, so the two stay apart if no
+        pair of symbols that ever meet between them merges before one of the
+        symbols is used up on its own side.
+        """
+        for t in (before, token):
+            if t >= 0 and t not in self.edges:
+                self.edges[t] = self._edges(t)
+        if self.edges[token] is None or before < 0:
+            return self.edges[token] is not None
+        if self.edges[before] is None:
+            return False
+        left, right = self.edges[before][1], self.edges[token][0]
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            found = self.ranks.get((a, b))
+            if found and found[0] < a_ends and found[0] <= b_ends:
+                return False
+            if i == len(left) - 1 and j == len(right) - 1:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _step(self, text: str) -> tuple[str, list[tuple[int, int]], list[tuple[int, int]]]:
         """What can end with ``text``: its longest end that begins a vocabulary
@@ -185,12 +223,6 @@ class TrieEncoder:
         return result
 
 
-@functools.lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> TrieEncoder:
-    """One encoder for all tasks that a Python worker runs, with what it has learned."""
-    return TrieEncoder(definition)
-
-
 def in_groups(column: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of a column (null: empty) in groups of about ``chars`` characters."""
     group, size = [], 0
@@ -222,7 +254,7 @@ def encode_documents(docs: DataFrame, definition: str, with_ids: bool = False) -
     names = schema.names
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition)
+        encoder = TrieEncoder(definition)
         types = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())]
         for batch in batches:
             done = 0
