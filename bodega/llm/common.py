@@ -40,21 +40,31 @@ def id_schema(docs: DataFrame, columns: str) -> StructType:
     return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
 
 
-def may_contain(keys: DataFrame, column: str) -> Callable[[str], Column]:
-    """Test for a long column that is true for all ``keys`` and few other values.
+def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Callable[[np.ndarray], np.ndarray]:
+    """Test for an array of longs that is true for all ``keys`` and few other values.
 
     The filter has a fixed size, whatever the number of keys.
     """
-    bit = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1  # buckets of bits count from 1
+    bit = F.pmod(F.col(column), F.lit(bits)) + 1  # buckets of bits count from 1
     pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
-    packed = np.zeros(FILTER_BITS // 8, np.uint8)
+    packed = np.zeros(bits // 8, np.uint8)
     for bucket, piece in pieces.collect():
         packed[(bucket - 1) * len(piece) : bucket * len(piece)] = np.frombuffer(piece, np.uint8)
 
+    def test(values: np.ndarray) -> np.ndarray:
+        place = values % bits
+        return (packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    return test
+
+
+def may_contain(keys: DataFrame, column: str) -> Callable[[str], Column]:
+    """The test of ``key_filter`` for a long column."""
+    found = key_filter(keys, column)
+
     def test(values: pa.Array) -> pa.Array:
-        place = values.to_numpy(zero_copy_only=False) % FILTER_BITS
-        return pa.array((packed[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool))
+        return pa.array(found(values.to_numpy(zero_copy_only=False)))
 
     return F.arrow_udf(test, "boolean")

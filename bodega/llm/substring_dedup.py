@@ -1,10 +1,10 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A gear rolling hash over the words cuts every text where the last few words
-say so, not at fixed places. After an insertion the cuts fall back into step
-within a few words, so a passage yields the same chunks wherever it stands.
-Chunks are compared by digest; neighbouring chunks that other documents hold
-too make up a repeated passage.
+A gear rolling hash over the words cuts every text where the next few words say
+so, not at fixed places, so a passage is cut at the same words wherever it
+stands. From each cut a run of words is compared by digest. The cuts are so
+close that every window of the wanted length holds such a run; only windows
+whose run stands in several documents are then compared as a whole.
 """
 
 from __future__ import annotations
@@ -16,91 +16,100 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.common import id_schema
-from bodega.llm.words import WHITESPACE_WORDS, mix, word_slices
+from bodega.llm.common import id_schema, key_filter
+from bodega.llm.words import WHITESPACE_WORDS, WordSlice, mix, run_hashes, word_slices
 
 #: Words on which a cut depends.
 GEAR_WORDS = 3
+#: Bits of the filter that holds the repeated runs.
+RUN_FILTER_BITS = 1 << 27
 
 
-def cut_points(words: np.ndarray, mean: int, longest: int) -> np.ndarray:
-    """Starts of a text's chunks, and its end; ``words`` are its word hashes."""
-    # Each word shifts the hash by one bit and adds its gear value; of the top
-    # bits that decide, older words fall out after a few steps.
-    gear = np.zeros(len(words), np.uint64)
-    for age in range(min(GEAR_WORDS, len(words))):
-        gear[age:] += words[: len(words) - age] << np.uint64(age)
-    cut = np.flatnonzero(mix(gear) < np.uint64((1 << 64) // mean)) + 1
-    cuts = np.unique(np.concatenate(([0], cut, [len(words)])))
-    gaps = np.diff(cuts)
-    if len(gaps) and gaps.max() > longest:
-        cuts = np.concatenate([np.arange(a, b, longest) for a, b in zip(cuts[:-1], cuts[1:], strict=True)] + [cuts[-1:]])
-    return cuts
+def windows_and_cuts(words: WordSlice, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all windows of ``size`` words, and the cut that each window holds.
+
+    That is the place with the smallest gear hash among the window's first
+    ``reach`` words, so equal windows are cut at the same word.
+    """
+    count = len(words.hashes)
+    gear = np.zeros(count, np.uint64)
+    for k in range(min(GEAR_WORDS, size - reach + 1, count)):
+        gear[: count - k] += words.hashes[k:] << np.uint64(k)
+    # The place in the lower half makes the first of equal hashes the smallest.
+    least = (mix(gear) >> np.uint64(32) << np.uint64(32)) | np.arange(count, dtype=np.uint64)
+    covered = 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    starts = np.flatnonzero(np.arange(count) + size <= ends)
+    return starts, (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50, mean: int = 4, longest: int = 16) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """(doc_id, first_word, n_words, first_doc_id) for each repeated passage.
 
-    A passage is a stretch of a text (doc_id, text) whose chunks all stand in
-    other documents too; n_words counts its whole chunks. Up to a few words at
-    either end belong to chunks that differ, so passages are reported from
-    ``min_words`` less five mean chunks on. first_doc_id is the smallest id of
-    a document that holds part of the passage: where it equals doc_id, this is
-    the copy to keep. Words are separated by ASCII white space and compared
-    without A-Z case. Documents without an id, text or words have no passages;
-    rows that repeat an id are one document; other columns are ignored.
+    A passage is a longest stretch of a text (doc_id, text) of which every
+    window of ``min_words`` words stands in another document too and has the
+    same first holder, first_doc_id: the smallest id of a document with that
+    window. Where it equals doc_id, this is the copy to keep. Passages with
+    different first holders can overlap. Words are separated by ASCII white
+    space and compared without A-Z case. Documents without an id or with fewer
+    words have no passages; rows that repeat an id are one document, and the
+    passages of each of its different texts are reported; other columns are
+    ignored.
     """
+    reach = max(1, min_words // 3)
+    run = min_words - reach + 1
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column(1), WHITESPACE_WORDS):
-                total = np.append(np.uint64(0), np.cumsum(mix(words.hashes)))
-                digests, places, rows = [], [], []
-                for i in range(words.n_docs):
-                    own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-                    if len(own) == 0:
-                        continue
-                    cuts = cut_points(own, mean, longest)
-                    # Words count with their place in the chunk, so order matters.
-                    at = np.arange(len(own)) - np.repeat(cuts[:-1], np.diff(cuts))
-                    digests.append(np.add.reduceat(mix(own + mix(at.astype(np.uint64))), cuts[:-1]))
-                    places.append(cuts[:-1] * 256 + np.diff(cuts))
-                    rows.append(np.full(len(cuts) - 1, words.first + i))
-                if digests:
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array(np.concatenate(rows))),
-                            pa.array(mix(np.concatenate(digests)).view(np.int64)),
-                            pa.array(np.concatenate(places)),
-                        ],
-                        ["doc_id", "digest", "place"],
-                    )
-
-    chunks = docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        chunk, id_schema(docs, "digest long, place long")
-    )
-    # place holds the first word and, in its last byte, the number of words.
+                cuts = np.unique(windows_and_cuts(words, min_words, reach)[1])
+                rows = words.first + np.searchsorted(words.bounds, cuts, side="right") - 1
+                digests = run_hashes(words.hashes, cuts, cuts + run).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(digests)], ["doc_id", "run"])
+
+    known = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
+    runs = known.mapInArrow(to_runs, id_schema(docs, "run long"))
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
+    may_repeat = key_filter(shared, "run", RUN_FILTER_BITS)
+
+    def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column(1), WHITESPACE_WORDS):
+                starts, cuts = windows_and_cuts(words, min_words, reach)
+                starts = starts[may_repeat(run_hashes(words.hashes, cuts, cuts + run).view(np.int64))]
+                doc = np.searchsorted(words.bounds, starts, side="right") - 1
+                texts = run_hashes(words.hashes, words.bounds[:-1], words.bounds[1:]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(words.first + doc)),
+                        pa.array(texts[doc]),
+                        pa.array(run_hashes(words.hashes, starts, starts + min_words).view(np.int64)),
+                        pa.array(starts - words.bounds[doc]),
+                    ],
+                    ["doc_id", "text_key", "digest", "start"],
+                )
+
+    windows = known.mapInArrow(to_windows, id_schema(docs, "text_key long, digest long, start long"))
     repeated = (
-        chunks.withColumns(
+        windows.withColumns(
             {
                 "first_doc_id": F.expr("min(doc_id) OVER (PARTITION BY digest)"),
                 "last_doc_id": F.expr("max(doc_id) OVER (PARTITION BY digest)"),
             }
         )
         .filter("first_doc_id <> last_doc_id")
-        .select("doc_id", "first_doc_id", F.expr("place DIV 256").alias("first_word"), F.expr("place % 256").alias("n_words"))
-        .distinct()
+        .select("doc_id", "text_key", "first_doc_id", "start")
     )
-    # Chunks in a row share the difference between their start and the words so far.
-    stretch = F.expr("first_word - sum(n_words) OVER (PARTITION BY doc_id ORDER BY first_word) + n_words")
+    # Windows in a row share the difference between their start and their rank;
+    # rows that repeat a text share the rank.
+    stretch = F.expr("start - dense_rank() OVER (PARTITION BY doc_id, text_key, first_doc_id ORDER BY start)")
     return (
         repeated.withColumn("stretch", stretch)
-        .groupBy("doc_id", "stretch")
-        .agg(
-            F.min("first_word").alias("first_word"),
-            F.sum("n_words").alias("n_words"),
-            F.min("first_doc_id").alias("first_doc_id"),
-        )
-        .filter(F.col("n_words") >= min_words - 5 * mean)
+        .groupBy("doc_id", "text_key", "first_doc_id", "stretch")
+        .agg(F.min("start").alias("first_word"), (F.max("start") - F.min("start") + min_words).alias("n_words"))
         .select("doc_id", "first_word", "n_words", "first_doc_id")
     )

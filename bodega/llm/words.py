@@ -117,6 +117,13 @@ def word_slices(column: pa.Array, table: np.ndarray) -> Iterator[WordSlice]:
         first = last
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run of words starts[i] .. ends[i]; equal runs have equal hashes everywhere."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers_of(_BASE, len(words)), out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers_of(_INVERSE, len(words) + 1)[starts])
+
+
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hashes of all runs of n consecutive words (fewer words, but not none: of the whole run)."""
     if len(words) == 0:

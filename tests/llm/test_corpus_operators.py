@@ -1,6 +1,7 @@
 """Every corpus operator against its plain definition on a small made-up corpus."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_counts, trie_bpe, url_filter
-from tests.llm.corpus import BLANK_WORDS, PLAIN_WORDS, frame, lower, sha, texts
+from tests.llm.corpus import BLANK_WORDS, PLAIN_WORDS, frame, lower, sentence, sha, texts
 
 
 def tokenizer(name):
@@ -71,6 +72,24 @@ def test_url_verdicts(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0), "block").collect()} == {"block"}
 
 
+def plain_passages(rows, size=50):
+    where, found = {}, set()
+    split = {(i, t): BLANK_WORDS.findall(lower(t)) for i, t in rows if i is not None}
+    for (i, _), words in split.items():
+        for k in range(len(words) - size + 1):
+            where.setdefault(tuple(words[k : k + size]), set()).add(i)
+    for (i, _), words in split.items():
+        holders = [where[tuple(words[k : k + size])] for k in range(len(words) - size + 1)]
+        first = [min(ids) if len(ids) > 1 else None for ids in holders] + [None]
+        begin = 0
+        for k in range(1, len(first)):
+            if first[k] != first[begin]:
+                if first[begin] is not None:
+                    found.add((i, begin, k - begin + size - 1, first[begin]))
+                begin = k
+    return found
+
+
 def test_repeated_passages(spark):
     rows = texts()
     where = {}
@@ -79,14 +98,29 @@ def test_repeated_passages(spark):
         for k in range(len(words) - 49):
             where.setdefault(tuple(words[k : k + 50]), set()).add(i)
     repeated = set().union(*(ids for ids in where.values() if len(ids - {None}) > 1)) - {None}
-    got = substring_dedup.repeated_passages(frame(spark)).collect()
+    result = substring_dedup.repeated_passages(frame(spark))
+    got = result.collect()
     assert repeated <= {r.doc_id for r in got}
     # Plain documents that share only a short line are left alone.
     assert not {r.doc_id for r in got} & set(range(3, 60))
     assert all(r.first_doc_id <= r.doc_id for r in got)
+    assert rows_of(result, "doc_id", "first_word", "n_words", "first_doc_id") == Counter(plain_passages(rows))
     assert substring_dedup.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_one_copy_of_a_passage_is_kept(spark):
+    """Also where unrelated documents with smaller ids hold short pieces of it."""
+    rng = random.Random(7)
+    passages = [sentence(rng, 60 + 5 * k).split() for k in range(8)]
+    pieces = [" ".join(p[k : k + 12]) for p in passages for k in range(0, len(p), 12)]
+    rows = [(i, f"{sentence(rng, 9)} {piece} {sentence(rng, 9)}") for i, piece in enumerate(pieces)]
+    rows += [(1000 + 10 * k + c, f"{sentence(rng, 20)} {' '.join(p)} {sentence(rng, 20)}") for k, p in enumerate(passages) for c in range(3)]
+    got = substring_dedup.repeated_passages(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.first_doc_id, r.n_words) for r in got) == Counter(
+        (1000 + 10 * k + c, 1000 + 10 * k, len(p)) for k, p in enumerate(passages) for c in range(3)
+    )
+
+
 def plain_groups(rows, n, percent):
     sets, links = [], {}
     for _, t in rows:
