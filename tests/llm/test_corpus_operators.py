@@ -121,6 +121,13 @@ def test_one_copy_of_a_passage_is_kept(spark):
     )
 
 
+def test_pieces_from_different_documents_are_no_passage(spark):
+    rng = random.Random(8)
+    pieces = [sentence(rng, 20) for _ in range(6)]
+    rows = [(i, f"{sentence(rng, 40)} {piece} {sentence(rng, 40)}") for i, piece in enumerate(pieces)]
+    assert substring_dedup.repeated_passages(frame(spark, [*rows, (900, " ".join(pieces))])).count() == 0
+
+
 def plain_groups(rows, n, percent):
     sets, links = [], {}
     for _, t in rows:
