@@ -4,8 +4,9 @@ The index is split by documents, like that of a distributed search engine:
 every task stores the postings (term, position) of its own texts and answers
 all test windows from them, so no text is shuffled. A first pass counts how
 often each test term occurs in the whole corpus. A window is then looked up by
-its rarest term; the posting, shifted by the term's offset, gives the place
-where the window would start, and the other terms must stand at their offsets.
+its rarest terms, one more than may be changed; the posting, shifted by the
+term's offset, gives the place where the window would start, and the other
+terms must stand at their offsets.
 """
 
 from __future__ import annotations
@@ -87,10 +88,14 @@ class Searcher:
         # Short windows must match exactly.
         self.slack = np.where(windows.lengths == windows.terms.shape[1], near, 0)
         rarity = np.where(windows.terms >= 0, counts[windows.terms], np.iinfo(np.int64).max)
-        self.offset = rarity.argmin(axis=1)
-        anchor = windows.terms[np.arange(len(self.offset)), self.offset]
-        self.order = np.argsort(anchor, kind="stable")
-        self.lists = np.searchsorted(anchor[self.order], np.arange(len(windows.vocabulary) + 1))
+        self.rarest = rarity.argsort(axis=1, kind="stable").astype(np.int32)
+        # One place more than words may change: one of them is always unchanged.
+        window, rank = np.nonzero(np.arange(windows.terms.shape[1]) <= self.slack[:, None])
+        offset = self.rarest[window, rank]
+        anchor = windows.terms[window, offset]
+        order = np.argsort(anchor, kind="stable")
+        self.window, self.offset = window[order], offset[order]
+        self.lists = np.searchsorted(anchor[order], np.arange(len(windows.vocabulary) + 1))
 
     def find(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(window, start, whether exact) of every match; documents lie between ``bounds``."""
@@ -105,16 +110,18 @@ class Searcher:
             at, n = places[done:stop], sizes[done:stop]
             done = stop
             rows = np.repeat(self.lists[terms[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            window = self.order[rows]
+            window = self.window[rows]
             at = np.repeat(at, n)
-            start = at - self.offset[window]
+            start = at - self.offset[rows]
             doc = np.searchsorted(bounds, at, side="right") - 1
             inside = (start >= bounds[doc]) & (start + w.lengths[window] <= bounds[doc + 1])
             window, start = window[inside], start[inside]
             same = np.zeros(len(window), np.int64)
             for k in range(w.terms.shape[1]):
-                there = terms[np.minimum(start + k, len(terms) - 1)]
-                same += there == w.terms[window, k]
+                # Rare words first: they tell most places apart.
+                offset = self.rarest[window, k]
+                there = terms[np.minimum(start + offset, len(terms) - 1)]
+                same += there == w.terms[window, offset]
                 # Places with too many other words are given up early.
                 hope = same + self.slack[window] >= np.minimum(k + 1, w.lengths[window])
                 window, start, same = window[hope], start[hope], same[hope]
@@ -122,7 +129,10 @@ class Searcher:
         if not found:
             none = np.zeros(0, np.int64)
             return none, none, none.astype(bool)
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+        window, start, exact = map(np.concatenate, zip(*found, strict=True))
+        # A match is found at each of its window's places that are unchanged.
+        once = np.unique(window * len(terms) + start, return_index=True)[1]
+        return window[once], start[once], exact[once]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, near: int = 2) -> DataFrame:
@@ -135,7 +145,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, ne
     n_items, items_sha256 (of the item ids with an occurrence, sorted as
     strings, comma-joined), contaminated (n_hit > 0 and at least a twentieth of
     the words), items (those ids) and near_items (ids of items with a window
-    that occurs with up to ``near`` words changed, its rarest word unchanged).
+    that occurs with one to ``near`` words changed).
 
     Null texts have no words, and items without an id or words are not searched.
     Repeated rows stay repeated; other columns are ignored.

@@ -221,10 +221,17 @@ def test_contamination(spark, monkeypatch, pass_words):
 def test_near_contamination(spark):
     words = [f"w{i}" for i in range(13)]
     changed = [*words[:5], "other", *words[6:]]
-    # The changed word must not be the rarest one: that is where windows are looked up.
-    docs = frame(spark, [(1, " ".join(changed)), (2, " ".join(words[:9])), (3, "w5 w5 w5")])
+    docs = frame(spark, [(1, " ".join(changed)), (2, " ".join(words[:9]))])
     got = decontaminate.find_contamination(docs, spark.createDataFrame([(8, " ".join(words))], "item_id long, text string"))
-    assert {r.doc_id: (r.n_hit, r.near_items) for r in got.collect()} == {1: (0, ["8"]), 2: (0, []), 3: (0, [])}
+    assert {r.doc_id: (r.n_hit, r.near_items) for r in got.collect()} == {1: (0, ["8"]), 2: (0, [])}
+
+
+def test_any_two_words_of_a_near_copy_may_change(spark):
+    words = [f"w{i}" for i in range(13)]
+    rows = [(100 * a + b, " ".join("other" if k in (a, b) else w for k, w in enumerate(words))) for a in range(13) for b in range(a + 1)]
+    rows.append((9999, " ".join(["other"] * 3 + words[3:])))
+    got = decontaminate.find_contamination(frame(spark, rows), spark.createDataFrame([(8, " ".join(words))], "item_id long, text string"))
+    assert {r.doc_id for r in got.collect() if r.near_items == ["8"]} == {i for i, _ in rows} - {9999}
 
 
 def test_quality_on_held_out_documents(spark):
