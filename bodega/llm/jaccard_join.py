@@ -173,7 +173,12 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
 
 
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text)."""
+    return join_texts(docs, n, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def join_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id, component_text, n_links) for each row of ``docs`` (doc_id, text).
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased.
     A document's set holds its distinct n-grams; with fewer than n words, the
@@ -183,7 +188,9 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets (distinct texts, not their copies) that the document's set links with.
     A document without words, or with a null text, has an empty set, links with
     nothing and keeps its own id. Repeated rows stay repeated; null ids take
-    part, but never name a component. Other columns are ignored.
+    part, but never name a component. Other columns are ignored. text_key is the
+    text's xxhash64, and component_text that of the text that component_id stands
+    for, because different texts can have the same id.
     """
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,19 +278,24 @@ def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     joined = components(linked.select("node", "other")).withColumnRenamed("node", "set_key")
 
     # A component is named by the smallest document id of all its sets.
-    smallest = sets.groupBy("set_key").agg(F.min("doc_id").alias("smallest"))
+    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    smallest = sets.groupBy("set_key").agg(F.min(name).alias("smallest"))
     whole = smallest.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    names = whole.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    names = whole.groupBy("component").agg(F.min("smallest").alias("name"))
     named = cut_lineage(
-        whole.join(names, "component").join(found, "set_key", "left").select("set_key", "component_id", "n_links")
+        whole.join(names, "component").join(found, "set_key", "left").select(
+            "set_key", F.col("name.doc_id").alias("component_id"), F.col("name.text_key").alias("component_text"), "n_links"
+        )
     )
     return (
-        sets.select("doc_id", "n_shingles", "set_key")
+        sets.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(named.filter("set_key IS NOT NULL").repartition("set_key", "component_id"), "set_key", "left")
         .select(
             "doc_id",
+            "text_key",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("component_text", "text_key").alias("component_text"),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         )
     )

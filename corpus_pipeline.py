@@ -39,27 +39,31 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one stays; documents without an id all stay.
+    Different texts with the same id are different documents. Of rows that
+    repeat both id and text one stays; documents without an id all stay.
     """
-    groups = jaccard_join.join_documents(docs, n=5, percent=80)
-    # Most documents are alone in their group: only ids that go, or that repeat,
+    groups = jaccard_join.join_texts(docs, n=5, percent=80)
+    # Most documents are alone in their group: only those that go, or that repeat,
     # are looked at, and the other documents are not shuffled.
+    goes = (F.col("doc_id") != F.col("component_id")) | (F.col("text_key") != F.col("component_text"))
     doubtful = cut_lineage(
         groups.filter("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n"), F.min("component_id").alias("component_id"))
-        .filter("n > 1 OR doc_id <> component_id")
-        .select("doc_id", F.xxhash64("doc_id").alias("key"), (F.col("doc_id") != F.col("component_id")).alias("goes"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.count("*").alias("n"), F.max(goes).alias("goes"))
+        .filter("n > 1 OR goes")
+        .select("doc_id", "text_key", F.xxhash64("doc_id", "text_key").alias("key"), "goes")
     )
     maybe = may_contain(doubtful, "key")("key")
-    rows = docs.select("doc_id", F.xxhash64("doc_id").alias("key"), F.struct("*").alias("row")).withColumn(
-        "maybe", F.col("doc_id").isNotNull() & maybe
+    rows = (
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+        .withColumn("key", F.xxhash64("doc_id", "text_key"))
+        .withColumn("maybe", F.col("doc_id").isNotNull() & maybe)
     )
     looked_at = (
         rows.filter("maybe")
-        .join(doubtful.select("doc_id", "goes"), "doc_id", "left")
+        .join(doubtful.select("doc_id", "text_key", "goes"), ["doc_id", "text_key"], "left")
         .filter("goes IS NOT TRUE")
-        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text))"))
+        .withColumn("copy", F.expr("row_number() OVER (PARTITION BY doc_id, text_key ORDER BY key)"))
         .filter("copy = 1")
     )
     return rows.filter("NOT maybe").select("row").union(looked_at.select("row")).select("row.*")

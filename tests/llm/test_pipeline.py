@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_similar, run
 from tests.llm.corpus import frame, texts
 
 
@@ -29,3 +29,11 @@ def test_every_stage_takes_effect(spark, scratch_dir):
     assert {60, 61, 62} & kept[2] == {60} and not {85, 86} & kept[2]
     assert kept[2] - kept[3] == {30}
     assert run(spark, scratch_dir).count() == docs.count()
+
+
+def test_texts_that_share_an_id_are_different_documents(spark, scratch_dir):
+    plain = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    near = plain[0] + " more"
+    rows = [(1, plain[0]), (5, near), (5, plain[1]), (7, plain[2]), (7, plain[3]), (7, plain[3]), (8, plain[3]), (9, None), (9, None)]
+    kept = keep_one_of_similar(spark, frame(spark, rows), scratch_dir).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, plain[0]), (5, plain[1]), (7, plain[2]), (7, plain[3]), (9, "")]
