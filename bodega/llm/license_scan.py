@@ -1,10 +1,11 @@
 """Licence detection by a positional index of rare licence words.
 
 Licence phrases and notices are indexed once: their words get an inverse
-document frequency over the notices, and each notice is filed under its rarest
-word with the word's position. A text is looked up at the places of those rare
-words only; there the other rare words must stand at the same relative
-positions, and the notice's mandatory phrase must follow word by word.
+document frequency over the notices, and each notice is filed under the rarest
+word of its key phrase with the word's position. A text is looked up at the
+places of those words only; there the key phrase must stand word by word, and
+enough of the whole notice's rare words at their relative positions. So a notice
+is also found where some of its words differ.
 The index is small and fixed, so it travels inside the query plan and a scan
 reads the texts once without any shuffle.
 """
@@ -26,11 +27,22 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice: all its words, and the phrase in it that must match exactly."""
+    """A licence notice: all its words, and what must match in it.
+
+    The key phrase and, after it, the version must match exactly. Of the notice's
+    other rare words the share ``enough`` must stand in place: none where phrase
+    and version name the licence by themselves.
+    """
 
     label: str
     words: str
     phrase: str
+    version: str = ""
+    enough: float = 0.0
+
+
+#: Start of the GPL's standard header; the version follows.
+GPL_HEADER = "under the terms of the gnu general public license as published by the free software foundation"
 
 
 #: Common notices, lower case, words only.
@@ -45,38 +57,60 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Notice("apache-2", "licensed under the apache license 2 0", "apache license 2 0"),
+    Notice("lgpl", "under the terms of the gnu library general public license", "gnu library general public license"),
+    Notice("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    Notice("bsd", "licensed under the bsd 2 clause license", "bsd 2 clause"),
+    Notice("bsd", "licensed under the bsd 3 clause license", "bsd 3 clause"),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    *(
+        notice
+        for v in "23"
+        for notice in (
+            Notice(f"gpl-{v}", f"{GPL_HEADER} either version {v} of the license", "gnu general public license", f"version {v}", 0.5),
+            Notice(f"gpl-{v}", f"{GPL_HEADER} version {v} of the license", "gnu general public license", f"version {v}", 0.5),
+            Notice(f"gpl-{v}", f"licensed under the gnu general public license v{v} 0", f"gnu general public license v{v}"),
+        )
+    ),
 )
 
 
 @dataclass(frozen=True)
 class Entry:
-    """One index entry: rare words by offset from the start, rarest first."""
+    """One index entry; words stand with their offsets from the start.
+
+    All ``required`` words must be in place (the text is looked up at the first),
+    and at least ``least`` of the ``rare`` ones.
+    """
 
     label: str
-    rare: tuple[tuple[str, int], ...]
-    phrase: tuple[str, ...]
-    phrase_at: int
+    required: tuple[tuple[str, int], ...]
+    rare: tuple[tuple[str, int], ...] = ()
+    least: int = 0
     base: bool = field(default=False)
 
 
-def build_index(phrases: Mapping[str, str], notices: Sequence[Notice] = NOTICES, rare_words: int = 3) -> list[Entry]:
+def build_index(phrases: Mapping[str, str], notices: Sequence[Notice] = NOTICES, rare_words: int = 6) -> list[Entry]:
     """Index entries of exact ``phrases`` (phrase -> label) and of ``notices``."""
     texts = [p.split() for p in phrases] + [n.words.split() for n in notices]
     known = {w for words in texts for w in words}
     idf = {w: math.log(len(texts) / sum(w in words for words in texts)) for w in known}
 
-    def rarest(words: list[str]) -> tuple[tuple[str, int], ...]:
-        first = {w: i for i, w in reversed(list(enumerate(words)))}
-        return tuple(sorted(first.items(), key=lambda x: (-idf[x[0]], -len(x[0]), x[1]))[:rare_words])
+    def rarest(places: list[tuple[str, int]]) -> tuple[tuple[str, int], ...]:
+        return tuple(sorted(places, key=lambda x: (-idf[x[0]], -len(x[0]), x[1])))
+
+    def places(words: list[str], part: list[str], begin: int = 0) -> list[tuple[str, int]]:
+        at = next(i for i in range(begin, len(words) + 1) if words[i : i + len(part)] == part)
+        return [(w, at + k) for k, w in enumerate(part)]
 
-    entries = [Entry(label, rarest(p.split()), tuple(p.split()), 0, True) for p, label in phrases.items()]
+    entries = [Entry(label, rarest(places(p.split(), p.split())), base=True) for p, label in phrases.items()]
     for n in notices:
-        words, phrase = n.words.split(), n.phrase.split()
-        at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        # The rare words that are looked up stand in the phrase; the rest of the
-        # notice only raises the score.
-        rare = tuple((w, i + at) for w, i in rarest(phrase))
-        entries.append(Entry(n.label, rare, tuple(phrase), at))
+        words = n.words.split()
+        phrase = places(words, n.phrase.split())
+        required = rarest(phrase) + tuple(places(words, n.version.split(), phrase[-1][1] + 1))
+        rare = rarest([(w, i) for i, w in enumerate(words) if (w, i) not in required])[:rare_words]
+        entries.append(Entry(n.label, required, rare, math.ceil(n.enough * len(rare))))
     return entries
 
 
@@ -89,11 +123,11 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], notices: Sequence
     start, words counted from 0, null without a place), base_labels, labels
     (with those of ``notices``; both distinct, sorted, comma-joined) and score:
     1 for an exact phrase, else the share of a notice's words that stand in
-    their places around its mandatory phrase, else 0. A null text counts as
+    their places around its key phrase, else 0. A null text counts as
     empty; other columns are ignored; repeated rows stay repeated.
     """
     index = build_index(phrases, notices)
-    anchors = sorted({e.rare[0][0] for e in index})
+    anchors = sorted({e.required[0][0] for e in index})
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), SEPARATORS, -1), "")
     # lower() is only a fast first look; lower_ascii decides below.
     rare_at = F.array_compact(F.transform("words", lambda w, i: F.when(F.lower(w).isin(anchors), i)))
@@ -103,16 +137,16 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], notices: Sequence
         return lower_ascii(F.get("words", position))
 
     def starts(entry: Entry) -> Column:
-        """Starts at which the entry's rare words and mandatory phrase stand in place."""
-        anchor, offset = entry.rare[0]
+        """Starts at which the entry's required words and enough of its rare ones stand in place."""
+        anchor, offset = entry.required[0]
 
         def fits(p: Column) -> Column:
-            begin = p - offset + entry.phrase_at
             test = word(p) == anchor
-            for w, o in entry.rare[1:]:
+            for w, o in entry.required[1:]:
                 test &= word(p + (o - offset)) == w
-            for k, w in enumerate(entry.phrase):
-                test &= word(begin + k) == w
+            if entry.least:
+                there = [F.when(word(p + (o - offset)) == w, 1).otherwise(0) for w, o in entry.rare]
+                test &= sum(there[1:], there[0]) >= entry.least
             return F.coalesce(test, F.lit(False))
 
         return F.transform(F.filter("rare_at", fits), lambda p: p - offset)

@@ -290,3 +290,22 @@ def test_license_scan(spark):
     labels = {r.doc_id: (r.labels, r.score) for r in got.filter(F.col("doc_id") > 900).collect()}
     assert labels[901] == ("cc-by-nc,mit", 1.0) and labels[902] == ("gpl-3", 1.0)
     assert labels[903][0] == "mit" and 0 < labels[903][1] < 1
+
+
+def test_standard_license_headers(spark):
+    header = "under the terms of the GNU General Public License as published by the Free Software Foundation, either version {} of the License"
+    named = {
+        header.format(3): "gpl-3",
+        header.format(2): "gpl-2",
+        header.format(3).replace("either ", ""): "gpl-3",
+        header.format(3).replace("published", "issued").replace("terms", "rules"): "gpl-3",
+        header.format(4): "",
+        "GNU General Public License v3.0": "gpl-3",
+        "Licensed under the Apache License 2.0": "apache-2",
+        "BSD 3-Clause License": "bsd",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        # The key phrase and a version in its place, but none of the header's other words.
+        "GNU General Public License " + "x " * 8 + "version 3": "",
+    }
+    got = license_scan.scan_licenses(frame(spark, list(enumerate(named))), {"cc by nc": "cc-by-nc"})
+    assert {r.doc_id: r.labels for r in got.collect()} == dict(enumerate(named.values()))
