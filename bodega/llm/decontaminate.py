@@ -1,12 +1,11 @@
 """Search of benchmark passages in the corpus through a positional index.
 
-The index is split by documents, like that of a distributed search engine:
-every task stores the postings (term, position) of its own texts and answers
-all test windows from them, so no text is shuffled. A first pass counts how
-often each test term occurs in the whole corpus. A window is then looked up by
-its rarest terms, one more than may be changed; the posting, shifted by the
-term's offset, gives the place where the window would start, and the other
-terms must stand at their offsets.
+The index holds the test windows: each is filed under its rarest terms, one more
+than may be changed, with their offsets. A first pass counts how often each test
+term occurs in the whole corpus. Then every task reads its own texts word by
+word, so no text is shuffled: a test term, shifted back by its offset, gives the
+place where a window would start, and the window's other terms must stand at
+their offsets.
 """
 
 from __future__ import annotations
