@@ -13,9 +13,6 @@ from pyspark.sql.types import StructField, StructType
 
 from bodega.session import shared_dir
 
-#: Bits of the filter that keeps rows without a partner out of a shuffle.
-FILTER_BITS = 1 << 23
-
 
 def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased, every other character kept."""
@@ -40,11 +37,14 @@ def id_schema(docs: DataFrame, columns: str) -> StructType:
     return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(columns)])
 
 
-def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> Callable[[np.ndarray], np.ndarray]:
+def key_filter(keys: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
     """Test for an array of longs that is true for all ``keys`` and few other values.
 
-    The filter has a fixed size, whatever the number of keys.
+    The filter keeps rows without a partner out of a shuffle. It has 16 to 32
+    bits for each key, so at most one other value in 16 passes.
     """
+    keys = cut_lineage(keys.select(column).distinct())
+    bits = 1 << max(20, (16 * keys.count()).bit_length())
     bit = F.pmod(F.col(column), F.lit(bits)) + 1  # buckets of bits count from 1
     pieces = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bodega.llm.common import cut_lineage, id_schema, may_contain
 from bodega.llm.components import components
-from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
+from bodega.llm.words import WHITESPACE_WORDS, mix, ranges, shingle_hashes, word_slices
 
 #: N-grams of all sets in one block of a candidate cluster.
 BLOCK_SHINGLES = 1_000_000
@@ -95,13 +95,6 @@ def _document_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words.hashes[begin:end], n))
 
 
-def _index_rows(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All positions of the ranges starts[i] .. ends[i]."""
-    sizes = ends - starts
-    before = np.cumsum(sizes) - sizes
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(component, number of links) of each set; distinct sorted hash arrays.
 
@@ -140,7 +133,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
         step = 1 + INDEX_ROWS // (high - low)  # high - low sets at most hold a member
         for begin in range(0, len(first), step):
             part = first[begin : begin + step]
-            rows = _index_rows(np.searchsorted(index, part + low), np.searchsorted(index, part + high))
+            rows = ranges(np.searchsorted(index, part + low), np.searchsorted(index, part + high))
             total += np.bincount(index[rows] % n, minlength=n)
         return total
 

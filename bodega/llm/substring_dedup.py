@@ -21,8 +21,6 @@ from bodega.llm.words import WHITESPACE_WORDS, WordSlice, mix, run_hashes, word_
 
 #: Words on which a cut depends.
 GEAR_WORDS = 3
-#: Bits of the filter that holds the repeated runs.
-RUN_FILTER_BITS = 1 << 27
 
 
 def windows_and_cuts(words: WordSlice, size: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +72,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     known = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     runs = known.mapInArrow(to_runs, id_schema(docs, "run long"))
     shared = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
-    may_repeat = key_filter(shared, "run", RUN_FILTER_BITS)
+    may_repeat = key_filter(shared, "run")
 
     def to_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_counts, trie_bpe, url_filter
+from bodega.llm import collocations, decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_counts, trie_bpe, url_filter
 from bodega.llm.common import read_table
 
 #: Verdict, host and path of the URL rules.
@@ -93,3 +93,8 @@ def document_bpe_ids(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences that each document names."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"), LICENSE_PHRASES)
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.mine_phrases(read_table(spark, root, "documents"))

@@ -117,6 +117,13 @@ def word_slices(column: pa.Array, table: np.ndarray) -> Iterator[WordSlice]:
         first = last
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of the ranges starts[i] .. ends[i], one range after the other."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
 def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run of words starts[i] .. ends[i]; equal runs have equal hashes everywhere."""
     total = np.zeros(len(words) + 1, dtype=np.uint64)
