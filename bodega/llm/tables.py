@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.llm import collocations, decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_counts, trie_bpe, url_filter
+from bodega.llm import collocations, decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_alignment, token_counts, trie_bpe, url_filter
 from bodega.llm.common import read_table
 
 #: Verdict, host and path of the URL rules.
@@ -98,3 +98,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return collocations.mine_phrases(read_table(spark, root, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document."""
+    return token_alignment.align_documents(
+        read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    )
