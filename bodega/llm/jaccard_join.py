@@ -2,8 +2,8 @@
 
 1. Every document becomes the set of its n-gram hashes. Two linked sets differ
    in few members, so when the hash range is cut into one part more than that,
-   some part is equal in both. Documents that share such a part are candidates;
-   unrelated texts hardly ever do, even when they share passages.
+   some part is equal in both. Documents that share such a part are candidates,
+   unless small sketches of their sets prove that they cannot link.
 2. Each cluster of candidates is joined through an inverted index whose lists
    are ordered by set size: blocks of sizes that cannot link are skipped, and
    the overlaps of a set are derived from those of the similar set before it by
@@ -17,7 +17,7 @@ all pairs.
 from __future__ import annotations
 
 import functools
-import math
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,28 +25,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.common import cut_lineage, id_schema, may_contain
-from bodega.llm.components import components
-from bodega.llm.words import WHITESPACE_WORDS, mix, ranges, shingle_hashes, word_slices
+from bodega.llm.common import cut_lineage
+from bodega.llm.set_join import LIST_SETS, document_sets, join_clusters, links_only_equal, plausible_edges, set_key, set_table
+from bodega.llm.words import mix, ranges
 
-#: N-grams of all sets in one block of a candidate cluster.
-BLOCK_SHINGLES = 1_000_000
 #: Entries of the inverted index that are read at a time.
 INDEX_ROWS = 1_000_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
 
 
-def _set_key(members: np.ndarray) -> int:
-    """64-bit identity of a set of hashes."""
-    total = np.uint64(len(members)) + (mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-    return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
-
-
 @functools.lru_cache(maxsize=8)
 def _size_classes(percent: int) -> np.ndarray:
     """Largest set size of each class; linked sets are in the same class or in neighbours."""
-    sizes = [8]
+    sizes = [next(size for size in itertools.count(1) if not links_only_equal(size, percent))]
     while sizes[-1] < 1 << 40:
         sizes.append(sizes[-1] * 102 // percent + 1)
     return np.array(sizes)
@@ -89,12 +81,6 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(result) if result else np.zeros(0, np.uint64)
 
 
-def _document_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
-    for words in word_slices(column, WHITESPACE_WORDS):
-        for begin, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-            yield np.unique(shingle_hashes(words.hashes[begin:end], n))
-
-
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(component, number of links) of each set; distinct sorted hash arrays.
 
@@ -186,109 +172,40 @@ def join_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     for, because different texts can have the same id.
     """
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(_set_key(s) if len(s) else None, len(s)) for s in _document_sets(batch.column(2), n)]
-            columns = [pa.array(c, pa.int64()) for c in zip(*sets, strict=True)] if sets else [pa.array([], pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *columns], ["doc_id", "text_key", "set_key", "n_shingles"]
-            )
-
     def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
             keys, parts = [], []
-            for members in _document_sets(batch.column(0), n):
-                key = _set_key(members)
-                if key not in sent and len(members):
+            for members in document_sets(batch.column(0), n):
+                key = set_key(members)
+                if key not in sent and not links_only_equal(len(members), percent):
                     sent.add(key)
                     parts.append(part_hashes(members, percent).view(np.int64))
                     keys.append(np.full(len(parts[-1]), key))
                 if len(keys) >= 500:
-                    yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "part"])
+                    yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "list"])
                     keys, parts = [], []
             if keys:
-                yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "part"])
+                yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "list"])
             if len(sent) > SENT_SETS:
                 sent.clear()
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sets = cut_lineage(keyed.mapInArrow(to_sets, id_schema(docs, "text_key long, set_key long, n_shingles long")))
-
-    # Candidates: sets that share a part, each linked to the first set that has it.
-    first = F.expr("first(set_key) OVER (PARTITION BY part ORDER BY set_key)")
-    parts = docs.select("text").mapInArrow(to_parts, "set_key long, part long")
-    shared = parts.select("set_key", first.alias("first"))
-    clusters = components(shared.filter("set_key <> first").select(F.col("set_key").alias("node"), F.col("first").alias("other")))
-
-    # One text for each candidate set. A cluster beyond one block is cut by size,
-    # so that linked sets are in the same or in neighbouring levels, and each
-    # level into blocks; a block meets only those its sets can link with. The
-    # pair (i, j) with i <= j holds both.
-    one_text = sets.groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size"))
-    members = one_text.join(clusters.withColumnRenamed("node", "set_key"), "set_key")
-    totals = members.groupBy("component").agg(F.sum("size").alias("total"))
-    level = F.floor(F.log("size") / math.log(100.5 / percent)).cast("int")
-    chosen = cut_lineage(
-        members.join(totals, "component").select(
-            "text_key", "component", "size", F.when(F.col("total") > BLOCK_SHINGLES, level).otherwise(0).alias("level")
+    sets = set_table(docs, n, percent)
+    # Candidates: sets that share a part. Those of a long list are all linked to its first.
+    parts = docs.select("text").mapInArrow(to_parts, "set_key long, list long")
+    shared = cut_lineage(
+        parts.withColumns(
+            {
+                "first": F.expr("min(set_key) OVER (PARTITION BY list)"),
+                "last": F.expr("max(set_key) OVER (PARTITION BY list)"),
+                "n": F.expr("count(*) OVER (PARTITION BY list)"),
+            }
         )
+        .filter("first <> last")
+        .select("list", "set_key", "first", "n")
     )
-    blocks = chosen.groupBy("component", "level").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
-    )
-    own = blocks.withColumnRenamed("blocks", "own_blocks")
-    block, other = F.struct("level", "block"), F.struct(F.col("other_level").alias("level"), F.col("other").alias("block"))
-    pairs = (
-        chosen.join(own, ["component", "level"])
-        .withColumn("block", F.pmod(F.xxhash64("text_key"), F.col("own_blocks")).cast("int"))
-        .withColumn("other_level", F.explode(F.array(F.col("level") - 1, F.col("level"), F.col("level") + 1)))
-        .join(blocks.withColumnRenamed("level", "other_level"), ["component", "other_level"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("text_key", "component", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"), block.alias("block"))
-    )
-    dealt = (
-        keyed.filter(may_contain(chosen, "text_key")("text_key"))
-        .join(pairs, "text_key")
-        # Copies go here; the grouping keeps the join's partitioning.
-        .groupBy("text_key", "component", "i", "j", "block")
-        .agg(F.first("text").alias("text"))
-        # Dealt by block pair, so that the pairs of one cluster go to many tasks.
-        .repartition("component", "i", "j")
-    )
-
-    def link(group: pa.Table) -> pa.Table:
-        side, i, j = None, group.column("i")[0].as_py(), group.column("j")[0].as_py()
-        if i != j:
-            side = np.array([b == j for b in group.column("block").to_pylist()]).astype(np.int64)
-        sets = [s for text in group.column("text").chunks for s in _document_sets(text, n)]
-        keys = np.array([_set_key(s) for s in sets])
-        component, links = link_sets(sets, percent, side)
-        return pa.table({"node": keys, "other": keys[component], "n_links": links})
-
-    linked = cut_lineage(dealt.groupBy("component", "i", "j").applyInArrow(link, "node long, other long, n_links long"))
-    found = linked.groupBy(F.col("node").alias("set_key")).agg(F.sum("n_links").alias("n_links"))
-    joined = components(linked.select("node", "other")).withColumnRenamed("node", "set_key")
-
-    # A component is named by the smallest document id of all its sets.
-    name = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
-    smallest = sets.groupBy("set_key").agg(F.min(name).alias("smallest"))
-    whole = smallest.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    names = whole.groupBy("component").agg(F.min("smallest").alias("name"))
-    named = cut_lineage(
-        whole.join(names, "component").join(found, "set_key", "left").select(
-            "set_key", F.col("name.doc_id").alias("component_id"), F.col("name.text_key").alias("component_text"), "n_links"
-        )
-    )
-    return (
-        sets.select("doc_id", "text_key", "n_shingles", "set_key")
-        .join(named.filter("set_key IS NOT NULL").repartition("set_key", "component_id"), "set_key", "left")
-        .select(
-            "doc_id",
-            "text_key",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("component_text", "text_key").alias("component_text"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        )
+    long = shared.filter((F.col("n") > LIST_SETS) & (F.col("set_key") != F.col("first"))).select(
+        F.col("set_key").alias("node"), F.col("first").alias("other")
     )
+    short = shared.filter(F.col("n") <= LIST_SETS).select("list", "set_key")
+    return join_clusters(docs, sets, long.union(plausible_edges(short, sets, percent)), n, percent, link_sets)

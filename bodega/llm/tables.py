@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bodega.llm import collocations, decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_alignment, token_counts, trie_bpe, url_filter
+from bodega.llm import collocations, decontaminate, jaccard_join, license_scan, line_dedup, minhash_join, nearest, quality, substring_dedup, token_alignment, token_counts, trie_bpe, url_filter
 from bodega.llm.common import read_table
 
 #: Verdict, host and path of the URL rules.
@@ -105,3 +105,8 @@ def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     return token_alignment.align_documents(
         read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near duplicates with a similarity of 0.85 over 5-word shingles, and the document that stays."""
+    return minhash_join.near_duplicates(read_table(spark, root, "documents"), n=5, percent=85)

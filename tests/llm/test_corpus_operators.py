@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, substring_dedup, token_counts, trie_bpe, url_filter
+from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, set_join, substring_dedup, token_counts, trie_bpe, url_filter
 from tests.llm.corpus import BLANK_WORDS, PLAIN_WORDS, frame, lower, sentence, sha, texts
 
 
@@ -149,7 +149,7 @@ def plain_groups(rows, n, percent):
 @pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 1_000_000), (5, 80, 400)])
 def test_jaccard_join(spark, monkeypatch, n, percent, block):
     """Also with blocks that hold only a few texts of a cluster."""
-    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(set_join, "BLOCK_SHINGLES", block)
     got = jaccard_join.join_documents(frame(spark), n, percent)
     assert rows_of(got, "doc_id", "n_shingles", "component_id", "n_links") == Counter(plain_groups(texts(), n, percent))
 
