@@ -68,3 +68,13 @@ def summary_cards(spark: SparkSession, root: str) -> DataFrame:
 def sliced_summary_cards(spark: SparkSession, root: str) -> DataFrame:
     """Summary cards for departure year 2024 and no airline filter."""
     return d.sliced_summary_cards(_f(spark, root), year=2024, airlines=None)
+
+
+def revenue_growth_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per airline against the month before and the year before."""
+    return d.revenue_growth(_f(spark, root))
+
+
+def booking_curve_by_cabin(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead each cabin class is booked, and at what price."""
+    return d.booking_curve(star_cleaned_rows(spark, root).clean)

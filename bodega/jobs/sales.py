@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bodega.operators.aggregate import table_counts
 from bodega.operators.rowid import with_row_id, with_source_position
 from bodega.operators.validate import orphans
-from bodega.plans import olap
+from bodega.plans import olap, sales_checks, sales_ledger
 from bodega.plans import sales_reports as sr
 from bodega.plans import sales_sources as src
 from bodega.plans import sales_star as ss
@@ -277,3 +277,34 @@ def refresh_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
 
     base = state_dir(spark, root, "sales_incremental")
     return incremental.refresh(spark, base, read_table(spark, root, DB_TABLE), read_table(spark, root, FEED_TABLE))
+
+
+def restate_sales_periods(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's newly known sales changed in the months they belong to."""
+    sales = sales_ledger.with_load_month(read_table(spark, root, DB_TABLE), parse_maker_feeds(spark, root))
+    return sales_ledger.restate_periods(spark, state_dir(spark, root, "sales_periods"), sales)
+
+
+def monthly_inventory_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and month-end stock per product and place, months without sales included."""
+    return sales_ledger.inventory_ledger(merge_sales_sources(spark, root), read_table(spark, root, "calendar_days"))
+
+
+def audit_sales_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose amounts or stock contradict their own parts. They and all other
+    sales are stored as separate tables."""
+    wrong, right = sales_checks.split_contradictory(sales_checks.amount_differences(merge_sales_sources(spark, root)))
+    differences = ["net_difference", "margin_difference", "stock_difference"]
+    tables = [("contradictory", wrong), ("consistent", right.drop(*differences))]
+    stored = full_refresh(spark, tables, work_dir(spark, root, "sales_audit"))
+    return stored["contradictory"].select("source_ref", *differences)
+
+
+def double_reported_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that appear more than once, and the net sales they overstate."""
+    return sales_checks.double_reported(merge_sales_sources(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy on the same day, against chance."""
+    return sales_checks.bought_together(merge_sales_sources(spark, root))

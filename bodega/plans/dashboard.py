@@ -207,3 +207,37 @@ def sliced_summary_cards(f: DataFrame, year: int | None = 2024, airlines: Sequen
         average_delay().alias("avg_delay_min"),
         F.coalesce(on_time_pct(), F.lit(0.0)).alias("on_time_pct"),
     )
+
+
+def revenue_growth(f: DataFrame) -> DataFrame:
+    """Monthly revenue per airline name, with its change in percent from the calendar
+    month before and from the same month a year earlier.
+
+    A change is NULL when the earlier month has no flights, or when its revenue is
+    NULL or 0; a gap is never bridged.
+    """
+    monthly = f.where("departure_date IS NOT NULL").groupBy("airline_name", "year", "month").agg(total_revenue().alias("revenue"))
+
+    def change(months: int) -> Column:
+        # A range over the month's number finds exactly that month or nothing.
+        earlier = F.expr(
+            "max(revenue) OVER (PARTITION BY airline_name ORDER BY year * 12 + month "
+            f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
+        )
+        return F.when(earlier != 0, (F.col("revenue") - earlier) * 100 / earlier)
+
+    return monthly.select(
+        "airline_name", "year", "month", "revenue", change(1).alias("month_change_pct"), change(12).alias("year_change_pct")
+    )
+
+
+def booking_curve(cleaned: DataFrame) -> DataFrame:
+    """How many days before departure each cabin class is booked, at what mean price,
+    and what share of its bookings was made by then. ``cleaned`` are typed records."""
+    days = F.datediff(F.to_date("departure_datetime"), F.to_date("booking_datetime"))
+    curve = cleaned.where("departure_datetime IS NOT NULL AND booking_datetime IS NOT NULL").groupBy(
+        "cabin_class", days.alias("days_before")
+    ).agg(F.count("*").alias("bookings"), F.avg(F.col("ticket_price_usd_est").cast("double")).alias("average_price_usd"))
+    booked = F.expr("sum(bookings) OVER (PARTITION BY cabin_class ORDER BY days_before DESC)")
+    total = F.expr("sum(bookings) OVER (PARTITION BY cabin_class)")
+    return curve.withColumn("booked_pct", booked * 100 / total)
