@@ -12,6 +12,7 @@ executor) reproduces the same keys.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 MIN_BUCKETS = 8
 _BUCKET = "__key_bucket"
+_ROW = "__key_row"
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -27,7 +29,8 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
     return max(MIN_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-_ROW = "__key_row"
+
+
 
 
 def _with_offsets(df: DataFrame, order: list[Column], name: str, start: int) -> DataFrame:
@@ -85,17 +88,23 @@ def assign_ordered_keys(
     first = F.col(order[0])
     n = _buckets(df, buckets)
     probs = [i / n for i in range(1, n)]
-    bounds = df.agg(
-        F.percentile_approx(first, probs, 10000).alias("__bounds")
+    step = math.isqrt(n) + 1
+    bounds = df.agg(F.percentile_approx(first, probs, 10000).alias("__bounds")).withColumn(
+        "__steps", F.expr(f"filter(__bounds, (b, i) -> i % {step} = {step - 1})")
     )
+
+    def below(bounds: Column) -> Column:
+        return F.size(F.filter(bounds, lambda b: b < first))
+
     bucketed = (
         df.crossJoin(F.broadcast(bounds))
+        .withColumn("__start", below(F.col("__steps")) * step)
         .withColumn(
             _BUCKET,
             F.when(first.isNull(), F.lit(-1)).otherwise(
-                F.size(F.filter("__bounds", lambda b: b < first))
+                F.col("__start") + below(F.slice("__bounds", F.col("__start") + 1, F.lit(step)))
             ),
         )
-        .drop("__bounds")
+        .drop("__bounds", "__steps", "__start")
     )
     return _with_offsets(bucketed, [F.col(c).asc_nulls_first() for c in order], name, start)
