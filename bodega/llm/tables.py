@@ -68,19 +68,17 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
-def file_batches(spark: SparkSession, path: str, batches: int = 4) -> list[DataFrame]:
-    """A stored table in up to ``batches`` parts of whole files, as if they had arrived one by one."""
-    table = spark.read.parquet(path)
-    files = sorted(table.inputFiles())
-    size = -(-len(files) // batches)
-    return [spark.read.schema(table.schema).parquet(*files[i : i + size]) for i in range(0, len(files), size or 1)]
+def file_batches(table: DataFrame, batches: int = 4) -> list[DataFrame]:
+    """A stored table in ``batches`` parts of whole files, as if they had arrived
+    one by one. A part reads only its own files."""
+    part = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(batches))
+    return [table.filter(part == i) for i in range(batches)]
 
 
 def document_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the lines that at least 10 documents share."""
-    batches = file_batches(spark, f"{root.rstrip('/')}/documents.parquet")
-    frequent = line_dedup.frequent_lines(batches, min_docs=10)
-    return line_dedup.drop_lines(read_table(spark, root, "documents"), frequent).select(
+    docs = read_table(spark, root, "documents")
+    return line_dedup.drop_lines(docs, line_dedup.frequent_lines(file_batches(docs), min_docs=10)).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
 

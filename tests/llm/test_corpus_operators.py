@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, set_join, substring_dedup, token_counts, trie_bpe, url_filter
+from bodega.llm import decontaminate, jaccard_join, license_scan, line_dedup, nearest, quality, set_join, substring_dedup, tables, token_counts, trie_bpe, url_filter
 from tests.llm.corpus import BLANK_WORDS, PLAIN_WORDS, frame, lower, sentence, sha, texts
 
 
@@ -309,3 +309,12 @@ def test_standard_license_headers(spark):
     }
     got = license_scan.scan_licenses(frame(spark, list(enumerate(named))), {"cc by nc": "cc-by-nc"})
     assert {r.doc_id: r.labels for r in got.collect()} == dict(enumerate(named.values()))
+
+
+def test_line_dedup_reads_batches_from_a_folder_with_a_space(spark, scratch_dir):
+    root = f"{scratch_dir}/with space%20"
+    frame(spark).write.parquet(f"{root}/documents.parquet")
+    got = tables.document_line_dedup(spark, root)
+    expected = line_dedup.drop_lines(frame(spark), line_dedup.frequent_lines([frame(spark)], min_docs=10))
+    assert rows_of(got, "doc_id", "n_lines", "n_dropped") == rows_of(expected, "row.doc_id", "n_lines", "n_dropped")
+    assert sum(r.n_dropped for r in got.collect()) > 0
