@@ -42,8 +42,7 @@ def stage_cleaning(spark: SparkSession, cleaned: fc.CleanedFlights, path: str) -
 def staged_cleaning(spark: SparkSession, root: str) -> fc.CleanedFlights:
     """Cleaned rows as stored by the normalized load (run first when missing
     or stale), so queries over cleaned records do not repeat the cleaning."""
-    normalized_model(spark, root)
-    before = spark.read.parquet(f"{_normalized_target(spark, root)}/_staging/before_airport_drop")
+    before = spark.read.parquet(f"{_normalized_load(spark, root)}/_staging/before_airport_drop")
     clean = before.dropna(subset=list(fc.REQUIRED_AIRPORTS))
     raw = fc.read_raw_flights(spark, table_path(root, RAW_TABLE))
     return fc.CleanedFlights(raw=raw, after_null_drop=fc.drop_missing(raw, fc.REQUIRED_FIRST), before_airport_drop=before, clean=clean)
@@ -117,10 +116,6 @@ PASSENGER_SCHEMA = T.StructType(
 )
 
 
-def _normalized_target(spark: SparkSession, root: str) -> str:
-    return work_dir(spark, root, "normalized")
-
-
 def _write_normalized(spark: SparkSession, root: str, target: str) -> None:
     staged = stage_cleaning(spark, _cleaned(spark, root), f"{target}/_staging")
 
@@ -167,12 +162,16 @@ def stored_model(spark: SparkSession, target: str) -> fm.NormalizedModel:
     )
 
 
+def _normalized_load(spark: SparkSession, root: str, force: bool = False) -> str:
+    """Folder of the normalized load, which runs first if it is missing or stale."""
+    signature = input_signature(spark, [table_path(root, RAW_TABLE)])
+    target = work_dir(spark, root, "normalized")
+    return ensure_loaded(spark, target, signature, lambda folder: _write_normalized(spark, root, folder), force)
+
+
 def normalized_model(spark: SparkSession, root: str) -> fm.NormalizedModel:
     """The stored normalized model, loading it first if it is missing or stale."""
-    target = _normalized_target(spark, root)
-    sig = input_signature(spark, [table_path(root, RAW_TABLE)])
-    ensure_loaded(spark, target, sig, lambda: _write_normalized(spark, root, target))
-    return stored_model(spark, target)
+    return stored_model(spark, _normalized_load(spark, root))
 
 
 def _normalized_summary(spark: SparkSession, m: fm.NormalizedModel) -> DataFrame:
@@ -189,10 +188,7 @@ def load_flight_normalized_model(spark: SparkSession, root: str) -> DataFrame:
     (parents first) plus the quarantine; one row per table with loaded and
     rejected counts. Every check runs before a table is written, and a rerun
     replaces every table."""
-    target = _normalized_target(spark, root)
-    sig = input_signature(spark, [table_path(root, RAW_TABLE)])
-    ensure_loaded(spark, target, sig, lambda: _write_normalized(spark, root, target), force=True)
-    return _normalized_summary(spark, stored_model(spark, target))
+    return _normalized_summary(spark, stored_model(spark, _normalized_load(spark, root, force=True)))
 
 
 def airline_catalog(spark: SparkSession, root: str) -> DataFrame:

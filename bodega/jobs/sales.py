@@ -43,27 +43,17 @@ def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed lines that could not be read, as quarantined by the sales load."""
-    sales_star(spark, root)
-    return spark.read.parquet(f"{_target(spark, root)}/FeedRejects")
+    return spark.read.parquet(f"{_sales_load(spark, root)}/FeedRejects")
 
 
 def merge_sales_sources(spark: SparkSession, root: str) -> DataFrame:
     """Database and feed rows in one table, as staged by the sales load."""
-    sales_star(spark, root)
-    return spark.read.parquet(f"{_target(spark, root)}/_staging/merged")
+    return spark.read.parquet(f"{_sales_load(spark, root)}/_staging/merged")
 
 
 # The star load.
 
 
-def _target(spark: SparkSession, root: str) -> str:
-    return work_dir(spark, root, "sales_star")
-
-
-def _signature(spark: SparkSession, root: str) -> str:
-    return input_signature(spark, [table_path(root, DB_TABLE), table_path(root, FEED_TABLE)])
-
-
 def _write_sales(spark: SparkSession, root: str, target: str) -> None:
     """Extract and merge (staged once), write the five dimensions in order, look
     up every sale's keys in the stored dimensions (staged once), then write the
@@ -102,6 +92,13 @@ def _write_sales(spark: SparkSession, root: str, target: str) -> None:
     )
 
 
+def _sales_load(spark: SparkSession, root: str, force: bool = False) -> str:
+    """Folder of the sales load, which runs first if it is missing or stale."""
+    signature = input_signature(spark, [table_path(root, DB_TABLE), table_path(root, FEED_TABLE)])
+    target = work_dir(spark, root, "sales_star")
+    return ensure_loaded(spark, target, signature, lambda folder: _write_sales(spark, root, folder), force)
+
+
 def stored_star(spark: SparkSession, target: str) -> ss.SalesStar:
     def t(name: str) -> DataFrame:
         return spark.read.parquet(f"{target}/{name}")
@@ -114,16 +111,13 @@ def stored_star(spark: SparkSession, target: str) -> ss.SalesStar:
 
 def sales_star(spark: SparkSession, root: str) -> ss.SalesStar:
     """The stored sales star, loading it first if missing or stale."""
-    target = _target(spark, root)
-    ensure_loaded(spark, target, _signature(spark, root), lambda: _write_sales(spark, root, target))
-    return stored_star(spark, target)
+    return stored_star(spark, _sales_load(spark, root))
 
 
 def load_sales_star(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the sales star; one row per table with loaded and
     rejected counts (feed lines that could not be read count as rejected)."""
-    target = _target(spark, root)
-    ensure_loaded(spark, target, _signature(spark, root), lambda: _write_sales(spark, root, target), force=True)
+    target = _sales_load(spark, root, force=True)
     s = stored_star(spark, target)
 
     def t(name: str) -> DataFrame:
@@ -202,8 +196,7 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_fact_rejects(spark: SparkSession, root: str) -> DataFrame:
-    sales_star(spark, root)
-    return spark.read.parquet(f"{_target(spark, root)}/FactVentas_rechazos")
+    return spark.read.parquet(f"{_sales_load(spark, root)}/FactVentas_rechazos")
 
 
 def monthly_net_sales(spark: SparkSession, root: str) -> DataFrame:

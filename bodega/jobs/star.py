@@ -20,26 +20,14 @@ log = logging.getLogger(__name__)
 DIMENSIONS = ("Dim_Passenger", "Dim_Flight", "Dim_Route", "Dim_Payment", "Dim_Date")
 
 
-def _target(spark: SparkSession, root: str) -> str:
-    return work_dir(spark, root, "booking_star")
-
-
 def _write_star(spark: SparkSession, root: str, target: str) -> None:
-    """Build every table first, then publish.
-
-    The star cleaning is staged; dimensions are built and stored in the
-    staging area, every row's keys are looked up once in those stored dimensions
-    (so fact keys are exactly the stored members), and the fact and its
-    quarantine are both written from the stored result. Only when every table and
-    its quarantine exists in staging are the published tables overwritten,
-    one by one, each from its staged copy: a stop while building leaves the
-    published star as it was, and a stop while publishing is repaired by
-    running the load again.
-    """
+    """Stage the cleaned rows, write the dimensions, look up every row's keys once in
+    the stored dimensions (so fact keys are exactly the stored members), and write
+    the fact and its quarantine from the stored result."""
     staging = f"{target}/_staging"
     staged = stage_cleaning(spark, _cleaned(spark, root, star=True), staging)
     dims = bs.build_dimensions(staged.clean)
-    built = full_refresh(
+    written = full_refresh(
         spark,
         [
             ("Dim_Passenger", dims.passengers),
@@ -49,19 +37,22 @@ def _write_star(spark: SparkSession, root: str, target: str) -> None:
             ("Dim_Date", dims.dates),
             ("Dim_rechazos", dims.member_rejects),
         ],
-        f"{staging}/tables",
+        target,
     )
     stored = bs.StarDimensions(
-        built["Dim_Passenger"], built["Dim_Flight"], built["Dim_Route"],
-        built["Dim_Payment"], built["Dim_Date"], built["Dim_rechazos"],
+        written["Dim_Passenger"], written["Dim_Flight"], written["Dim_Route"],
+        written["Dim_Payment"], written["Dim_Date"], written["Dim_rechazos"],
     )
     looked_up = full_refresh(spark, [("looked_up", bs.look_up_keys(staged.clean, stored))], staging)["looked_up"]
     fact, rejects = bs.split_fact(looked_up)
-    built.update(full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], f"{staging}/tables"))
-    # Publish: dimensions before the fact.
-    order = ["Dim_Passenger", "Dim_Flight", "Dim_Route", "Dim_Payment", "Dim_Date", "Dim_rechazos",
-             "Fact_Reservas", "Fact_Reservas_rechazos"]
-    full_refresh(spark, [(name, built[name]) for name in order], target)
+    full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], target)
+
+
+def _star_load(spark: SparkSession, root: str, force: bool = False) -> str:
+    """Folder of the star load, which runs first if it is missing or stale."""
+    signature = input_signature(spark, [table_path(root, RAW_TABLE)])
+    target = work_dir(spark, root, "booking_star")
+    return ensure_loaded(spark, target, signature, lambda folder: _write_star(spark, root, folder), force)
 
 
 def stored_star(spark: SparkSession, target: str) -> bs.BookingStar:
@@ -76,17 +67,12 @@ def stored_star(spark: SparkSession, target: str) -> bs.BookingStar:
 
 def star(spark: SparkSession, root: str) -> bs.BookingStar:
     """The stored booking star, loading it first if missing or stale."""
-    target = _target(spark, root)
-    sig = input_signature(spark, [table_path(root, RAW_TABLE)])
-    ensure_loaded(spark, target, sig, lambda: _write_star(spark, root, target))
-    return stored_star(spark, target)
+    return stored_star(spark, _star_load(spark, root))
 
 
 def star_cleaned_rows(spark: SparkSession, root: str) -> fc.CleanedFlights:
     """Star-cleaned flight rows, read from the star load's staging copy."""
-    star(spark, root)
-    target = _target(spark, root)
-    before = spark.read.parquet(f"{target}/_staging/before_airport_drop")
+    before = spark.read.parquet(f"{_star_load(spark, root)}/_staging/before_airport_drop")
     clean = before.dropna(subset=list(fc.REQUIRED_AIRPORTS))
     return fc.CleanedFlights(raw=before, after_null_drop=before, before_airport_drop=before, clean=clean)
 
@@ -106,20 +92,16 @@ def load_flight_star(spark: SparkSession, root: str) -> DataFrame:
     """Clean with non-binary recoding, write five dimensions and then the
     booking fact with its quarantine (full refresh); one row per star table
     with loaded and rejected counts, which are also logged."""
-    target = _target(spark, root)
-    sig = input_signature(spark, [table_path(root, RAW_TABLE)])
-    ensure_loaded(spark, target, sig, lambda: _write_star(spark, root, target), force=True)
-    summary = _summary(stored_star(spark, target))
+    summary = _summary(stored_star(spark, _star_load(spark, root, force=True)))
     for row in summary.collect():
         log.info("%s: %d loaded, %d rejected", row.table_name, row.rows_loaded, row.rows_rejected)
     return summary
 
 
 def reload_flight_star_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Finish a star load that stopped midway: the marker of a stopped load is
-    left at "loading", so the load runs again and overwrites every table,
-    leaving exactly the rows of one uninterrupted load. A completed, current
-    load is kept as it is."""
+    """Finish a star load that stopped midway: a stopped load is never published, so
+    it runs again and overwrites what it left, giving exactly the rows of one
+    uninterrupted load. A completed, current load is kept as it is."""
     s = star(spark, root)
     return _summary(s)
 

@@ -161,7 +161,10 @@ def build_model(cleaned: CleanedFlights, stage=None) -> NormalizedModel:
         "reasons",
         F.when(F.col("__fits") & ~F.col("__is_first") & (F.size("reasons") == 0), F.array(F.lit("duplicate_passenger"))).otherwise(F.col("reasons")),
     )
-    p = stage(p, "passenger_candidates")
+    p = stage(
+        p.select("record_id", "passenger_id", "passenger_gender", "passenger_age", "passenger_nationality", "reasons", "__is_first"),
+        "passenger_candidates",
+    )
     passengers = p.where(F.col("__is_first")).select(
         "passenger_id",
         F.col("passenger_gender").alias("gender"),

@@ -6,7 +6,12 @@ State kept under one folder:
 * ``dims/<id>/...``  dimensions and first-row state as of each batch (a new
   folder per batch, so a batch never overwrites the tables it reads);
 * ``summary/Anio=<y>``  the stored summary, rewritten only for changed years;
-* ``done/batch=<id>``   the log of finished batches.
+* ``done/batch=<id>``   the log of finished batches;
+* ``parts/<id>``         row count and checksum of each part of the sources
+  (a range of database ids, or a feed file) as of each batch.
+
+A run first compares the parts with what it has seen: only rows of parts that
+changed are looked up among the sales already loaded, and without any, no sale is.
 
 A run loads the sales whose source reference no finished batch holds, however
 old their dates are, as one batch with the next number. It is logged as done
@@ -20,15 +25,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bodega.operators.keys import assign_keys
 from bodega.plans import olap
 from bodega.plans import sales_sources as src
 from bodega.plans import sales_star as ss
-from bodega.sources.sinks import overwrite_partitions, read_stored, write_table
+from bodega.sources.sinks import overwrite_partitions, read_if_stored, read_stored, write_table
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -57,19 +61,9 @@ def keep_keys(members: DataFrame, previous: DataFrame | None, natural: Sequence[
     return old.select(key, *attrs).unionByName(numbered.select(key, *attrs))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None  # nothing stored there yet
-
-
 def done_batches(spark: SparkSession, base: str) -> list[str]:
-    try:
-        done = spark.read.schema("finished string, batch string").parquet(f"{base}/done")
-        return sorted(r[0] for r in done.select("batch").distinct().collect())
-    except AnalysisException:
-        return []  # no batch finished yet
+    done = read_stored(spark, f"{base}/done", "finished string, batch string")
+    return sorted(r[0] for r in done.select("batch").distinct().collect())
 
 
 def _first_rows(rows: DataFrame, key: str, attrs: Sequence[str], named_only: bool = False) -> DataFrame:
@@ -106,6 +100,9 @@ def _changed_keys(previous: DataFrame | None, current: DataFrame, key: str, attr
 PRODUCT_ATTRS = ("product_name", "brand", "category", "subcategory", "manufacturer")
 CUSTOMER_ATTRS = ("customer_name", "segment")
 SALE_YEAR = "sale_year"
+#: Database ids of one part of the source.
+ID_RANGE = 100_000
+PARTS = "part string, n bigint, checksum decimal(38,0)"
 
 
 def apply_batch(spark: SparkSession, base: str, batch: str, done: Sequence[str]) -> None:
@@ -121,7 +118,7 @@ def apply_batch(spark: SparkSession, base: str, batch: str, done: Sequence[str])
     batch_rows = history.where(F.col("batch") == batch)
 
     def prev(name: str) -> DataFrame | None:
-        return _read(spark, f"{base}/dims/{previous_batch}/{name}") if previous_batch else None
+        return read_if_stored(spark, f"{base}/dims/{previous_batch}/{name}") if previous_batch else None
 
     def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{base}/dims/{batch}/{name}"
@@ -185,6 +182,19 @@ def _staged(spark: SparkSession, base: str) -> DataFrame:
     return read_stored(spark, f"{base}/staged", f"{cols}, batch string, {SALE_YEAR} int")
 
 
+def _database_part(txn_id: Column) -> Column:
+    """Name of the range of ids in which a database row lies."""
+    return F.concat(F.lit("id:"), F.floor(txn_id / ID_RANGE))
+
+
+def source_parts(txns: DataFrame, lines: DataFrame) -> DataFrame:
+    """(part, n, checksum) of each range of database ids and each feed file."""
+    rows = txns.select(_database_part(F.col("txn_id")).alias("part"), F.xxhash64(*txns.columns).alias("h")).union(
+        lines.select(F.concat(F.lit("file:"), "file_name"), F.xxhash64(*lines.columns))
+    )
+    return rows.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("checksum"))
+
+
 def refresh(spark: SparkSession, base: str, txns: DataFrame, lines: DataFrame) -> DataFrame:
     """Load the rows of ``txns`` and ``lines`` that are new and return the
     stored summary. A caller that passes only part of the input gets the same
@@ -194,15 +204,32 @@ def refresh(spark: SparkSession, base: str, txns: DataFrame, lines: DataFrame) -
     # An unfinished batch keeps its number, so that its rows are never mixed up with later ones.
     last = staged.agg(F.max("batch")).head()[0]
     batch = f"b{int(last[1:]) + 1 if last else 1:08d}"
-    loaded = staged.where(F.col("batch").isin(*done)).select("source", "source_ref")
-    new = src.merge_sources(src.extract_database(txns), src.parse_feed_lines(lines)[0]).join(
-        loaded, ["source", "source_ref"], "left_anti"
-    )
-    new = new.select(*(c for c, _ in src.SALE_COLUMNS), F.lit(batch).alias("batch"), F.year("sale_date").alias(SALE_YEAR))
-    overwrite_partitions(new, f"{base}/staged", ["batch", SALE_YEAR])
-    if not _staged(spark, base).where(F.col("batch") == batch).isEmpty():
-        apply_batch(spark, base, batch, done)
+    seen = read_stored(spark, f"{base}/parts/{done[-1] if done else 'none'}", PARTS)
+    delivered = source_parts(txns, lines)
+    write_table(delivered.union(seen.join(delivered, "part", "left_anti")), f"{base}/parts/{batch}")
+    changed = read_stored(spark, f"{base}/parts/{batch}", PARTS).join(seen, ["part", "n", "checksum"], "left_anti").select("part")
+    if not changed.isEmpty():
+        _stage_new(changed, staged.where(F.col("batch").isin(*done)), txns, lines, base, batch)
+        if not _staged(spark, base).where(F.col("batch") == batch).isEmpty():
+            apply_batch(spark, base, batch, done)
     whole = (*olap.INT_MEASURES, "NumTransacciones")
     measures = ", ".join(f"{n} {'bigint' if n in whole else olap.MONEY}" for n in olap.measure_columns())
     schema = f"Anio int, Mes int, Categoria string, Departamento string, CanalVenta string, {measures}"
     return read_stored(spark, f"{base}/summary", schema)
+
+
+def _stage_new(changed: DataFrame, loaded: DataFrame, txns: DataFrame, lines: DataFrame, base: str, batch: str) -> None:
+    """Store the sales of the ``changed`` parts that are not among the ``loaded`` ones."""
+
+    def of_changed(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.withColumn("part", part).join(changed, "part", "left_semi").drop("part")
+
+    of_feed = F.concat(F.lit("file:"), F.regexp_extract("source_ref", r"^(.*):\d+$", 1))
+    of_sale = F.when(F.col("source") == "database", _database_part(F.col("source_ref").try_cast("bigint"))).otherwise(of_feed)
+    merged = src.merge_sources(
+        src.extract_database(of_changed(txns, _database_part(F.col("txn_id")))),
+        src.parse_feed_lines(of_changed(lines, F.concat(F.lit("file:"), "file_name")))[0],
+    )
+    new = merged.join(of_changed(loaded, of_sale).select("source", "source_ref"), ["source", "source_ref"], "left_anti")
+    new = new.select(*(c for c, _ in src.SALE_COLUMNS), F.lit(batch).alias("batch"), F.year("sale_date").alias(SALE_YEAR))
+    overwrite_partitions(new, f"{base}/staged", ["batch", SALE_YEAR])

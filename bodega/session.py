@@ -15,10 +15,12 @@ import functools
 import hashlib
 import os
 import re
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from bodega.sources.sinks import read_if_stored
+
 WAREHOUSE_CONF = "spark.bodega.warehouse.dir"
 
 
@@ -71,57 +73,49 @@ def _source_digest() -> str:
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """Fingerprint of input files (path, size, modification time) and code.
 
-    Reads only file-system metadata on the driver (no data is scanned).
+    Reads only file-system metadata, with one call for each level of folders, not for each file.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1(_source_digest().encode())
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            h.update(f"missing:{p}".encode())
-            continue
-        it = fs.listFiles(path, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        pattern = re.sub(r"([\[\]{}*?\\])", r"\\\1", p)
+        fs = jvm.org.apache.hadoop.fs.Path(p).getFileSystem(conf)
+        while files := fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern)):
+            # The time of the last access changes with every read.
+            listing = re.sub(r" access_time=\d+;", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
+            h.update(listing.encode())
+            if "isDirectory=true" not in listing:
+                break
+            pattern += "/*"
     return h.hexdigest()
 
 
-def _write_marker(spark: SparkSession, marker: str, value: str) -> None:
-    spark.createDataFrame([(value,)], "signature string").coalesce(1).write.mode("overwrite").parquet(marker)
-
-
-# Loads this process has verified or finished: target -> signature.
-_VERIFIED: dict[str, str] = {}
+# Loads this process has verified or finished: target -> (signature, folder).
+_VERIFIED: dict[str, tuple[str, str]] = {}
 
 
-def ensure_loaded(spark: SparkSession, target: str, signature: str, load, force: bool = False) -> bool:
-    """Run ``load()`` unless ``target`` already holds a completed load made
-    from the same inputs and code (or ``force``). Returns True when it ran.
+def ensure_loaded(
+    spark: SparkSession, target: str, signature: str, load: Callable[[str], None], force: bool = False
+) -> str:
+    """Folder of the load under ``target`` that was made from the inputs and code of
+    ``signature``. Runs ``load(folder)`` first if there is none, or if ``force`` is set.
 
-    The marker is set to "loading" before any table is touched and to the
-    signature only after the load finished, so readers never trust a load
-    that stopped midway; running it again overwrites every table.
+    There are two folders. A load is written, once, to the one that readers do not
+    use, and published by writing a one-row table that names it. So a load that
+    stops midway changes nothing for readers, and the next run starts it again.
     """
-    marker = f"{target}/_load_signature"
-    if not force and _VERIFIED.get(target) == signature:
-        return False
-    if not force:
-        try:
-            row = spark.read.parquet(marker).head()
-        except AnalysisException:
-            row = None  # no marker yet: nothing was loaded here
-        if row is not None and row[0] == signature:
-            _VERIFIED[target] = signature
-            return False
-    _VERIFIED.pop(target, None)
-    _write_marker(spark, marker, "loading")
-    load()
-    _write_marker(spark, marker, signature)
-    _VERIFIED[target] = signature
-    return True
+    published = f"{target}/published"
+    current = None if force else _VERIFIED.get(target)
+    if current is None:
+        stored = read_if_stored(spark, published, "signature string, folder string")
+        current = stored and stored.head()
+    if not force and current and current[0] == signature:
+        _VERIFIED[target] = tuple(current)
+        return current[1]
+    folder = f"{target}/b" if current and current[1].endswith("/a") else f"{target}/a"
+    load(folder)
+    row = spark.createDataFrame([(signature, folder)], "signature string, folder string")
+    row.coalesce(1).write.mode("overwrite").parquet(published)
+    _VERIFIED[target] = (signature, folder)
+    return folder

@@ -45,13 +45,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path. Any other error is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``; an empty one if nothing has been written there."""
     empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path).select(*empty.columns)
-    except AnalysisException:
-        return empty
+    stored = read_if_stored(spark, path, schema)
+    return empty if stored is None else stored.select(*empty.columns)
 
 
 def add_column(spark: SparkSession, table: str, path: str, name: str, data_type: str) -> DataFrame:

@@ -32,7 +32,7 @@ def full(spark, txns, lines):
     return sorted(map(tuple, olap.sales_summary(star).collect()), key=str)
 
 
-def test_every_new_row_is_loaded_whatever_its_period(spark, scratch_dir):
+def test_every_new_row_is_loaded_whatever_its_period(spark, scratch_dir, monkeypatch):
     day, at = dt.date, dt.datetime
     txns = [sale(1, day(2024, 5, 1), at(2024, 5, 1)), sale(2, day(2025, 2, 3), at(2025, 2, 3), "SKU-2", "Sal")]
     lines = [("fab1_202501_001.comp", 1, "header"), ("fab1_202501_001.comp", 2, feed_line("2025-01-05", "SKU-3"))]
@@ -51,6 +51,9 @@ def test_every_new_row_is_loaded_whatever_its_period(spark, scratch_dir):
 
     first = load()
     members = keys()
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_stage_new", None)  # without new data, no sale is looked up
+        assert load() == first
     assert load() == first and len(incremental.done_batches(spark, scratch_dir)) == 1
     # A late row of a finished year, a new file of a finished month, and a row
     # recorded long ago with a newer sale date.
