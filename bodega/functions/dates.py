@@ -20,13 +20,3 @@ def month_name(date: Column, names: tuple[str, ...] = SPANISH_MONTHS) -> Column:
 def date_key(date: Column) -> Column:
     """Integer ``yyyyMMdd`` key of a date."""
     return (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int")
-
-
-def date_parts(date: Column, prefix: str = "") -> dict[str, Column]:
-    """Year, quarter, month and day of a date as named int columns."""
-    return {
-        f"{prefix}year": F.year(date),
-        f"{prefix}quarter": F.quarter(date),
-        f"{prefix}month": F.month(date),
-        f"{prefix}day": F.dayofmonth(date),
-    }

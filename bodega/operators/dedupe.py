@@ -1,4 +1,4 @@
-"""First-row selection and distinct members."""
+"""First-row selection."""
 
 from __future__ import annotations
 
@@ -28,13 +28,3 @@ def keep_first(
     return df.groupBy(*keys).agg(F.min(packed).alias("__first")).select(
         *keys, *[F.col(f"__first.{c}").alias(c) for c in cols]
     )
-
-
-def distinct_members(
-    df: DataFrame, cols: Sequence[str], first_seen: str | None = None
-) -> DataFrame:
-    """Distinct tuples of ``cols``; with ``first_seen`` also the smallest value
-    of that column per tuple (its first appearance)."""
-    if first_seen is None:
-        return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(F.min(first_seen).alias(first_seen))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bodega.functions.math import safe_divide
 from bodega.functions.text import route_label
 from bodega.operators.aggregate import conditional_rate, rollup_levels, share_of_total
 from bodega.plans.flight_cleaning import CleanedFlights
@@ -82,7 +83,7 @@ def on_time_pct() -> Column:
 
 def revenue_per_flight() -> Column:
     """Revenue over all flights (a NULL price adds nothing but still counts)."""
-    return F.coalesce(F.try_divide(F.sum("price_usd"), F.count(F.lit(1)).cast("double")), F.lit(0.0))
+    return safe_divide(F.sum("price_usd"), F.count(F.lit(1)).cast("double"), 0.0)
 
 
 # Named measures of the dashboard (each a fresh aggregate column).

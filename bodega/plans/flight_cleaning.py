@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from bodega.functions.parse import NUMERAL, parse_int_text, parse_number, parse_price, parse_timestamps
 from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, NA_TOKENS, normalize_code, null_tokens, recode, strip_text
+from bodega.operators.aggregate import value_counts
 from bodega.operators.rowid import SRC_FILE, SRC_ROW, with_source_position
 from bodega.sources.tables import text_schema
 
@@ -164,12 +165,7 @@ def gender_value_counts(raw: DataFrame) -> DataFrame:
     step2 = drop_missing(raw, REQUIRED_FIRST).withColumn(
         "passenger_gender", recode(F.col("passenger_gender"), GENDER_MAP_STAR)
     )
-    return (
-        step2.where(F.col("passenger_gender").isNotNull())
-        .groupBy("passenger_gender")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        .orderBy(F.desc("n"), F.asc("passenger_gender"))
-    )
+    return value_counts(step2, "passenger_gender")
 
 
 def _sql_na(col: str) -> str:

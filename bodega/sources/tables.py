@@ -21,11 +21,6 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_text_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a Parquet file whose fields are all text, with an explicit schema."""
-    return spark.read.schema(text_schema(columns)).parquet(path)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """Parquet table as a file stream. A stream source must be a folder, so a
     table stored as one file is streamed from its parent folder, filtered to
