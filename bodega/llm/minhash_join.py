@@ -18,15 +18,17 @@ from bodega.llm.common import cut_lineage
 from bodega.llm.set_join import LIST_SETS, join_clusters, plausible_edges, set_table
 from bodega.llm.words import mix
 
-#: Trees, and the children to which a node sends each set. Sets with a similarity
-#: of 0.85 part in a tree once in 33 times, and so in all trees once in a million.
-TREES, CHILDREN = 4, 2
-#: Steps that every path takes, and the most it takes. Sets that still share a
-#: large node after the last step are similar, and stay together.
-STEPS, MOST_STEPS = 2, 5
-#: Hash functions: one for each child of the first steps of all trees, and as many for later steps.
+#: Trees, and the children to which a node sends each set in the first STEPS steps.
+#: Sets with a similarity of 0.85 part in a tree once in 33 times by then, and in all
+#: trees once in 40 million.
+TREES, CHILDREN, STEPS = 5, 2, 2
+#: The most steps of a path. A large node sends each set on to one child: linked sets
+#: usually share most of their nodes, so that one of these keeps them together all
+#: but 3 times in a million. Sets that still share a large node at the end stay together.
+MOST_STEPS = 4
+#: Hash functions: one for each child of the first steps of all trees, and some for later steps.
 FIRST_HASHES = TREES * sum(CHILDREN**step for step in range(1, STEPS + 1))
-HASHES = 2 * FIRST_HASHES
+HASHES = FIRST_HASHES + 18
 #: Members that are hashed at a time.
 HASHED_MEMBERS = 1 << 16
 
@@ -82,10 +84,8 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
             return edges.union(large.filter("set_key <> first").select(F.col("set_key").alias("node"), F.col("first").alias("other")))
         tokens = sets.filter("tokens IS NOT NULL").groupBy("set_key").agg(F.first("tokens").alias("tokens"))
         # A node chooses its later hash functions by its own name.
-        choices = [F.pmod(F.xxhash64("node", F.lit(child)), F.lit(HASHES - FIRST_HASHES)).cast("int") + FIRST_HASHES for child in range(CHILDREN)]
-        frontier = large.select("node", "set_key").join(tokens, "set_key").select(
-            F.explode(F.array(*(_step(F.col("node"), choice) for choice in choices))).alias("node"), "set_key"
-        )
+        choice = F.pmod(F.hash("node"), F.lit(HASHES - FIRST_HASHES)) + FIRST_HASHES
+        frontier = large.select("node", "set_key").join(tokens, "set_key").select(_step(F.col("node"), choice).alias("node"), "set_key")
     return edges
 
 

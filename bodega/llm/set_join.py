@@ -195,10 +195,10 @@ def join_clusters(docs: DataFrame, sets: DataFrame, edges: DataFrame, n: int, pe
     dealt = (
         docs.select(F.xxhash64("text").alias("text_key"), "text")
         .filter(may_contain(chosen, "text_key")("text_key"))
-        .join(pairs, "text_key")
-        # Copies go here; the grouping keeps the join's partitioning.
-        .groupBy("text_key", "component", "i", "j", "block")
+        # Copies go here, before texts are shuffled; the join keeps the partitioning.
+        .groupBy("text_key")
         .agg(F.first("text").alias("text"))
+        .join(pairs, "text_key")
         # Dealt by block pair, so that the pairs of one cluster go to many tasks.
         .repartition("component", "i", "j")
     )

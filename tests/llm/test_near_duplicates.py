@@ -65,7 +65,7 @@ def test_linked_sets_take_a_common_path():
     met = []
     for a, b in pairs_at_the_bound(85, 1000):
         same = minhash_join.minwise_tokens(a) == minhash_join.minwise_tokens(b)
-        first, second = same[:8].reshape(4, 2), same[8:24].reshape(4, 2, 2)
+        first, second = same[:10].reshape(5, 2), same[10:30].reshape(5, 2, 2)
         met.append((first[:, :, None] & second).any(axis=(1, 2)))
     assert np.mean(met) > 0.96
     assert np.all(np.any(met, axis=1))
