@@ -1,137 +1,115 @@
-"""Search of benchmark passages in the corpus through a positional index.
-
-The index holds the test windows: each is filed under its rarest terms, one more
-than may be changed, with their offsets. A first pass counts how often each test
-term occurs in the whole corpus. Then every task reads its own texts word by
-word, so no text is shuffled: a test term, shifted back by its offset, gives the
-place where a window would start, and the window's other terms must stand at
-their offsets.
+"""Search of benchmark passages through a positional index of the corpus.
+
+For each term that helps to tell benchmark passages apart, the corpus keeps a
+posting: a text and the places where the term stands in it. A passage is looked
+up by the rarest terms of each of its windows. Shifted back by a term's own
+place in the passage, the postings of all of them give the same start wherever the
+passage occurs, so their lists are intersected by grouping on that start. Only the
+texts in which at least two terms agree are read again, to compare word by word.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.common import cut_lineage, id_schema
+from bodega.llm.common import cut_lineage, id_schema, key_filter, may_contain, store
 from bodega.llm.words import ALPHANUMERIC_WORDS, word_slices
 
-#: Test words that are searched in one pass; a larger test set takes more passes.
-PASS_WORDS = 500_000
-#: Places that are compared at a time.
-PLACES = 1_000_000
+_FOUND = "n_words long, n_hit long, items_sha256 string, items array<string>, near_items array<string>"
 
 
-@dataclass
-class Windows:
-    """Distinct test windows; terms are positions in ``vocabulary``, -1 beyond a short window's end."""
+def read_items(benchmark: DataFrame) -> DataFrame:
+    """(item, item_id, words): the distinct items that have an id and words, with word hashes."""
 
-    vocabulary: np.ndarray
-    terms: np.ndarray
-    lengths: np.ndarray
-    items: list[list[str]]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column(1), ALPHANUMERIC_WORDS):
+                lists = pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), pa.array(words.hashes.view(np.int64)))
+                ids = batch.column(0).slice(words.first, words.n_docs)
+                yield pa.RecordBatch.from_arrays([ids, lists], ["item_id", "words"])
+
+    known = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
+    items = known.mapInArrow(split, "item_id string, words array<long>").filter("size(words) > 0").distinct()
+    return cut_lineage(items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words"))
 
 
-def build_windows(items: list[tuple[str, str]], size: int) -> Windows:
-    """Windows of ``size`` consecutive words of each (item_id, text); all words of a shorter item."""
-    hashes: dict[bytes, set[str]] = {}
-    for words in word_slices(pa.array([t for _, t in items], pa.string()), ALPHANUMERIC_WORDS):
-        for i in range(words.n_docs):
-            own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
-            for start in range(max(1, len(own) - size + 1) if len(own) else 0):
-                hashes.setdefault(own[start : start + size].tobytes(), set()).add(items[words.first + i][0])
-    rows = [np.frombuffer(w, np.uint64) for w in hashes]
-    vocabulary = np.unique(np.concatenate(rows)) if rows else np.zeros(0, np.uint64)
-    terms = np.full((len(rows), size), -1, np.int64)
-    for i, row in enumerate(rows):
-        terms[i, : len(row)] = np.searchsorted(vocabulary, row)
-    return Windows(vocabulary, terms, np.array([len(r) for r in rows], np.int64), [sorted(x) for x in hashes.values()])
+def term_counts(docs: DataFrame, known: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(term, n): how often the ``known`` terms occur in all texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column(0), ALPHANUMERIC_WORDS):
+                terms = words.hashes.view(np.int64)
+                terms, n = np.unique(terms[known(terms)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n)], ["term", "n"])
 
-def _terms(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's position in the vocabulary, or -2."""
-    at = np.searchsorted(vocabulary, hashes)
-    at[at == len(vocabulary)] = 0
-    return np.where(vocabulary[at] == hashes, at, -2)
+    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def term_counts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each term occurs in all texts."""
+def choose_terms(items: DataFrame, counts: DataFrame, size: int, near: int) -> DataFrame:
+    """(term, item, place): the rarest terms of each window of ``size`` words, two more
+    than may be changed. A shorter item is one window."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(vocabulary), np.int64)
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_slices(batch.column(0), ALPHANUMERIC_WORDS):
-                found = _terms(words.hashes, vocabulary)
-                total += np.bincount(found[found >= 0], minlength=len(vocabulary))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
-
-    counts = np.zeros(len(vocabulary), np.int64)
-    for row in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
-        counts[row[0]] = row[1]
-    return counts
-
-
-class Searcher:
-    """Finds the windows in slices of documents."""
-
-    def __init__(self, windows: Windows, counts: np.ndarray, near: int):
-        self.windows = windows
-        # Short windows must match exactly.
-        self.slack = np.where(windows.lengths == windows.terms.shape[1], near, 0)
-        rarity = np.where(windows.terms >= 0, counts[windows.terms], np.iinfo(np.int64).max)
-        self.rarest = rarity.argsort(axis=1, kind="stable").astype(np.int32)
-        # One place more than words may change: one of them is always unchanged.
-        window, rank = np.nonzero(np.arange(windows.terms.shape[1]) <= self.slack[:, None])
-        offset = self.rarest[window, rank]
-        anchor = windows.terms[window, offset]
-        order = np.argsort(anchor, kind="stable")
-        self.window, self.offset = window[order], offset[order]
-        self.lists = np.searchsorted(anchor[order], np.arange(len(windows.vocabulary) + 1))
-
-    def find(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(window, start, whether exact) of every match; documents lie between ``bounds``."""
-        w = self.windows
-        places = np.flatnonzero(terms >= 0)
-        sizes = self.lists[terms[places] + 1] - self.lists[terms[places]]
-        places, sizes = places[sizes > 0], sizes[sizes > 0]
-        done, found = 0, []
-        total = np.cumsum(sizes)
-        while done < len(places):
-            stop = max(done + 1, int(np.searchsorted(total, (total[done - 1] if done else 0) + PLACES)))
-            at, n = places[done:stop], sizes[done:stop]
-            done = stop
-            rows = np.repeat(self.lists[terms[at]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            window = self.window[rows]
-            at = np.repeat(at, n)
-            start = at - self.offset[rows]
-            doc = np.searchsorted(bounds, at, side="right") - 1
-            inside = (start >= bounds[doc]) & (start + w.lengths[window] <= bounds[doc + 1])
-            window, start = window[inside], start[inside]
-            same = np.zeros(len(window), np.int64)
-            for k in range(w.terms.shape[1]):
-                # Rare words first: they tell most places apart.
-                offset = self.rarest[window, k]
-                there = terms[np.minimum(start + offset, len(terms) - 1)]
-                same += there == w.terms[window, offset]
-                # Places with too many other words are given up early.
-                hope = same + self.slack[window] >= np.minimum(k + 1, w.lengths[window])
-                window, start, same = window[hope], start[hope], same[hope]
-            found.append((window, start, same == w.lengths[window]))
-        if not found:
-            none = np.zeros(0, np.int64)
-            return none, none, none.astype(bool)
-        window, start, exact = map(np.concatenate, zip(*found, strict=True))
-        # A match is found at each of its window's places that are unchanged.
-        once = np.unique(window * len(terms) + start, return_index=True)[1]
-        return window[once], start[once], exact[once]
+            rows = []
+            for item, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                terms, n = (words.values.field(name).to_numpy(zero_copy_only=False) for name in ("term", "n"))
+                windows = np.lib.stride_tricks.sliding_window_view(n, min(size, len(n)))
+                rarest = windows.argsort(axis=1, kind="stable")[:, : near + 2]
+                places = np.unique(rarest + np.arange(len(windows))[:, None])
+                rows += [(terms[place], item, place) for place in places]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["term", "item", "place"])
+
+    words = items.select("item", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
+    word = F.struct("place", "term", F.coalesce("n", F.lit(0)).alias("n"))
+    return words.groupBy("item").agg(F.array_sort(F.collect_list(word)).alias("words")).mapInArrow(
+        choose, "term long, item long, place long"
+    )
+
+
+def postings(docs: DataFrame, known: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(term, text_key, places): where each of the ``known`` terms stands in each distinct text."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for words in word_slices(batch.column(1), ALPHANUMERIC_WORDS):
+                terms = words.hashes.view(np.int64)
+                at = np.flatnonzero(known(terms))
+                doc = np.searchsorted(words.bounds, at, side="right") - 1
+                order = np.lexsort((at, terms[at], doc))
+                at, doc = at[order], doc[order]
+                opens = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (terms[at[1:]] != terms[at[:-1]]))[: len(at)])
+                places = pa.array((at - words.bounds[doc]).astype(np.int32))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(opens, len(at)), pa.int32()), places)
+                columns = [pa.array(terms[at[opens]]), pa.array(keys[words.first + doc[opens]]), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["term", "text_key", "places"])
+
+    found = docs.select(F.xxhash64("text").alias("text_key"), "text").mapInArrow(index, "term long, text_key long, places array<int>")
+    return store(found.groupBy("term", "text_key").agg(F.first("places").alias("places")))
+
+
+def compare(own: np.ndarray, item: np.ndarray, start: int, size: int, near: int, hit: np.ndarray) -> tuple[bool, bool]:
+    """Whether a text with the words ``own`` holds a window of ``item``, which begins at
+    ``start`` in it, exactly, and whether with up to ``near`` words changed. Marks exact ones in ``hit``."""
+    size = min(size, len(item))
+    begin, end = max(0, start), min(len(own), start + len(item))
+    if end - begin < size:
+        return False, False
+    same = np.append(0, np.cumsum(own[begin:end] == item[begin - start : end - start]))
+    agree = same[size:] - same[:-size]
+    exact = np.flatnonzero(agree == size)
+    for place in exact:
+        hit[begin + place : begin + place + size] = True
+    return len(exact) > 0, bool(((agree >= size - near) & (agree < size)).any())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, near: int = 2) -> DataFrame:
@@ -149,68 +127,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13, ne
     Null texts have no words, and items without an id or words are not searched.
     Repeated rows stay repeated; other columns are ignored.
     """
-    nothing = {"hit": "binary", "items": "array<string>", "near_items": "array<string>"}
-    state = docs.select("doc_id", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()))
-
-    def searched(found: DataFrame, items: list[tuple[str, str]], last: bool) -> DataFrame:
-        windows = build_windows(items, size)
-        searcher = Searcher(windows, term_counts(docs, windows.vocabulary), near) if len(windows.items) else None
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hits, exact_items, near_items, n_words = [], [], [], []
-                for words in word_slices(batch.column(1), ALPHANUMERIC_WORDS):
-                    covered = np.zeros(len(words.hashes) + 1, np.int64)
-                    by_doc: dict[int, tuple[set[str], set[str]]] = {}
-                    if searcher:
-                        window, start, exact = searcher.find(_terms(words.hashes, windows.vocabulary), words.bounds)
-                        np.add.at(covered, start[exact], 1)
-                        np.add.at(covered, (start + windows.lengths[window])[exact], -1)
-                        doc = np.searchsorted(words.bounds, start, side="right") - 1
-                        for d, w, e in zip(doc.tolist(), window.tolist(), exact.tolist(), strict=True):
-                            by_doc.setdefault(d, (set(), set()))[not e].update(windows.items[w])
-                    hit = np.cumsum(covered)[:-1] > 0
-                    for i in range(words.n_docs):
-                        row = words.first + i
-                        own = hit[words.bounds[i] : words.bounds[i + 1]]
-                        if (old := batch.column(2)[row].as_py()) is not None:
-                            own = own | np.unpackbits(np.frombuffer(old, np.uint8), count=len(own)).astype(bool)
-                        exact_ids, near_ids = by_doc.get(i, (set(), set()))
-                        exact_items.append(sorted(exact_ids.union(batch.column(3)[row].as_py() or ())))
-                        near_items.append(sorted(near_ids.union(batch.column(4)[row].as_py() or ())))
-                        hits.append(int(own.sum()) if last else np.packbits(own).tobytes())
-                        n_words.append(len(own))
-                lists = [pa.array(exact_items, pa.list_(pa.string())), pa.array(near_items, pa.list_(pa.string()))]
-                if last:
-                    digests = [hashlib.sha256(",".join(x).encode()).hexdigest() for x in exact_items]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), pa.array(n_words, pa.int64()), pa.array(hits, pa.int64()), pa.array(digests, pa.string()), *lists],
-                        ["doc_id", "n_words", "n_hit", "items_sha256", "items", "near_items"],
-                    )
-                else:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), batch.column(1), pa.array(hits, pa.binary()), *lists],
-                        ["doc_id", "text", "hit", "items", "near_items"],
-                    )
-
-        if last:
-            return found.mapInArrow(
-                search,
-                id_schema(docs, "n_words long, n_hit long, items_sha256 string, items array<string>, near_items array<string>"),
-            )
-        return cut_lineage(
-            found.mapInArrow(search, id_schema(docs, "text string, hit binary, items array<string>, near_items array<string>"))
-        )
-
-    # The test set streams through the driver one pass at a time.
-    part, n_words = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator():
-        words = row.text.count(" ") + 1
-        if part and n_words + words > PASS_WORDS:
-            state, part, n_words = searched(state, part, False), [], 0
-        part.append((row.item_id, row.text))
-        n_words += words
-    return searched(state, part, True).select(
+    items = read_items(benchmark)
+    counts = cut_lineage(term_counts(docs, key_filter(items.select(F.explode("words").alias("term")), "term")))
+    chosen = cut_lineage(choose_terms(items, counts, size, near))
+    # Where a passage occurs, with its permitted changes, at least two of its terms agree on its start.
+    starts = (
+        chosen.join(postings(docs, key_filter(chosen, "term")), "term")
+        .select("text_key", "item", F.explode(F.transform("places", lambda p: p - F.col("place"))).alias("start"))
+        .groupBy("text_key", "item", "start")
+        .agg(F.count("*").alias("n"))
+        .join(items, "item")
+        .filter(F.col("n") >= F.least(F.size("words"), F.lit(2)))
+    )
+    places = cut_lineage(
+        starts.groupBy("text_key").agg(F.collect_list(F.struct("item_id", "words", "start")).alias("places"))
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for words in word_slices(batch.column(1), ALPHANUMERIC_WORDS):
+                for i in range(words.n_docs):
+                    own = words.hashes[words.bounds[i] : words.bounds[i + 1]].view(np.int64)
+                    hit, exact_items, near_items = np.zeros(len(own), bool), set(), set()
+                    for place in batch.column(2)[words.first + i].as_py() or ():
+                        passage = np.array(place["words"])
+                        # Short items must match exactly.
+                        changes = near if len(passage) >= size else 0
+                        exact, close = compare(own, passage, place["start"], size, changes, hit)
+                        exact_items.update([place["item_id"]] * exact)
+                        near_items.update([place["item_id"]] * close)
+                    digest = hashlib.sha256(",".join(sorted(exact_items)).encode()).hexdigest()
+                    rows.append((len(own), int(hit.sum()), digest, sorted(exact_items), sorted(near_items)))
+            if rows:
+                kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string())]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *(c.split()[0] for c in _FOUND.split(", "))])
+
+    # Only texts with such places are shuffled; the others just have their words counted.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    marked = keyed.withColumn("maybe", may_contain(places, "text_key")("text_key"))
+    nothing = F.lit(None).cast(places.schema["places"].dataType).alias("places")
+    looked_at = marked.filter("maybe").join(places, "text_key", "left").select("doc_id", "text", "places")
+    found = marked.filter("NOT maybe").select("doc_id", "text", nothing).union(looked_at).mapInArrow(search, id_schema(docs, _FOUND))
+    return found.select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -190,10 +190,7 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("pass_words", [500_000, 40])
-def test_contamination(spark, monkeypatch, pass_words):
-    """Also with a test set that takes several passes."""
-    monkeypatch.setattr(decontaminate, "PASS_WORDS", pass_words)
+def test_contamination(spark):
     rows = texts()
     plain = {i: t for i, t in rows}
     items = [(1, plain[5]), (20, " ".join(plain[6].split()[:20])), (3, "A b"), (4, None), (5, "?"), (None, plain[7]), (6, plain[5])]
@@ -216,6 +213,7 @@ def test_contamination(spark, monkeypatch, pass_words):
     got = decontaminate.find_contamination(frame(spark), benchmark)
     assert rows_of(got, "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == Counter(expected)
     assert decontaminate.find_contamination(frame(spark), benchmark.limit(0)).filter("n_hit > 0").count() == 0
+    assert decontaminate.find_contamination(frame(spark, []), benchmark).count() == 0
 
 
 def test_near_contamination(spark):
