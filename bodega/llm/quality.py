@@ -83,16 +83,30 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, rounds: int
 
 def train(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit the model on ``labelled`` (doc_id, text, good: boolean), at most
-    TRAINING_DOCS of its rows, in one task."""
+    TRAINING_DOCS of its rows, in one task.
+
+    The task gets features, whose number is bounded, not texts. It takes them in
+    order of doc_id, so the same rows always give the same model. Of different texts
+    with one id, one is used, always the same.
+    """
+
+    def to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([np.sort(f).astype(np.int32) for f in features(batch.column(3))], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found], ["id", "good", "text_key", "features"])
 
     def run(table: pa.Table) -> pa.Table:
-        text = pa.concat_arrays(table.column("text").chunks)
-        good = np.array(table.column("good").to_pylist(), bool)
-        ratios, weights, bias = fit(list(features(text)), good)
+        table = table.sort_by("id")
+        rows = [np.asarray(f.values) for f in table.column("features")]
+        ratios, weights, bias = fit(rows, np.array(table.column("good").to_pylist(), bool))
         return pa.table({"ratios": [ratios.astype(np.float32).tobytes()], "weights": [weights.astype(np.float32).tobytes()], "bias": [float(bias)]})
 
     row = (
-        labelled.groupBy(F.lit(0).alias("all"))
+        labelled.select(F.col("doc_id").cast("string").alias("id"), "good", F.xxhash64("text").alias("text_key"), "text")
+        .mapInArrow(to_features, "id string, good boolean, text_key long, features array<int>")
+        .groupBy("id", "good")
+        .agg(F.min(F.struct("text_key", "features"))["features"].alias("features"))
+        .groupBy(F.lit(0).alias("all"))
         .applyInArrow(run, "ratios binary, weights binary, bias double")
         .head()
     )
@@ -122,8 +136,7 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str]
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_DOCS)
     )
-    texts = docs.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["doc_id"])
-    ratios, weights, bias = train(texts.select("text", "good"))
+    ratios, weights, bias = train(docs.select("doc_id", "text").join(known, "doc_id"))
     scaled, squares = (ratios * weights).astype(np.float64), ratios.astype(np.float64) ** 2
 
     def score(text: pa.Array) -> pa.Array:

@@ -245,6 +245,14 @@ def test_quality_on_held_out_documents(spark):
     assert np.mean([r.predicted == (r.doc_id < 60) for r in held_out]) > 0.95
     assert got[998].score == got[999].score and all(0 <= r.score <= 1 for r in got.values())
     assert {r.predicted for r in quality.score_quality(frame(spark, rows), labels.limit(0)).collect()} == {1}
+    # The order of the rows changes nothing, also where one id has two texts.
+    twice = [*rows, (5, junk[0])]
+    scores = [
+        {(r.doc_id, r.score) for r in quality.score_quality(frame(spark, some).repartition(n), labels.repartition(n)).collect()}
+        for n, some in ((1, twice), (4, twice[::-1]))
+    ]
+    assert scores[0] == scores[1]
+    assert quality.score_quality(frame(spark, []), labels).count() == 0
 
 
 @pytest.mark.parametrize("batches", [1, 6])
