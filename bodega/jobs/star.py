@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bodega.jobs.flights import RAW_TABLE, _cleaned, stage_cleaning
 from bodega.plans import booking_star as bs
 from bodega.plans import flight_cleaning as fc
+from bodega.plans import star_refresh
 from bodega.plans.flight_model import load_summary
-from bodega.session import ensure_loaded, input_signature, work_dir
+from bodega.session import ensure_loaded, input_signature, state_dir, work_dir
 from bodega.sources.sinks import full_refresh
 from bodega.sources.tables import table_path
 
@@ -106,6 +107,13 @@ def reload_flight_star_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return _summary(s)
 
 
+def refresh_flight_star_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Add the records that no earlier run has seen to a star of its own, which
+    equals one full load of the whole file; one row per star table as above."""
+    raw = fc.read_raw_flights(spark, table_path(root, RAW_TABLE))
+    return _summary(star_refresh.add_delivery(spark, state_dir(spark, root, "star_deliveries"), raw))
+
+
 def passenger_dimension(spark: SparkSession, root: str) -> DataFrame:
     return star(spark, root).passengers
 
