@@ -19,20 +19,24 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import accumulate, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from bodega.llm.common import cut_lineage, id_schema, store
+from bodega.llm.common import id_schema, store
 from bodega.llm.trie_bpe import byte_alphabet
 
+#: How byte-level BPE splits a text before merging.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space after a visible character.
 WORD_CUT = re.compile(r"(?<=\S) ")
 #: Characters of words that a task remembers before it starts its memo anew.
@@ -43,31 +47,28 @@ PACK_LINKS = 1_000_000
 ID_BITS = 32
 
 
-@dataclass
-class Word:
-    """Alignment of one word: numbers of tokens and groups, the groups as text, and its links."""
+class Word(NamedTuple):
+    """Alignment of one word: numbers of tokens and groups, the groups as text, and its links (packed longs)."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: tuple[int, ...]
+    links: bytes
 
 
 def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> Word:
     """Align the ids ``a`` and ``b`` of one text; size_a[i] and size_b[i] are the bytes of id i."""
-    ends_a, ends_b, end = {}, {}, 0
-    for i, token in enumerate(a, 1):
-        end += size_a[token]
-        ends_a[end] = i
-    end = 0
-    for i, token in enumerate(b, 1):
-        end += size_b[token]
-        ends_b[end] = i
+    ends_a = dict(zip(accumulate(map(size_a.__getitem__, a)), count(1)))
+    ends_b = dict(zip(accumulate(map(size_b.__getitem__, b)), count(1)))
     groups, links, i, j = [], [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
         part_a, part_b = a[i : ends_a[end]], b[j : ends_b[end]]
         i, j = ends_a[end], ends_b[end]
+        if len(part_a) == len(part_b) == 1:
+            groups.append(f"{part_a[0]}|{part_b[0]}")
+            links.append(part_a[0] << ID_BITS | part_b[0])
+            continue
         groups.append(",".join(map(str, part_a)) + "|" + ",".join(map(str, part_b)))
         if len(part_a) == 1 or len(part_b) == 1:
             links += [x << ID_BITS | y for x in part_a for y in part_b]
@@ -86,7 +87,27 @@ def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> W
             if step_b:
                 y += 1
                 end_b += size_b[part_b[y]]
-    return Word(len(a), len(b), len(groups), ";".join(groups), tuple(links))
+    return Word(len(a), len(b), len(groups), ";".join(groups), struct.pack(f"={len(links)}q", *links))
+
+
+def byte_level_encoder(definition: str) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """(encoder, bytes of each id) for a byte-level BPE file of the ``tokenizers`` library.
+
+    Raises ValueError if its ids do not follow the order of its merges, by which
+    the encoder goes.
+    """
+    parsed = json.loads(definition)
+    added = {token["content"] for token in parsed["added_tokens"]}
+    vocab = {s: i for s, i in parsed["model"]["vocab"].items() if s not in added}
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in parsed["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of merged tokens must follow the order of the merges")
+    byte_of = {c: b for b, c in byte_alphabet().items()}
+    ranks = {bytes(byte_of[c] for c in s): i for s, i in vocab.items()}
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for text, i in ranks.items():
+        spelled[i] = text
+    return tiktoken.Encoding("file", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}), spelled
 
 
 class Aligner:
@@ -94,14 +115,8 @@ class Aligner:
     a SentencePiece BPE model (B), which adds a space before the text itself."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.a, self.bytes_a = byte_level_encoder(definition)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        byte_of = {c: b for b, c in byte_alphabet().items()}
-        strings = {i: s for s, i in json.loads(definition)["model"]["vocab"].items()}
-        self.bytes_a = [bytes(byte_of[c] for c in strings.get(i, "")) for i in range(max(strings) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
@@ -112,10 +127,8 @@ class Aligner:
         self.chars = 0
 
     def _learn(self, words: list[str]) -> None:
-        encoded_a = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        encoded_b = self.b.encode(words, num_threads=1)
-        for word, a, b in zip(words, encoded_a, encoded_b, strict=True):
-            a, text = a.ids, b" " + word.encode()
+        for word, b in zip(words, self.b.encode(words, num_threads=1), strict=True):
+            a, text = self.a.encode_ordinary(" " + word), b" " + word.encode()
             b = b or [self.space]  # the encoder leaves an empty text empty
             same = b"".join(map(self.bytes_a.__getitem__, a)) == text == b"".join(map(self.bytes_b.__getitem__, b))
             self.memo[word] = align(a, b, self.size_a, self.size_b) if same else None
@@ -137,6 +150,21 @@ class Aligner:
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string"
 
 
+def pack_texts(doc_ids: pa.Array, pack: int, codes: list[np.ndarray], rows: list[tuple]) -> pa.RecordBatch:
+    """One row for each text of a pack, with its links as numbers of the pack's
+    distinct pairs. The first row also holds these pairs and how often each occurs."""
+    pairs, places, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+
+    def lists(sizes: list[int], values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+    first = [len(pairs)] + [0] * (len(codes) - 1)
+    columns = [lists([len(c) for c in codes], places.astype(np.int32)), lists(first, pairs), lists(first, times)]
+    columns += [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.string()] * 2, strict=True)]
+    names = ["doc_id", "pack", "places", "pairs", "times", *(c.split()[0] for c in _COUNTS.split(", "))]
+    return pa.RecordBatch.from_arrays([doc_ids, pa.array(np.full(len(codes), pack)), *columns], names)
+
+
 def align_documents(docs: DataFrame, definition: str, model: bytes, with_groups: bool = False) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) for each row of ``docs`` (doc_id, text).
 
@@ -153,43 +181,25 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, with_groups:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pack, links = Aligner(definition, model), TaskContext.get().partitionId() << 32, 0
+        aligner, pack = Aligner(definition, model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows, packs, codes = [], [], []
-            for text in batch.column(1):
-                words = aligner.words(text.as_py())
-                if not words:
-                    rows.append((0, 0, 0, 0, "", "" if with_groups else None))
-                    codes.append(np.zeros(0, np.int64))
-                else:
-                    groups = ";".join([w.groups for w in words])
-                    codes.append(np.array([code for w in words for code in w.links], np.int64))
-                    rows.append(
-                        (
-                            sum([w.n_a for w in words]),
-                            sum([w.n_b for w in words]),
-                            sum([w.n_groups for w in words]),
-                            len(codes[-1]),
-                            hashlib.sha256(groups.encode()).hexdigest(),
-                            groups if with_groups else None,
-                        )
-                    )
+            rows, codes, links, begin = [], [], 0, 0
+            for end, text in enumerate(batch.column(1), 1):
+                words = aligner.words(text.as_py()) or []
+                groups = ";".join([w.groups for w in words])
+                codes.append(np.frombuffer(b"".join([w.links for w in words]), np.int64))
                 links += len(codes[-1])
-                packs.append(pack)
-                if links > PACK_LINKS:
-                    pack, links = pack + 1, 0
-            if not rows:
-                continue
-            offsets = np.append(0, np.cumsum([len(c) for c in codes])).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(codes)))
-            counts = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.string()] * 2, strict=True)]
-            names = ["doc_id", "pack", "links", *(c.split()[0] for c in _COUNTS.split(", "))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packs, pa.int64()), lists, *counts], names)
-
-    schema = id_schema(docs, f"pack long, links array<long>, {_COUNTS}")
+                digest = hashlib.sha256(groups.encode()).hexdigest() if words else ""
+                sums = [sum([w[i] for w in words]) for i in range(3)]
+                rows.append((*sums, len(codes[-1]), digest, groups if with_groups else None))
+                if links > PACK_LINKS or end == len(batch):
+                    yield pack_texts(batch.column(0).slice(begin, end - begin), pack, codes, rows)
+                    rows, codes, links, begin, pack = [], [], 0, end, pack + 1
+
+    schema = id_schema(docs, f"pack long, places array<int>, pairs array<long>, times array<long>, {_COUNTS}")
     aligned = store(docs.select("doc_id", "text").mapInArrow(encode, schema))
 
-    in_pack = cut_lineage(aligned.select("pack", F.explode("links").alias("link")).groupBy("pack", "link").agg(F.count("*").alias("n")))
+    in_pack = aligned.select("pack", F.inline(F.arrays_zip(F.col("pairs").alias("link"), F.col("times").alias("n"))))
     second = F.col("link").bitwiseAND((1 << ID_BITS) - 1)
     pairs = in_pack.groupBy("link").agg(F.sum("n").alias("count")).withColumn("b", second)
     # One row for each id of the second vocabulary.
@@ -198,17 +208,17 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, with_groups:
     known = in_pack.select(F.col("pack").alias("of"), "link").join(counts, "link")
 
     def look_up(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["link"].to_numpy())
-        link, count, best = (known[c].to_numpy()[order] for c in ("link", "count", "best"))
-        lists = texts["links"].combine_chunks()
-        place = np.searchsorted(link, lists.flatten().to_numpy())
+        order = np.argsort(known["link"].to_numpy())  # the order in which the pack numbers its pairs
+        times, best = (known[c].to_numpy()[order] for c in ("count", "best"))
+        lists = texts["places"].combine_chunks()
+        place = lists.flatten().to_numpy()
         ends = np.cumsum(lists.value_lengths().to_numpy())
-        for name, values in (("n_best", best), ("count_sum", count)):
+        for name, values in (("n_best", best), ("count_sum", times)):
             total = np.append(0, np.cumsum(values[place].astype(np.int64))) if len(place) else np.zeros(1, np.int64)
             texts = texts.append_column(name, pa.array(np.diff(total[ends], prepend=0)))
-        return texts.drop_columns(["pack", "links"])
+        return texts.drop_columns(["pack", "places"])
 
-    result = aligned.groupBy("pack").cogroup(known.groupBy("of")).applyInArrow(
+    result = aligned.drop("pairs", "times").groupBy("pack").cogroup(known.groupBy("of")).applyInArrow(
         look_up, id_schema(docs, f"{_COUNTS}, n_best long, count_sum long")
     )
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -70,7 +71,8 @@ def test_alignment_equals_the_libraries(spark, monkeypatch, pack_links):
 def test_links_are_the_overlapping_tokens():
     # Bytes: A is 3 + 2 + 4 long, B is 2 + 4 + 3.
     word = token_alignment.align([1, 2, 3], [4, 5, 6], [0, 3, 2, 4], [0, 0, 0, 0, 2, 4, 3])
-    assert [(code >> 32, code & 0xFFFF) for code in word.links] == [(1, 4), (1, 5), (2, 5), (3, 5), (3, 6)]
+    links = np.frombuffer(word.links, np.int64)
+    assert [(code >> 32, code & 0xFFFF) for code in links] == [(1, 4), (1, 5), (2, 5), (3, 5), (3, 6)]
     assert (word.n_groups, word.groups) == (1, "1,2,3|4,5,6")
 
 
