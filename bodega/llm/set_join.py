@@ -25,7 +25,7 @@ BLOCK_SHINGLES = 1_000_000
 #: Sets of a list that are compared with each other by their sketches. Longer lists stay together.
 LIST_SETS = 64
 #: Bytes of sketches that are compared at a time.
-COMPARED_BYTES = 1 << 24
+COMPARED_BYTES = 1 << 20
 
 #: Finds links among sets of sorted hashes: (sets, percent, side) -> (component, number of links) of each.
 #: With ``side`` (0 or 1 for each set), only links between the sides are needed.
