@@ -66,16 +66,18 @@ def fit(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, rounds: int
     share = good.mean()
     most = np.where(good, cost * 0.5 / share, cost * 0.5 / (1 - share))
     sign = np.where(good, 1.0, -1.0)
-    values = [ratios[row] / max(np.linalg.norm(ratios[row]), 1e-9) for row in rows]
+    # Scaled rows are made when they are needed: all of them take twice the memory of the features.
+    lengths = [max(np.linalg.norm(ratios[row]), 1e-9) for row in rows]
     dual, bias = np.zeros(len(rows)), 0.0
     rng = np.random.default_rng(0)
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
-            gradient = sign[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            values = ratios[rows[i]] / lengths[i]
+            gradient = sign[i] * (weights[rows[i]] @ values + bias) - 1
             # The row's squared length is 1, and 1 more for the bias.
             new = min(max(dual[i] - gradient / (2.0 if len(rows[i]) else 1.0), 0.0), most[i])
             if change := (new - dual[i]) * sign[i]:
-                weights[rows[i]] += change * values[i]
+                weights[rows[i]] += change * values
                 bias += change
                 dual[i] = new
     return ratios, weights, bias
