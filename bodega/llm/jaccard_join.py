@@ -30,7 +30,7 @@ from bodega.llm.set_join import LIST_SETS, document_sets, join_clusters, links_o
 from bodega.llm.words import mix, ranges
 
 #: Entries of the inverted index that are read at a time.
-INDEX_ROWS = 1_000_000
+INDEX_ROWS = 400_000
 #: Sets whose parts a task remembers having sent, so that copies are sent once.
 SENT_SETS = 200_000
 
@@ -182,7 +182,7 @@ def join_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                     sent.add(key)
                     parts.append(part_hashes(members, percent).view(np.int64))
                     keys.append(np.full(len(parts[-1]), key))
-                if len(keys) >= 500:
+                if len(keys) >= 200:
                     yield pa.RecordBatch.from_arrays([np.concatenate(keys), np.concatenate(parts)], ["set_key", "list"])
                     keys, parts = [], []
             if keys:

@@ -21,7 +21,7 @@ from bodega.llm.components import components
 from bodega.llm.words import WHITESPACE_WORDS, mix, shingle_hashes, word_slices
 
 #: N-grams of all sets in one block of a candidate cluster.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 #: Sets of a list that are compared with each other by their sketches. Longer lists stay together.
 LIST_SETS = 64
 #: Bytes of sketches that are compared at a time.
