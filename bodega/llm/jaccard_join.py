@@ -3,7 +3,9 @@
 1. Every document becomes the set of its n-gram hashes. Two linked sets differ
    in few members, so when the hash range is cut into one part more than that,
    some part is equal in both. Documents that share such a part are candidates,
-   unless small sketches of their sets prove that they cannot link.
+   unless small sketches of their sets prove that they cannot link. Where very many
+   documents share a part, usually that of a common passage, they are candidates
+   only if they also share one of their less common n-grams.
 2. Each cluster of candidates is joined through an inverted index whose lists
    are ordered by set size: blocks of sizes that cannot link are skipped, and
    the overlaps of a set are derived from those of the similar set before it by
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bodega.llm.common import cut_lineage
+from bodega.llm.common import cut_lineage, key_filter, may_contain, store
 from bodega.llm.set_join import LIST_SETS, document_sets, join_clusters, links_only_equal, plausible_edges, set_key, set_table
 from bodega.llm.words import mix, ranges
 
@@ -81,6 +83,17 @@ def part_hashes(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(result) if result else np.zeros(0, np.uint64)
 
 
+def rarest_members(members: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The members of a set of which linked sets have at least one in common.
+
+    All sets must order their members alike: here the ``common`` ones come last.
+    Linked sets share at least ``percent`` / 100 of each, so the first member that
+    both hold stands before that many last ones in both orders.
+    """
+    order = np.lexsort((members, common))
+    return members[order[: len(members) - -(-len(members) * percent // 100) + 1]]
+
+
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(component, number of links) of each set; distinct sorted hash arrays.
 
@@ -151,6 +164,55 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     return result
 
 
+def _shared_lists(parts: DataFrame) -> DataFrame:
+    """(list, set_key, first, n) of the lists that hold different sets; ``first`` is the smallest key."""
+    return cut_lineage(
+        parts.withColumns(
+            {
+                "first": F.expr("min(set_key) OVER (PARTITION BY list)"),
+                "last": F.expr("max(set_key) OVER (PARTITION BY list)"),
+                "n": F.expr("count(*) OVER (PARTITION BY list)"),
+            }
+        )
+        .filter("first <> last")
+        .select("list", "set_key", "first", "n")
+    )
+
+
+def _edges_of_crowded(docs: DataFrame, sets: DataFrame, crowded: DataFrame, n: int, percent: int) -> DataFrame:
+    """(node, other) that connect all ``crowded`` sets (set_key) that link with each other."""
+    chosen = cut_lineage(sets.join(crowded, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key")).select("text_key"))
+    texts = store(
+        docs.select(F.xxhash64("text").alias("text_key"), "text")
+        .filter(may_contain(chosen, "text_key")("text_key"))
+        .groupBy("text_key")
+        .agg(F.first("text").alias("text"))
+        .join(chosen, "text_key")
+        .select("text")
+    )
+
+    def to_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in document_sets(batch.column(0), n):
+                yield pa.RecordBatch.from_arrays([members.view(np.int64)], ["member"])
+
+    counts = texts.mapInArrow(to_members, "member long").groupBy("member").agg(F.count("*").alias("n"))
+    is_common = key_filter(counts.filter(F.col("n") > LIST_SETS), "member")
+
+    def to_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in document_sets(batch.column(0), n):
+                rarest = rarest_members(members, is_common(members.view(np.int64)), percent).view(np.int64)
+                yield pa.RecordBatch.from_arrays([np.full(len(rarest), set_key(members)), rarest], ["set_key", "list"])
+
+    shared = _shared_lists(texts.mapInArrow(to_rarest, "set_key long, list long"))
+    # What is still crowded consists of common n-grams for the most part.
+    long = shared.filter((F.col("n") > LIST_SETS) & (F.col("set_key") != F.col("first"))).select(
+        F.col("set_key").alias("node"), F.col("first").alias("other")
+    )
+    return long.union(plausible_edges(shared.filter(F.col("n") <= LIST_SETS).select("list", "set_key"), sets, percent))
+
+
 def join_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each row of ``docs`` (doc_id, text)."""
     return join_texts(docs, n, percent).select("doc_id", "n_shingles", "component_id", "n_links")
@@ -191,21 +253,9 @@ def join_texts(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 sent.clear()
 
     sets = set_table(docs, n, percent)
-    # Candidates: sets that share a part. Those of a long list are all linked to its first.
-    parts = docs.select("text").mapInArrow(to_parts, "set_key long, list long")
-    shared = cut_lineage(
-        parts.withColumns(
-            {
-                "first": F.expr("min(set_key) OVER (PARTITION BY list)"),
-                "last": F.expr("max(set_key) OVER (PARTITION BY list)"),
-                "n": F.expr("count(*) OVER (PARTITION BY list)"),
-            }
-        )
-        .filter("first <> last")
-        .select("list", "set_key", "first", "n")
-    )
-    long = shared.filter((F.col("n") > LIST_SETS) & (F.col("set_key") != F.col("first"))).select(
-        F.col("set_key").alias("node"), F.col("first").alias("other")
-    )
-    short = shared.filter(F.col("n") <= LIST_SETS).select("list", "set_key")
-    return join_clusters(docs, sets, long.union(plausible_edges(short, sets, percent)), n, percent, link_sets)
+    # Candidates: sets that share a part.
+    shared = _shared_lists(docs.select("text").mapInArrow(to_parts, "set_key long, list long"))
+    short = plausible_edges(shared.filter(F.col("n") <= LIST_SETS).select("list", "set_key"), sets, percent)
+    crowded = cut_lineage(shared.filter(F.col("n") > LIST_SETS).select("set_key").distinct())
+    edges = short if crowded.isEmpty() else short.union(_edges_of_crowded(docs, sets, crowded, n, percent))
+    return join_clusters(docs, sets, edges, n, percent, link_sets)

@@ -78,3 +78,19 @@ def test_many_tiny_texts_form_no_cluster(spark):
         joined = join(docs)
         assert joined.filter("component_id <> doc_id % 50000 OR n_shingles <> 1").isEmpty()
     assert set_join.set_table(docs, 5, 80).filter("sketch IS NOT NULL").isEmpty()
+
+
+def test_a_common_passage_alone_makes_no_candidates(spark, monkeypatch):
+    passage = " ".join(f"common{k}" for k in range(84))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{k}" for k in range(36))) for i in range(300)]
+    rows += [(1000 + i, f"{rows[i][1]} more") for i in range(0, 300, 50)]
+    proposed = []
+
+    def join_clusters(docs, sets, edges, *rest):
+        proposed.extend(edges.filter("node <> other").distinct().collect())
+        return set_join.join_clusters(docs, sets, edges, *rest)
+
+    monkeypatch.setattr(jaccard_join, "join_clusters", join_clusters)
+    found = jaccard_join.join_documents(frame(spark, rows), n=5, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert len({frozenset(edge) for edge in proposed}) == 6
