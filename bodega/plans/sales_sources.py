@@ -105,6 +105,9 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.coalesce(F.col("__kind"), F.lit("")) == "", F.array(F.lit("unknown_format")))
         .when(F.col("__n") != len(FEED_FIELDS), F.array(F.lit("field_count"))).otherwise(field_reasons),
     )
+    # A filter on a computed column would be moved below it and parse the line again for
+    # every mention of a field. It cannot move below a generated row.
+    staged = staged.select(F.explode(F.array(F.struct("*"))).alias("__parsed")).select("__parsed.*")
     ok = F.size("__reasons") == 0
     out_cols = {
         "source": by_kind(lambda s: F.lit(s[0])),

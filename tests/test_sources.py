@@ -80,3 +80,10 @@ def test_line_numbers_survive_many_splits(spark, scratch_dir):
     assert len(got) == 20000
     assert got[1] == "line 1\r" and got[2] == "line 2" and got[20000] == "line 20000"
     assert all(got[i].rstrip("\r") == f"line {i}" for i in range(1, 20001))
+
+
+def test_a_feed_line_is_split_once(spark, scratch_dir):
+    """Filters on what a line holds must not parse it again for every field."""
+    spark.createDataFrame([("a.comp", 2, "x")], "file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/lines")
+    for df in parse_feed_lines(spark.read.parquet(f"{scratch_dir}/lines")):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
