@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bodega.functions.math import bucketize, safe_divide
 from bodega.functions.parse import parse_int_text, parse_price, parse_strict_decimal, parse_timestamp, parse_timestamps
-from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, NA_TOKENS, normalize_code, null_tokens, recode, route_label
+from bodega.functions.text import GENDER_MAP, GENDER_MAP_STAR, NA_TOKENS, normalize_code, null_tokens, recode, route_label, strip_text
 from bodega.plans.flight_model import AGE_BANDS, AGE_BAND_DEFAULT
 
 
@@ -92,3 +92,10 @@ def test_age_bands(spark):
 def test_safe_divide(spark):
     df = spark.createDataFrame([(1.0, 0.0), (None, 2.0), (3.0, 2.0)], "a double, b double")
     assert [r[0] for r in df.select(safe_divide(F.col("a"), F.col("b"), 0.0)).collect()] == [0.0, 0.0, 1.5]
+
+
+def test_strip_text_removes_all_unicode_white_space(spark):
+    """The same characters as white space in a Unicode-aware pattern, at both ends only."""
+    chars = spark.range(1, 0xD800).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    text = F.concat("c", F.lit("a"), "c", F.lit("b"), "c")
+    assert chars.where(strip_text(text) != F.regexp_replace(text, r"(?U)^\s+|\s+$", "")).count() == 0
