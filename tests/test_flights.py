@@ -1,13 +1,16 @@
 """Flight cleaning, normalized model and booking star on small made-up rows."""
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bodega.jobs import dashboard, flights, star
 from bodega.plans import booking_star as bs
 from bodega.plans import dashboard as d
 from bodega.plans import flight_cleaning as fc
 from bodega.plans import flight_model as fm
+from bodega.session import work_dir
 from tests.rawflights import row, write_raw
 
 
@@ -167,3 +170,16 @@ def test_measures_by_any_grouping_under_slicers(spark):
     assert (out["FIRST"].total_flights, out["FIRST"].on_time_pct) == (1, 0.0)
     card = d.evaluate(f, measures=["total_revenue", "revenue_per_flight"], airlines=["X"]).head()
     assert (card.total_revenue, card.revenue_per_flight) == (10.0, 5.0)
+
+
+def test_queries_over_cleaned_rows_load_no_model(spark, scratch_dir):
+    """Cleaned rows are stored apart from the models, and the star's recoding gives what its own cleaning did."""
+    rows = [row(record_id=str(i), passenger_id=f"p{i}", passenger_gender=g) for i, g in enumerate(("nb", "NoBinario", "m", "X", None))]
+    path = write_raw(spark, rows, f"{scratch_dir}/flight_records_raw.parquet")
+    flights.airline_name_variants(spark, scratch_dir).collect()
+    cards = dashboard.summary_cards(spark, scratch_dir).head()
+    assert cards.total_flights == 5
+    target = work_dir(spark, scratch_dir)
+    assert sorted(os.listdir(target)) == ["cleaned_flights"]
+    own = fc.clean_star_flights(fc.read_raw_flights(spark, path)).clean
+    assert sorted(map(str, star.star_cleaned_rows(spark, scratch_dir).clean.collect())) == sorted(map(str, own.collect()))
