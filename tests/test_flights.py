@@ -183,3 +183,19 @@ def test_queries_over_cleaned_rows_load_no_model(spark, scratch_dir):
     assert sorted(os.listdir(target)) == ["cleaned_flights"]
     own = fc.clean_star_flights(fc.read_raw_flights(spark, path)).clean
     assert sorted(map(str, star.star_cleaned_rows(spark, scratch_dir).clean.collect())) == sorted(map(str, own.collect()))
+
+
+def test_records_are_not_shuffled_to_find_their_passengers(spark, scratch_dir):
+    """Only passengers that could not load are looked up, and their bookings are rejected."""
+    rows = [row(record_id="1", passenger_id="p1"), row(record_id="2", passenger_id="p2", passenger_nationality="N" * 51)]
+    stored = {}
+
+    def stage(df, name):
+        stored[name] = df
+        df.write.parquet(f"{scratch_dir}/{name}")
+        return spark.read.parquet(f"{scratch_dir}/{name}")
+
+    m = fm.build_model(cleaned(spark, rows, f"{scratch_dir}/raw"), stage)
+    assert [r[0] for r in stored["absent_passengers"].collect()] == ["p2"]
+    assert [r.passenger_id for r in m.bookings.collect()] == ["p1"]
+    assert [r.reasons for r in m.rejects.where("table_name = 'reservas'").collect()] == [["missing_passenger"]]
