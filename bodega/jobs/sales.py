@@ -37,7 +37,7 @@ def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Typed sale rows of the feed files, as staged by the sales load."""
+    """Typed sale rows of the feed files, as stored before the star is loaded."""
     return merge_sales_sources(spark, root).where(F.col("source") != "database")
 
 
@@ -47,22 +47,29 @@ def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_sales_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Database and feed rows in one table, as staged by the sales load."""
-    return spark.read.parquet(f"{_sales_load(spark, root)}/_staging/merged")
+    """Database and feed rows in one table, as stored before the star is loaded."""
+    return spark.read.parquet(f"{_merged_load(spark, root)}/merged")
+
+
+def _merged_load(spark: SparkSession, root: str, force: bool = False) -> str:
+    """Folder of the merged sales, stored apart from the star: queries over them need no star."""
+    signature = input_signature(spark, [table_path(root, DB_TABLE), table_path(root, FEED_TABLE)])
+
+    def load(folder: str) -> None:
+        write_table(src.merge_sources(extract_sales_database(spark, root), _feeds(spark, root)[0]), f"{folder}/merged")
+
+    return ensure_loaded(spark, work_dir(spark, root, "merged_sales"), signature, load, force)
 
 
 # The star load.
 
 
-def _write_sales(spark: SparkSession, root: str, target: str) -> None:
-    """Extract and merge (staged once), write the five dimensions in order, look
+def _write_sales(spark: SparkSession, root: str, target: str, force: bool) -> None:
+    """Take the stored merged sales, write the five dimensions in order, look
     up every sale's keys in the stored dimensions (staged once), then write the
     fact, partitioned by sale year, and its rejects from that table. A sale's
     position in it gives the fact's key, so numbering needs no sort."""
-    rows, rejects = _feeds(spark, root)
-    merged = src.merge_sources(extract_sales_database(spark, root), rows)
-    write_table(merged, f"{target}/_staging/merged")
-    merged = spark.read.parquet(f"{target}/_staging/merged")
+    merged = spark.read.parquet(f"{_merged_load(spark, root, force)}/merged")
     dims = ss.build_dimensions(merged)
     written = full_refresh(
         spark,
@@ -73,7 +80,7 @@ def _write_sales(spark: SparkSession, root: str, target: str) -> None:
             ("DimLocalizacion", dims.locations),
             ("DimCanal", dims.channels),
             ("DimCliente_rechazos", dims.customer_rejects),
-            ("FeedRejects", rejects),
+            ("FeedRejects", _feeds(spark, root)[1]),
         ],
         target,
     )
@@ -96,7 +103,7 @@ def _sales_load(spark: SparkSession, root: str, force: bool = False) -> str:
     """Folder of the sales load, which runs first if it is missing or stale."""
     signature = input_signature(spark, [table_path(root, DB_TABLE), table_path(root, FEED_TABLE)])
     target = work_dir(spark, root, "sales_star")
-    return ensure_loaded(spark, target, signature, lambda folder: _write_sales(spark, root, folder), force)
+    return ensure_loaded(spark, target, signature, lambda folder: _write_sales(spark, root, folder, force), force)
 
 
 def stored_star(spark: SparkSession, target: str) -> ss.SalesStar:

@@ -1,6 +1,7 @@
 """Feed parsing, the sales star and its reports on small made-up rows."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from bodega.jobs import sales
@@ -8,6 +9,7 @@ from bodega.plans import olap
 from bodega.plans import sales_reports as sr
 from bodega.plans import sales_sources as src
 from bodega.plans import sales_star as ss
+from bodega.session import work_dir
 
 HEADER = "|".join(name for name, _ in src.FEED_FIELDS)
 
@@ -136,3 +138,11 @@ def test_stored_fact_has_one_key_for_each_sale(spark, data_root):
     keys = [row.TransaccionId for row in fact.select("TransaccionId").collect()]
     assert min(keys) > 0 and len(set(keys)) == len(keys)
     assert len(keys) + sales.sales_fact_rejects(spark, data_root).count() == sales.merge_sales_sources(spark, data_root).count()
+
+
+def test_queries_over_merged_sales_load_no_star(spark, data_root, scratch_dir):
+    for table in ("retail_txns", "maker_feed_lines"):
+        spark.read.parquet(f"{data_root}/{table}.parquet").limit(50).write.parquet(f"{scratch_dir}/{table}.parquet")
+    sales.audit_sales_amounts(spark, scratch_dir).collect()
+    sales.products_bought_together(spark, scratch_dir).collect()
+    assert sorted(os.listdir(work_dir(spark, scratch_dir))) == ["merged_sales", "sales_audit"]
