@@ -28,7 +28,7 @@ from bodega.operators.rowid import SRC_FILE, SRC_ROW
 from bodega.plans import booking_star as bs
 from bodega.plans import flight_cleaning as fc
 from bodega.plans.incremental import keep_keys
-from bodega.sources.sinks import full_refresh, read_stored, write_table
+from bodega.sources.sinks import full_refresh, read_stored, stage_in, write_table
 
 
 def open_rows(raw: DataFrame) -> DataFrame:
@@ -73,8 +73,9 @@ def add_delivery(spark: SparkSession, base: str, raw: DataFrame) -> bs.BookingSt
 
     rows = spark.read.parquet(f"{base}/rows").where(F.col("delivery") <= version).drop("delivery")
     folder = f"{base}/star/{version}"
-    clean = full_refresh(spark, [("_cleaned", fill_open(rows))], folder)["_cleaned"]
-    dims = bs.build_dimensions(clean)
+    stage = stage_in(spark, f"{folder}/_staging")
+    clean = stage(fill_open(rows), "cleaned")
+    dims = bs.build_dimensions(clean, stage)
     if last:
         # Flights are numbered as they are first seen, so later ones never move them.
         before = stored_star(spark, f"{base}/star/{last.version}")
@@ -85,8 +86,8 @@ def add_delivery(spark: SparkSession, base: str, raw: DataFrame) -> bs.BookingSt
         )
     tables = (dims.passengers, dims.flights, dims.routes, dims.payments, dims.dates, dims.member_rejects)
     written = full_refresh(spark, list(zip((*bs.TABLES[:5], "Dim_rechazos"), tables, strict=True)), folder)
-    looked_up = full_refresh(spark, [("_looked_up", bs.look_up_keys(clean, bs.StarDimensions(*written.values())))], folder)
-    fact, rejects = bs.split_fact(looked_up["_looked_up"])
+    looked_up = stage(bs.look_up_keys(clean, bs.StarDimensions(*written.values())), "looked_up")
+    fact, rejects = bs.split_fact(looked_up, stage)
     full_refresh(spark, [("Fact_Reservas", fact), ("Fact_Reservas_rechazos", rejects)], folder)
     log = spark.createDataFrame([(max(top or 0, last.last_record if last else 0),)], "last_record bigint")
     write_table(log.coalesce(1), f"{base}/done/version={version}")

@@ -13,6 +13,7 @@ from bodega.plans import flight_model as fm
 from bodega.plans import olap
 from bodega.plans import sales_reports as sr
 from bodega.plans import sales_star as ss
+from bodega.sources.sinks import stage_in
 from tests.rawflights import row, write_raw
 from tests.test_sales import merged, sale
 
@@ -183,3 +184,31 @@ def test_ordered_keys_with_many_buckets(spark):
     df = spark.range(3000).selectExpr("id * 7 % 3000 AS v", "id % 2 AS w")
     for buckets in (2, 9, 400):
         assert assign_ordered_keys(df, "k", ["v", "w"], buckets=buckets).filter("k <> v + 1").isEmpty()
+
+
+def test_only_repeated_records_need_a_winner(spark, scratch_dir):
+    rows = [
+        ("f", 0, 1, []), ("f", 1, 2, ["no_delay"]), ("f", 2, 2, []), ("f", 3, 2, []),
+        ("f", 4, 3, ["no_route"]), ("f", 5, None, []), ("f", 6, 4, ["no_delay"]), ("f", 7, 4, ["no_delay"]),
+    ]
+    looked_up = spark.createDataFrame(rows, "src_file string, src_row bigint, record_id bigint, reasons array<string>")
+    fact, rejects = bs.split_fact(looked_up, stage_in(spark, scratch_dir))
+    assert sorted(r.record_id for r in fact.collect()) == [1, 2]
+    assert sorted((r.record_id or 0, r.reasons) for r in rejects.collect()) == [
+        (0, []), (2, ["duplicate_record"]), (2, ["duplicate_record", "no_delay"]),
+        (3, ["no_route"]), (4, ["no_delay"]), (4, ["no_delay"]),
+    ]
+    assert [r["__rid"] for r in spark.read.parquet(f"{scratch_dir}/repeated_records").collect()] == [2]
+
+
+def test_star_keys_come_from_members_that_are_stored_once(spark, scratch_dir):
+    columns = [*bs.FLIGHT_TUPLE, "passenger_id", "passenger_gender", "passenger_nationality", "origin_airport", "destination_airport",
+               "sales_channel", "payment_method", "currency", "src_file"]
+    row = dict.fromkeys(columns, "x")
+    dates = dict.fromkeys(("booking_datetime", "departure_datetime", "arrival_datetime"), dt.datetime(2024, 1, 1))
+    clean = spark.createDataFrame(
+        [{**row, **dates, "record_id": i, "src_row": i, "passenger_age": 30, "seat": f"{i % 3}A", "passenger_id": f"p{i % 2}"} for i in range(6)]
+    )
+    dims = bs.build_dimensions(clean, stage_in(spark, scratch_dir))
+    assert spark.read.parquet(f"{scratch_dir}/flight_members").count() == dims.flights.count() == 3
+    assert spark.read.parquet(f"{scratch_dir}/passenger_members").count() == dims.passengers.count() == 2
