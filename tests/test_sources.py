@@ -1,5 +1,6 @@
 """Round trips of readers and writers through fresh folders."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from bodega.functions.text import NA_TOKENS
 from bodega.plans.calendar import calendar
 from bodega.plans.sales_sources import FEED_FIELDS, parse_feed_lines
 from bodega.sources.files import read_csv, read_lines
-from bodega.sources.sinks import add_column, append_rows, create_tables, full_refresh
+from bodega.sources.sinks import add_column, append_rows, create_tables, full_refresh, write_table
 
 
 def test_read_csv_na_tokens(spark, scratch_dir):
@@ -87,3 +88,10 @@ def test_a_feed_line_is_split_once(spark, scratch_dir):
     spark.createDataFrame([("a.comp", 2, "x")], "file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/lines")
     for df in parse_feed_lines(spark.read.parquet(f"{scratch_dir}/lines")):
         assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_written_ids_take_less_room_than_their_text(spark, scratch_dir):
+    ids = spark.range(0, 20_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    write_table(ids, f"{scratch_dir}/ids")
+    stored = sum(os.path.getsize(f) for f in glob.glob(f"{scratch_dir}/ids/*.parquet"))
+    assert stored < 0.7 * 64 * 20_000
