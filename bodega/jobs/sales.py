@@ -32,31 +32,35 @@ def extract_sales_database(spark: SparkSession, root: str) -> DataFrame:
     return src.extract_database(read_table(spark, root, DB_TABLE))
 
 
-def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return src.parse_feed_lines(read_table(spark, root, FEED_TABLE))
-
-
 def parse_maker_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Typed sale rows of the feed files, as stored before the star is loaded."""
     return merge_sales_sources(spark, root).where(F.col("source") != "database")
 
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Feed lines that could not be read, as quarantined by the sales load."""
-    return spark.read.parquet(f"{_sales_load(spark, root)}/FeedRejects")
+    """Feed lines that could not be read, as stored before the star is loaded."""
+    return _stored_sales(spark, _merged_load(spark, root))[1]
 
 
 def merge_sales_sources(spark: SparkSession, root: str) -> DataFrame:
     """Database and feed rows in one table, as stored before the star is loaded."""
-    return spark.read.parquet(f"{_merged_load(spark, root)}/merged")
+    return _stored_sales(spark, _merged_load(spark, root))[0]
+
+
+def _stored_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(merged sales, rejected feed lines) stored in ``folder``."""
+    return src.split_feed_lines(spark.read.parquet(f"{folder}/merged"))
 
 
 def _merged_load(spark: SparkSession, root: str, force: bool = False) -> str:
-    """Folder of the merged sales, stored apart from the star: queries over them need no star."""
+    """Folder of the merged sales, stored apart from the star: queries over them need no star.
+    Feed lines that could not be read stand in the same table, so that lines are parsed once."""
     signature = input_signature(spark, [table_path(root, DB_TABLE), table_path(root, FEED_TABLE)])
 
     def load(folder: str) -> None:
-        write_table(src.merge_sources(extract_sales_database(spark, root), _feeds(spark, root)[0]), f"{folder}/merged")
+        feeds = src.read_feed_lines(read_table(spark, root, FEED_TABLE))
+        merged = extract_sales_database(spark, root).unionByName(feeds, allowMissingColumns=True)
+        write_table(merged, f"{folder}/merged")
 
     return ensure_loaded(spark, work_dir(spark, root, "merged_sales"), signature, load, force)
 
@@ -69,7 +73,7 @@ def _write_sales(spark: SparkSession, root: str, target: str, force: bool) -> No
     up every sale's keys in the stored dimensions (staged once), then write the
     fact, partitioned by sale year, and its rejects from that table. A sale's
     position in it gives the fact's key, so numbering needs no sort."""
-    merged = spark.read.parquet(f"{_merged_load(spark, root, force)}/merged")
+    merged, feed_rejects = _stored_sales(spark, _merged_load(spark, root, force))
     dims = ss.build_dimensions(merged)
     written = full_refresh(
         spark,
@@ -80,7 +84,7 @@ def _write_sales(spark: SparkSession, root: str, target: str, force: bool) -> No
             ("DimLocalizacion", dims.locations),
             ("DimCanal", dims.channels),
             ("DimCliente_rechazos", dims.customer_rejects),
-            ("FeedRejects", _feeds(spark, root)[1]),
+            ("FeedRejects", feed_rejects),
         ],
         target,
     )

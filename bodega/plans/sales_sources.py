@@ -60,8 +60,11 @@ def _feed_kind(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"\.(comp|vent)$", 1)
 
 
-def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sale rows, rejected lines) from feed lines (file_name, line_no, line).
+def read_feed_lines(lines: DataFrame) -> DataFrame:
+    """One row per feed line (file_name, line_no, line) in the sale layout, with a
+    column ``rejected``: NULL, or (file_name, line_no, line, reasons) of a line that
+    could not be read. Where both kinds are needed, this can be stored, so that lines
+    are parsed once; :func:`split_feed_lines` takes them apart.
 
     Each line loses one trailing carriage return; line 1 (the header) and
     empty lines are skipped. A line must split on ``|`` into exactly 20
@@ -124,9 +127,19 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             out_cols[col] = F.col(f"__d_{name}")
         else:
             out_cols[col] = v[name]
-    rows = to_sale_layout(staged.where(ok).withColumns(out_cols))
-    rejects = staged.where(~ok).select("file_name", "line_no", "line", F.col("__reasons").alias("reasons"))
-    return rows, rejects
+    rejected = F.when(~ok, F.struct("file_name", "line_no", "line", F.col("__reasons").alias("reasons")))
+    parsed = staged.withColumns({"rejected": rejected, **out_cols})
+    return parsed.select(*[F.col(c).cast(t).alias(c) for c, t in SALE_COLUMNS], "rejected")
+
+
+def split_feed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sale rows, rejected lines) of ``read_feed_lines``."""
+    return parsed.where("rejected IS NULL").drop("rejected"), parsed.where("rejected IS NOT NULL").select("rejected.*")
+
+
+def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sale rows, rejected lines) from feed lines (file_name, line_no, line)."""
+    return split_feed_lines(read_feed_lines(lines))
 
 
 def merge_sources(*sources: DataFrame) -> DataFrame:

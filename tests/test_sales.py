@@ -146,3 +146,14 @@ def test_queries_over_merged_sales_load_no_star(spark, data_root, scratch_dir):
     sales.audit_sales_amounts(spark, scratch_dir).collect()
     sales.products_bought_together(spark, scratch_dir).collect()
     assert sorted(os.listdir(work_dir(spark, scratch_dir))) == ["merged_sales", "sales_audit"]
+
+
+def test_rejected_feed_lines_are_stored_with_the_sales_and_need_no_star(spark, data_root, scratch_dir):
+    spark.read.parquet(f"{data_root}/retail_txns.parquet").limit(5).write.parquet(f"{scratch_dir}/retail_txns.parquet")
+    # Made-up lines: one has too few fields, one has nothing in its 20 fields.
+    lines = feed(spark, [("a.comp", 1, "header"), ("a.comp", 2, "a|b"), ("a.comp", 3, "|" * 19)])
+    lines.write.parquet(f"{scratch_dir}/maker_feed_lines.parquet")
+    rejects = sales.feed_line_rejects(spark, scratch_dir)
+    assert [tuple(r) for r in rejects.collect()] == [("a.comp", 2, "a|b", ["field_count"])]
+    assert sales.merge_sales_sources(spark, scratch_dir).count() == 6
+    assert os.listdir(work_dir(spark, scratch_dir)) == ["merged_sales"]
