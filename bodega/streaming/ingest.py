@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bodega.functions.text import GENDER_MAP, null_tokens, recode
 from bodega.functions.parse import parse_int_text
 from bodega.plans import flight_cleaning as fc
-from bodega.plans.sales_sources import parse_feed_lines
+from bodega.plans.sales_sources import read_feed_lines, split_feed_lines
 from bodega.sources.sinks import overwrite_partitions
 from bodega.sources.tables import stream_parquet, text_schema
 
@@ -84,10 +84,10 @@ def start_feed_ingest(lines: DataFrame, rows_table: str, rejects_table: str, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one parse of the micro-batch, kept for the
         # two writes and released afterwards.
-        parsed = batch.persist()
+        parsed = read_feed_lines(batch).select(*FEED_STREAM_COLUMNS, "rejected").persist()
         try:
-            rows, rejects = parse_feed_lines(parsed)
-            overwrite_partitions(rows.select(*FEED_STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id)), rows_table, ["batch_id"])
+            rows, rejects = split_feed_lines(parsed)
+            overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), rows_table, ["batch_id"])
             overwrite_partitions(rejects.withColumn("batch_id", F.lit(batch_id)), rejects_table, ["batch_id"])
         finally:
             parsed.unpersist()

@@ -49,3 +49,24 @@ def test_on_time_counts_include_late_rows_and_repeats(spark):
     raw = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
     out = [(str(r.departure_date), r.airline_code, r.flights, r.on_time) for r in ingest.on_time_counts(raw).collect()]
     assert out == [("2024-03-04", "AA", 3, 2)]
+
+
+def test_feed_stream_keeps_parsed_lines_for_both_tables(spark, scratch_dir, monkeypatch):
+    # Made-up lines: one has too few fields, one has nothing in its 20 fields.
+    lines = [("a.comp", 2, "a|b"), ("a.comp", 3, "|" * 19)]
+    schema = "file_name string, line_no int, line string"
+    spark.createDataFrame(lines, schema).write.parquet(f"{scratch_dir}/in")
+    write, plans = ingest.overwrite_partitions, []
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(ingest, "overwrite_partitions", noted)
+    rows, rejects = f"{scratch_dir}/rows", f"{scratch_dir}/rejects"
+    stream = spark.readStream.schema(schema).parquet(f"{scratch_dir}/in")
+    ingest.start_feed_ingest(stream, rows, rejects, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert [r.source_ref for r in spark.read.parquet(rows).collect()] == ["a.comp:3"]
+    assert [tuple(r.reasons) for r in spark.read.parquet(rejects).collect()] == [("field_count",)]
+    # Lines are split into fields below the kept table only.
+    assert len(plans) == 2 and all("split(" not in plan.split("InMemoryRelation")[0] for plan in plans)
